@@ -1,7 +1,8 @@
 -- A side's fourth death while opponents are still alive, and who is left.
 WITH deaths AS (
     SELECT match_key, round_num, victim_side AS side, tick, victim_name, winner,
-        row_number() OVER (PARTITION BY match_key, round_num, victim_side ORDER BY tick, seq) AS own,
+        row_number() OVER (PARTITION BY match_key, round_num, victim_side ORDER BY tick, seq)
+            AS own,
         row_number() OVER (PARTITION BY match_key, round_num ORDER BY tick, seq) AS total
     FROM kills JOIN rounds USING (match_key, round_num)
     WHERE winner IN ('t', 'ct') AND victim_side IN ('t', 'ct')

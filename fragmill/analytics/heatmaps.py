@@ -14,7 +14,9 @@ from fragmill.tables.matches import with_map
 HEATMAP_CELL = 128
 
 
-def kill_heatmap(kills: DataFrame, headers: DataFrame, cell_size: float = HEATMAP_CELL) -> DataFrame:
+def kill_heatmap(
+    kills: DataFrame, headers: DataFrame, cell_size: float = HEATMAP_CELL
+) -> DataFrame:
     """Per map, side and cell, the enemy kills made from there and the deaths suffered there."""
     ends = rows_of(
         ("side", "x", "y", "is_kill"),

@@ -49,7 +49,7 @@ def match_scores(credited: DataFrame) -> DataFrame:
 
 
 def from_each_side(scores: DataFrame) -> DataFrame:
-    """Two rows per score: `team`, `opponent`, `rounds_won` and `rounds_lost` as each team saw it."""
+    """Each score as both teams saw it: `team`, `opponent`, `rounds_won` and `rounds_lost`."""
     return scores.select(
         "*",
         rows_of(

@@ -5,7 +5,8 @@ WITH deaths AS (
         AND isfinite(victim_x) AND isfinite(victim_y) AND isfinite(victim_z)
 ), latest AS (
     SELECT d.match_key, d.seq,
-        side = victim_side AND health > 0 AND isfinite(x) AND isfinite(y) AND isfinite(z) AS is_mate,
+        side = victim_side AND health > 0 AND isfinite(x) AND isfinite(y) AND isfinite(z)
+            AS is_mate,
         sqrt((x - victim_x) ^ 2 + (y - victim_y) ^ 2 + (z - victim_z) ^ 2) AS distance
     FROM deaths d JOIN ticks t USING (match_key, round_num)
     WHERE t.steamid <> d.victim_steamid AND d.tick - t.tick BETWEEN 0 AND 640

@@ -62,10 +62,11 @@ def spray_accuracy(
 ) -> DataFrame:
     """Each weapon's hit rate by a shot's number within its burst.
 
-    A burst is one player's fire from one weapon with at most `max_gap` ticks between shots.
+    A burst is one player's fire from one weapon with at most `max_gap` ticks between shots. A shot
+    that was logged twice counts once.
     """
     firing = events_named(event_log, WEAPON_FIRE).select(*ACTION_KEY, "weapon").dropna()
-    shots = with_hit(firing, damages).distinct().withColumn("block", clock_block())
+    shots = with_hit(firing, damages).withColumn("block", clock_block())
     shooter = ["user_name", "match_key", "weapon"]
     return (
         with_place_in_run(shots, shooter, "tick", "block", max_gap, "shot_number")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fragmill.functions.game import ROUND_KEY, clock_block
+from fragmill.functions.hashing import content_hash
 from fragmill.operators.joins import lookup, stack
 from fragmill.operators.sequences import running
 from fragmill.sources.manifest import listed_files
@@ -28,44 +29,58 @@ KILL_IDENTITY = ("tick", "attacker_name", "victim_name", "weapon")
 FINGERPRINT_HASHES = 3
 
 
-def row_faults(rows: DataFrame, clock: str) -> DataFrame:
-    """Per match and round: `n_rows`, the repeats among them and those logged late.
+def logged_rows(telemetry: Telemetry) -> DataFrame:
+    """The rows of all audited tables in one narrow form, with a hash for their `content`.
+
+    A hash is only ever compared with those of the same table, match and tick. Even a trillion rows
+    thus have less than one chance in a million of a single false repeat.
+    """
+
+    def narrowed(name: str, clock: str) -> DataFrame:
+        rows = telemetry[name]
+        content = content_hash([column for column in rows.columns if column != "seq"])
+        return rows.select(
+            F.lit(name).alias("table_name"),
+            *ROUND_KEY,
+            "seq",
+            F.col(clock).alias("tick"),
+            content.alias("content"),
+        )
+
+    return stack(*(narrowed(name, clock) for name, clock in AUDITED_CLOCKS.items()))
+
+
+def row_faults(rows: DataFrame) -> DataFrame:
+    """Per table, match and round: `n_rows`, the repeats among them and those logged late.
 
     A row is late if one with a later tick was logged before it. Going back through the match in
     time, that is a row whose `seq` is above the least seen so far. Equal rows share their tick and
-    so their block of the clock, which lets one shuffle of the table serve both counts.
+    so their block of the clock, which lets one shuffle serve both counts.
     """
-    content = [column for column in rows.columns if column != "seq"]
-    backwards = [F.desc(clock), F.desc("seq")]
+    log = ["match_key", "table_name"]
+    backwards = [F.desc("tick"), F.desc("seq")]
+    by_content = Window.partitionBy(*log, "block").orderBy(F.desc("tick"), "content")
+    same_tick, same_content = (F.lag(c).over(by_content) == F.col(c) for c in ("tick", "content"))
     return (
-        rows.withColumn("block", -clock_block(clock))
-        .transform(running, ["match_key"], backwards, "block", F.min, least_seq=F.col("seq"))
-        .groupBy("block", *content)
+        rows.withColumn("block", -clock_block())
+        .transform(running, log, backwards, "block", F.min, least_seq=F.col("seq"))
+        .withColumn("is_repeat", same_tick & same_content)
+        .groupBy("table_name", *ROUND_KEY)
         .agg(
-            F.count("*").alias("copies"),
+            F.count("*").alias("n_rows"),
+            F.count_if("is_repeat").alias("n_repeats"),
             F.count_if(F.col("least_seq") < F.col("seq")).alias("n_late"),
         )
-        .groupBy(*ROUND_KEY)
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.sum(F.col("copies") - 1).alias("n_repeats"),
-            F.sum("n_late").alias("n_late"),
-        )
     )
 
 
 def telemetry_audit(telemetry: Telemetry) -> DataFrame:
     """Per raw table and match: repeated rows, late rows, rows of unknown rounds, and if listed."""
-    faults = stack(
-        *(
-            row_faults(telemetry[name], clock).withColumn("table_name", F.lit(name))
-            for name, clock in AUDITED_CLOCKS.items()
-        )
-    )
     known = telemetry["rounds"].select(*ROUND_KEY, F.lit(True).alias("is_known"))
     listed = listed_files(telemetry["manifest"]).select("match_key", F.lit(True).alias("listed"))
     return (
-        faults.join(known, list(ROUND_KEY), "left")
+        row_faults(logged_rows(telemetry))
+        .join(known, list(ROUND_KEY), "left")
         .groupBy("table_name", "match_key")
         .agg(
             *(F.sum(count).alias(count) for count in ("n_rows", "n_repeats", "n_late")),
@@ -86,10 +101,8 @@ def duplicate_recordings(kills: DataFrame) -> DataFrame:
     how rows are ordered or split over tasks. Matches are grouped by it, never compared in pairs;
     at 192 bits a chance collision is out of the question.
     """
-    # Spark's hash skips nulls, so which values are null is hashed as well.
-    identity = [*KILL_IDENTITY, *map(F.isnull, KILL_IDENTITY)]
     hash_sums = (
-        F.sum(F.xxhash64(F.lit(seed), *identity).cast("decimal(20, 0)"))
+        F.sum(content_hash(KILL_IDENTITY, seed).cast("decimal(20, 0)"))
         for seed in range(FINGERPRINT_HASHES)
     )
     fingerprints = kills.groupBy("match_key").agg(F.array(*hash_sums).alias("fingerprint"))

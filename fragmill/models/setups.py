@@ -58,4 +58,5 @@ def similar_setups(setups: DataFrame) -> DataFrame:
 
 def query_similar_setups(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every round, one of another match on the same map where both sides stood most alike."""
-    return similar_setups(round_setups(*read_tables(spark, input_dir, "ticks", "rounds", "headers")))
+    tables = read_tables(spark, input_dir, "ticks", "rounds", "headers")
+    return similar_setups(round_setups(*tables))

@@ -1,4 +1,4 @@
-"""Expected hits: the chance that a shot hurts an enemy, given the weapon and the shooter's state."""
+"""Expected hits: the chance that a shot hurts an enemy, given the weapon and the aim state."""
 
 from __future__ import annotations
 

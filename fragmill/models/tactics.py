@@ -67,10 +67,15 @@ def _with_phase(events: DataFrame, rounds: DataFrame) -> DataFrame:
 
 
 def attacker_stays(ticks: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Reduce living attackers' snapshots to one row per round, player, phase and place."""
+    """Reduce living attackers' snapshots to one row per round, player, phase and place.
+
+    Only the approach and the push are told apart; the rest of a round is one row per player.
+    """
     attackers = ticks.where((F.col("side") == T) & is_alive() & is_finite(*point(axes="xy")))
+    is_telling = F.col("phase").isin("approach", "push")
     return (
         _with_phase(attackers, rounds)
+        .withColumns({column: F.when(is_telling, F.col(column)) for column in ("phase", "place")})
         .groupBy(*ROUND_KEY, "name", "team_clan_name", "phase", "place")
         .agg(F.count("*").alias("n"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"))
     )

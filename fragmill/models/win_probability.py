@@ -41,7 +41,8 @@ def _equipment_features() -> dict[str, Column]:
 
 def train_round_win(examples: DataFrame, model_dir: str) -> None:
     """Learn the effect of each side's equipment and of the map, and store the model."""
-    model = fit_logistic(examples.where("NOT held_out"), "ct_won", _equipment_features(), "map_name")
+    training = examples.where("NOT held_out")
+    model = fit_logistic(training, "ct_won", _equipment_features(), "map_name")
     model.save(examples.sparkSession, model_dir)
 
 

@@ -49,5 +49,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a link of its own appears in no other link."""
     ends = rows_of(("end", "is_source"), ("node", F.lit(True)), ("root", F.lit(False)))
-    tangled = F.max("is_source") & (F.count("*") > 1)
-    return links.select(ends).groupBy("end").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    tangled = (F.max("is_source") & (F.count("*") > 1)).alias("tangled")
+    return links.select(ends).groupBy("end").agg(tangled).where("tangled").isEmpty()

@@ -60,7 +60,7 @@ def solve_fixed_point(
 
 
 def _with_latest_first(gram: np.ndarray, products: list[float | None]) -> np.ndarray:
-    """Extend the residuals' Gram matrix by the latest one's inner products, forgetting the oldest."""
+    """Extend the residuals' Gram matrix by the latest one's products, forgetting the oldest."""
     size = min(len(gram) + 1, MEMORY)
     extended = np.empty((size, size))
     extended[1:, 1:] = gram[: size - 1, : size - 1]

@@ -77,7 +77,7 @@ def _curves(n_dimensions: int) -> Column:
 
 
 def _z_order(coordinates: Sequence[str], resolution: float) -> Column:
-    """A point's position on the curve described by `axes`: its grid coordinates' bits, interleaved."""
+    """A point's position on the curve given by `axes`: its grid coordinates' bits, interleaved."""
     n_dimensions = len(coordinates)
     n_steps = 1 << (CURVE_BITS // n_dimensions)
     position = F.lit(0)

@@ -113,10 +113,10 @@ def with_place_in_run(
 ) -> DataFrame:
     """Number each group's rows from 1 in `place`, restarting after a gap of more than `max_gap`.
 
-    `order` is a whole number that is unique within a group.
+    Identical rows count once. Apart from them, the whole number `order` must be unique in a group.
     """
     content = [order, *(column for column in rows.columns if column not in (*keys, order, block))]
-    members = F.sort_array(F.collect_list(F.struct(*content))).alias("_members")
+    members = F.sort_array(F.collect_set(F.struct(*content))).alias("_members")
     size = F.size("_members")
     before = F.sum(size).over(Window.partitionBy(*keys, *_RUN_ID).orderBy("first")) - size
     return (

@@ -1,4 +1,4 @@
-"""How each of the warehouse's fact tables is derived from the raw telemetry."""
+"""How the warehouse's eleven fact tables are derived from the raw telemetry."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from fragmill.rules import HALF_LENGTH, SMOKE_RADIUS, TEAM_SIZE
 from fragmill.sources.telemetry import Telemetry
-from fragmill.tables.cleaning import clean
+from fragmill.tables.cleaning import DROPPED_COLUMNS, clean
 from fragmill.tables.grenades import flashbangs, he_grenades
 from fragmill.tables.kills import entry_kills, game_state
+from fragmill.tables.matches import stamp_match_id
 from fragmill.tables.rounds import enriched_rounds
 from fragmill.tables.shots import shots
 
@@ -28,31 +29,32 @@ class LoadSettings:
     smoke_radius: float = SMOKE_RADIUS
     dropped_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        unknown = sorted(set(self.dropped_columns) - set(DROPPED_COLUMNS))
+        if unknown:
+            raise ValueError(f"Columns can be dropped from {list(DROPPED_COLUMNS)}, not {unknown}")
+
 
 DEFAULT_SETTINGS = LoadSettings()
 
 
-def fact_table(
-    name: str, raw: Telemetry, sightings: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """The fact table `name` for every match in `raw`, before match ids are stamped on."""
-    events, player_state, world_state = raw["event_log"], raw["player_state"], raw["world_state"]
-    match name:
-        case "rounds":
-            return enriched_rounds(
-                raw["rounds"], raw["ticks"], events, sightings, settings.half_length
-            )
-        case "game_state":
-            return game_state(raw["rounds"], raw["kills"], settings.team_size)
-        case "entry_kills":
-            return entry_kills(raw["kills"], raw["rounds"])
-        case "shots":
-            return shots(events, player_state, world_state)
-        case "he_grenades":
-            return he_grenades(
-                events, player_state, world_state, raw["smokes"], settings.smoke_radius
-            )
-        case "flashbangs":
-            return flashbangs(events, world_state)
-        case _:
-            return clean(raw[name], name, settings.dropped_columns.get(name))
+def fact_tables(
+    raw: Telemetry,
+    sightings: DataFrame,
+    accepted: DataFrame,
+    settings: LoadSettings = DEFAULT_SETTINGS,
+) -> dict[str, DataFrame]:
+    """Every table but `matches`, for the `accepted` matches and stamped with their ids."""
+    rounds, kills = raw["rounds"], raw["kills"]
+    events, players, world = raw["event_log"], raw["player_state"], raw["world_state"]
+    facts = {
+        "rounds": enriched_rounds(rounds, raw["ticks"], events, sightings, settings.half_length),
+        "game_state": game_state(rounds, kills, settings.team_size),
+        "entry_kills": entry_kills(kills, rounds),
+        "shots": shots(events, players, world),
+        "he_grenades": he_grenades(events, players, world, raw["smokes"], settings.smoke_radius),
+        "flashbangs": flashbangs(events, world),
+    }
+    for name in DROPPED_COLUMNS:
+        facts[name] = clean(raw[name], name, settings.dropped_columns.get(name))
+    return {name: stamp_match_id(rows, accepted) for name, rows in facts.items()}

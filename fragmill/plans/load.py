@@ -9,7 +9,6 @@ from exactly those tables that hold none of its rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragmill.operators.joins import lookup
-from fragmill.plans.facts import DEFAULT_SETTINGS, LoadSettings, fact_table
-from fragmill.runtime import concurrently, materialize, materialize_and_measure
-from fragmill.sinks.table import StoredTable
-from fragmill.sinks.warehouse import FACT_TABLES, Warehouse
+from fragmill.plans.facts import DEFAULT_SETTINGS, LoadSettings, fact_tables
+from fragmill.runtime import materialize, materialize_and_measure
+from fragmill.sinks.bundles import append_tables, check_tables, replace_tables, upsert_tables
+from fragmill.sinks.warehouse import Warehouse
 from fragmill.sources.schemas import MATCH_TABLES
 from fragmill.sources.telemetry import Telemetry
-from fragmill.tables.matches import check_recordings, matches, rejections, stamp_match_id
+from fragmill.tables.matches import check_recordings, matches, rejections
 from fragmill.tables.teams import clan_sightings
 
 log = logging.getLogger(__name__)
@@ -31,8 +30,6 @@ log = logging.getLogger(__name__)
 # Up to this many keys are a few megabytes, which Spark broadcasts to filter every scan in place.
 MAX_FILTER_KEYS = 100_000
 
-Write = Callable[[StoredTable, DataFrame], None]
-
 
 class LoadSummary(NamedTuple):
     """How many recordings a load stored, and how many it had to reject."""
@@ -51,71 +48,6 @@ class Delivery:
     summary: LoadSummary
 
 
-def check_delivery(telemetry: Telemetry, recordings: DataFrame) -> Delivery:
-    """Validate `recordings`, keeping the one pass over `ticks` that it takes for later steps."""
-    raw = _narrow_to(telemetry, recordings)
-    sightings = materialize(clan_sightings(raw["ticks"]), "sightings")
-    checked, counts = materialize_and_measure(
-        check_recordings(recordings, raw["headers"], sightings),
-        "checked-recordings",
-        n_loaded=F.count_if(F.size("reasons") == 0),
-        n_rejected=F.count_if(F.size("reasons") > 0),
-    )
-    summary = LoadSummary(**counts)
-    if summary.n_rejected:
-        log.warning("Skipping %d recordings; the rejects table says why", summary.n_rejected)
-    return Delivery(raw, sightings, checked, summary)
-
-
-def _narrow_to(telemetry: Telemetry, recordings: DataFrame) -> Telemetry:
-    """Spare the load most rows of other matches; stamping the ids removes the rest.
-
-    The range of keys reaches the Parquet scan, which is all that one tournament needs. Scattered
-    keys are filtered exactly if they are few; for many, that would cost each table another shuffle.
-    """
-    keys, span = materialize_and_measure(
-        recordings.select("match_key"),
-        "recording-keys",
-        least=F.min("match_key"),
-        greatest=F.max("match_key"),
-        n_keys=F.count("*"),
-    )
-    in_range = F.col("match_key").between(span["least"], span["greatest"])
-    narrowed = {name: telemetry[name].where(in_range) for name in MATCH_TABLES}
-    if span["n_keys"] > MAX_FILTER_KEYS:
-        return narrowed
-    return {name: lookup(rows, keys, ["match_key"], "left_semi") for name, rows in narrowed.items()}
-
-
-def admit(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
-    """Record the delivery's rejects and match ids, and return its rows for `matches`."""
-    ledger, rejects = warehouse.table("match_ids"), warehouse.table("rejects")
-    issued = ledger.read() if ledger.exists() else None
-    accepted = materialize(matches(delivery.checked, issued), "accepted-matches")
-    ledger.append_new(accepted.select("match_key", "match_id"))
-
-    mended = rejects.read().join(accepted, "match_key", "left_semi") if rejects.exists() else None
-    rejects.upsert(rejections(delivery.checked), also_remove=mended)
-    return accepted
-
-
-def store_facts(
-    delivery: Delivery,
-    accepted: DataFrame,
-    warehouse: Warehouse,
-    write: Write,
-    settings: LoadSettings = DEFAULT_SETTINGS,
-    tables: Sequence[str] = FACT_TABLES,
-) -> None:
-    """Derive each fact table for the `accepted` matches and hand it to `write`."""
-
-    def derive(name: str) -> DataFrame:
-        return stamp_match_id(fact_table(name, delivery.raw, delivery.sightings, settings), accepted)
-
-    facts = dict(zip(tables, concurrently(warehouse.spark, derive, tables), strict=True))
-    concurrently(warehouse.spark, lambda name: write(warehouse.table(name), facts[name]), tables)
-
-
 def load_recordings(
     telemetry: Telemetry,
     recordings: DataFrame,
@@ -126,14 +58,14 @@ def load_recordings(
     complete, ledger = warehouse.table("matches"), warehouse.table("match_ids")
     if complete.exists():
         recordings = recordings.join(complete.read(), "match_key", "left_anti")
-    interrupted = ledger.exists() and not recordings.join(ledger.read(), "match_key").isEmpty()
+    all_new = not ledger.exists() or recordings.join(ledger.read(), "match_key").isEmpty()
 
     delivery = check_delivery(telemetry, recordings)
-    accepted = admit(delivery, warehouse)
+    record_rejects(delivery, warehouse)
     if delivery.summary.n_loaded or not complete.exists():
-        # Only after an interruption is it necessary to look at what the fact tables hold.
-        write = StoredTable.append_new if interrupted else StoredTable.append
-        store_facts(delivery, accepted, warehouse, write, settings)
+        accepted = issue_ids(delivery, warehouse)
+        facts = fact_tables(delivery.raw, delivery.sightings, accepted, settings)
+        append_tables(warehouse.spark, facts, warehouse.root, all_new)
         complete.append(accepted)
     return delivery.summary
 
@@ -150,13 +82,14 @@ def reload_recordings(
     rejected keeps its old rows. A reload that stopped midway is repaired by running it again.
     """
     delivery = check_delivery(telemetry, recordings)
-    accepted = admit(delivery, warehouse)
+    record_rejects(delivery, warehouse)
+    accepted = issue_ids(delivery, warehouse)
+    facts = fact_tables(delivery.raw, delivery.sightings, accepted, settings)
     complete = warehouse.table("matches")
     if complete.exists():
+        check_tables(warehouse.spark, facts, warehouse.root)
         complete.upsert(accepted.limit(0), also_remove=accepted)
-    store_facts(
-        delivery, accepted, warehouse, lambda table, rows: table.upsert(rows, accepted), settings
-    )
+    upsert_tables(warehouse.spark, facts, warehouse.root, accepted)
     complete.upsert(accepted)
     return delivery.summary
 
@@ -170,11 +103,63 @@ def replace_warehouse(
     """Make the warehouse hold just `recordings`, whatever rows, ids and columns it had before."""
     delivery = check_delivery(telemetry, recordings)
     accepted = materialize(matches(delivery.checked), "accepted-matches")
+    tables = {
+        **fact_tables(delivery.raw, delivery.sightings, accepted, settings),
+        "match_ids": accepted.select("match_key", "match_id"),
+        "rejects": rejections(delivery.checked),
+    }
     complete = warehouse.table("matches")
     if complete.exists():
         complete.replace(accepted.limit(0))
-    warehouse.table("match_ids").replace(accepted.select("match_key", "match_id"))
-    warehouse.table("rejects").replace(rejections(delivery.checked))
-    store_facts(delivery, accepted, warehouse, StoredTable.replace, settings)
+    replace_tables(warehouse.spark, tables, warehouse.root)
     complete.replace(accepted)
     return delivery.summary
+
+
+def check_delivery(telemetry: Telemetry, recordings: DataFrame) -> Delivery:
+    """Validate `recordings`, keeping the one pass over `ticks` that it takes for later steps."""
+    raw = _narrow_to(telemetry, recordings)
+    sightings = materialize(clan_sightings(raw["ticks"]), "sightings")
+    checked, counts = materialize_and_measure(
+        check_recordings(recordings, raw["headers"], sightings),
+        "checked-recordings",
+        n_loaded=F.count_if(F.size("reasons") == 0),
+        n_rejected=F.count_if(F.size("reasons") > 0),
+    )
+    summary = LoadSummary(**counts)
+    log.info("Loading %d recordings; skipping %d, as the rejects table will explain", *summary)
+    return Delivery(raw, sightings, checked, summary)
+
+
+def record_rejects(delivery: Delivery, warehouse: Warehouse) -> None:
+    """Store why recordings were rejected, and forget the old reasons of those since mended."""
+    rejects, rechecked = warehouse.table("rejects"), None
+    if rejects.exists():
+        rechecked = rejects.read().join(delivery.checked, "match_key", "left_semi")
+    rejects.upsert(rejections(delivery.checked), also_remove=rechecked)
+
+
+def issue_ids(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
+    """Return the delivery's rows for `matches`, having recorded their ids for all later runs."""
+    ledger = warehouse.table("match_ids")
+    issued = ledger.read() if ledger.exists() else None
+    accepted = materialize(matches(delivery.checked, issued), "accepted-matches")
+    ledger.append_new(accepted.select("match_key", "match_id"))
+    return accepted
+
+
+def _narrow_to(telemetry: Telemetry, recordings: DataFrame) -> Telemetry:
+    """Spare the load most rows of other matches; stamping the ids removes the rest.
+
+    The range of keys reaches the Parquet scan, which is all that one tournament needs. Keys that
+    are thinly scattered over their range are also filtered exactly, unless they are so many that
+    this would cost every table another shuffle.
+    """
+    keys = recordings.select("match_key")
+    least, greatest, n_keys = keys.agg(F.min("match_key"), F.max("match_key"), F.count("*")).first()
+    in_range = F.col("match_key").between(least, greatest)
+    narrowed = {name: telemetry[name].where(in_range) for name in MATCH_TABLES}
+    if n_keys > MAX_FILTER_KEYS or 2 * n_keys >= narrowed["headers"].count():
+        return narrowed
+    keys = materialize(keys, "recording-keys")
+    return {name: lookup(rows, keys, ["match_key"], "left_semi") for name, rows in narrowed.items()}

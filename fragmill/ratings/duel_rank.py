@@ -19,7 +19,9 @@ TOLERANCE = 1e-9
 PASSES_PER_STEP = 4
 
 
-def duel_rank(kills: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def duel_rank(
+    kills: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each player's `score`, where victims pass theirs on to their killers. Scores sum to 1.
 
     A player who never died passes their score evenly to everyone, which only scales the solution.
@@ -43,10 +45,9 @@ def duel_rank(kills: DataFrame, damping: float = DAMPING, tolerance: float = TOL
         "duellists",
     )
     deaths = players.select(F.col("name").alias("victim_name"), "n_deaths")
+    share = (damping * F.col("count") / F.col("n_deaths")).alias("share")
     shares = materialize(
-        lookup(duels, deaths, ["victim_name"]).select(
-            "victim_name", "attacker_name", (damping * F.col("count") / F.col("n_deaths")).alias("share")
-        ),
+        lookup(duels, deaths, ["victim_name"]).select("victim_name", "attacker_name", share),
         "duel-shares",
     )
     base = players.select("name", F.lit(1 - damping).alias("value"))

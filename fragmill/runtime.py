@@ -16,20 +16,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Joins on a hot key rely on adaptive execution to be split.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job runs many similar plans in a single session; these let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def open_session(app_name: str = "fragmill") -> SparkSession:
     """The session of a command-line job. Master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

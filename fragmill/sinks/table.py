@@ -11,7 +11,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from fragmill.operators.joins import lookup, stack
-from fragmill.runtime import concurrently
 from fragmill.sinks import files
 from fragmill.sources.schemas import SchemaError
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
+# An upsert's folder also names its key, as in `stored_part=000000007-upsert.match_key.round_num`.
 PART_COLUMN = "stored_part"
-PART_FOLDER = re.compile(rf"{PART_COLUMN}=(\d+)-({APPEND}|{UPSERT}|{REPLACE})")
+PART_FOLDER = re.compile(rf"{PART_COLUMN}=(\d+)-({APPEND}|{UPSERT}|{REPLACE})((?:\.\w+)*)")
 
 # Marks a row of an upsert that only says "this key's older rows are gone".
 REMOVAL_COLUMN = "stored_removal"
 
+MATCH_KEY = ("match_key",)
+
 
 class SchemaDriftError(SchemaError):
     """A batch does not have the columns and types of the table that it is meant for."""
@@ -41,70 +43,78 @@ class Part(NamedTuple):
 
     number: int
     kind: str
+    key: tuple[str, ...]
     path: str
 
 
 class StoredTable:
-    """The table in the folder `path`. Rows with the same `key` are stored and replaced together."""
+    """The table in the folder `path`, whether or not anything has been stored there yet."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("match_key",)):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.key = list(key)
 
     def exists(self) -> bool:
         """Whether any write to this table has finished."""
-        return bool(self._live_parts())
+        return any(self._live_parts())
 
     def read(self) -> DataFrame:
         """The table's current rows. Without upserts this is a plain Parquet scan."""
-        parts = self._live_parts()
+        parts = list(self._live_parts())
         if not parts:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = self._schema(parts[0])
         rows = self._scan(parts, schema)
-        upserts = [part for part in parts[1:] if part.kind == UPSERT]
-        if upserts:
-            key = F.struct(*self.key).alias("_key")
-            latest = self._scan(upserts, schema).groupBy(key).agg(F.max(PART_COLUMN).alias("_from"))
-            rows = lookup(rows.select("*", key), latest, ["_key"], "left").where(
-                F.col("_from").isNull() | (F.col(PART_COLUMN) >= F.col("_from"))
-            )
-            rows = rows.where(F.col(REMOVAL_COLUMN).isNull())
+        upserts = [part for part in parts[:-1] if part.kind == UPSERT]
+        for key in {part.key for part in upserts}:
+            newer = self._scan([part for part in upserts if part.key == key], schema)
+            rows = _without_replaced(rows, newer, key)
         return rows.select(*schema.names)
 
-    def check(self, rows: DataFrame) -> None:
-        """Raise `SchemaDriftError`, naming the difference, unless `rows` fit by name and type."""
-        self._aligned(rows)
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the table's column order; a `SchemaDriftError` if names or types differ."""
+        newest = next(self._live_parts(), None)
+        if newest is None:
+            return rows
+        schema = self._schema(newest)
+        stored = {field.simpleString() for field in schema}
+        offered = {field.simpleString() for field in rows.schema}
+        if stored != offered:
+            raise SchemaDriftError(
+                f"Batch refused by {self.path}: it lacks {sorted(stored - offered)} "
+                f"and adds {sorted(offered - stored)}"
+            )
+        return rows.select(*schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows`. The first write creates the table and fixes its schema."""
-        self._write(self._aligned(rows), APPEND)
+        """Add `rows`, matching columns by name. The first write fixes the table's schema."""
+        self._write(self.aligned(rows), APPEND)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table does not hold yet."""
+        """Add the rows of those matches that the table does not hold yet."""
         if self.exists():
-            held = self.read().select(*self.key).distinct()
-            rows = lookup(rows, held, self.key, "left_anti")
+            rows = lookup(rows, self.read().select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
         self.append(rows)
 
-    def upsert(self, rows: DataFrame, also_remove: DataFrame | None = None) -> None:
-        """Let `rows` take the place of all stored rows with the same key; repeating it is harmless.
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str] = MATCH_KEY, also_remove: DataFrame | None = None
+    ) -> None:
+        """Let `rows` take the place of all stored rows with their `key`; repeating it is harmless.
 
         The keys in `also_remove` lose their stored rows even if `rows` has none for them.
         """
-        rows = self._aligned(rows)
+        rows = self.aligned(rows)
         if also_remove is not None and self.exists():
-            rows = stack(rows, also_remove.select(*self.key, F.lit(True).alias(REMOVAL_COLUMN)))
-        self._write(rows, UPSERT)
+            rows = stack(rows, also_remove.select(*key, F.lit(True).alias(REMOVAL_COLUMN)))
+        self._write(rows, ".".join([UPSERT, *key]))
 
     def replace(self, rows: DataFrame) -> None:
         """Let `rows`, of any schema, take the place of the whole table."""
         self._write(rows, REPLACE)
 
     def compact(self) -> None:
-        """Rewrite the table as one part, so that reads need not work through many upserts."""
-        if len(self._live_parts()) > 1:
+        """Rewrite the table as one part, so that reads need not work through many small ones."""
+        if len(list(self._live_parts())) > 1:
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
@@ -113,51 +123,41 @@ class StoredTable:
         return [part.path for part in self._all_parts() if part not in live]
 
     def _all_parts(self) -> list[Part]:
-        names = map(PART_FOLDER.fullmatch, files.list_names(self.spark, self.path))
-        return [Part(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
-
-    def _live_parts(self) -> list[Part]:
-        newest_first = []
+        names = filter(None, map(PART_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
+        return [
+            Part(int(name[1]), name[2], tuple(name[3].split(".")[1:]), f"{self.path}/{name[0]}")
+            for name in names
+        ]
+
+    def _live_parts(self) -> Iterator[Part]:
+        """The finished parts, from the newest back to the last replacement."""
         for part in reversed(self._all_parts()):
             if files.exists(self.spark, f"{part.path}/_SUCCESS"):
-                newest_first.append(part)
+                yield part
                 if part.kind == REPLACE:
-                    break
-        return newest_first[::-1]
+                    return
 
-    def _schema(self, first_part: Part) -> StructType:
-        return self.spark.read.parquet(first_part.path).schema
+    def _schema(self, part: Part) -> StructType:
+        return self.spark.read.parquet(part.path).drop(REMOVAL_COLUMN).schema
 
     def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         with_removals = StructType(list(schema)).add(REMOVAL_COLUMN, BooleanType())
         reader = self.spark.read.schema(with_removals).option("basePath", self.path)
         return reader.parquet(*(part.path for part in parts))
 
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        parts = self._live_parts()
-        if not parts:
-            return rows
-        schema = self._schema(parts[0])
-        stored = {field.simpleString() for field in schema}
-        offered = {field.simpleString() for field in rows.schema}
-        if stored != offered:
-            raise SchemaDriftError(
-                f"Batch refused by {self.path}: it lacks {sorted(stored - offered)} "
-                f"and adds {sorted(offered - stored)}"
-            )
-        return rows.select(*schema.names)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, label: str) -> None:
         number = max((part.number for part in self._all_parts()), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{PART_COLUMN}={number:09d}-{kind}")
-
-
-def append_tables(spark: SparkSession, bundle: Mapping[str, DataFrame], root: str) -> None:
-    """Store each frame of `bundle` in the table of its name, skipping matches already there.
-
-    All frames are checked before any is written, so a refused bundle leaves no trace.
-    """
-    tables = {name: StoredTable(spark, f"{root}/{name}") for name in bundle}
-    concurrently(spark, lambda name: tables[name].check(bundle[name]), bundle)
-    concurrently(spark, lambda name: tables[name].append_new(bundle[name]), bundle)
+        writer.parquet(f"{self.path}/{PART_COLUMN}={number:09d}-{label}")
+
+
+def _without_replaced(rows: DataFrame, upserted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose key a later part has upserted. As a struct, a key may hold nulls."""
+    whole_key = F.struct(*key).alias("_key")
+    latest = upserted.groupBy(whole_key).agg(F.max(PART_COLUMN).alias("_latest"))
+    return (
+        lookup(rows.select("*", whole_key), latest, ["_key"], "left")
+        .where(F.col("_latest").isNull() | (F.col(PART_COLUMN) >= F.col("_latest")))
+        .where(F.col(REMOVAL_COLUMN).isNull())
+        .drop("_key", "_latest")
+    )

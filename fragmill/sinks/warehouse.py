@@ -11,7 +11,8 @@ from fragmill.operators.joins import stack
 from fragmill.runtime import concurrently
 from fragmill.sinks.table import StoredTable
 
-FACT_TABLES = (
+WAREHOUSE_TABLES = (
+    "matches",
     "rounds",
     "damages",
     "kills",
@@ -24,7 +25,6 @@ FACT_TABLES = (
     "infernos",
     "smokes",
 )
-WAREHOUSE_TABLES = ("matches", *FACT_TABLES)
 
 # `match_ids` holds every id ever issued, and `rejects` why a recording could not be loaded.
 BOOKKEEPING_TABLES = ("match_ids", "rejects")

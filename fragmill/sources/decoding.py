@@ -1,14 +1,13 @@
 """Running a recording decoder across the cluster to fill a telemetry folder.
 
-The file format itself is the business of a decoder, which the caller supplies: a function that takes
-a recording's location and yields `(table name, rows)` in source order, as often as it likes. Rows
+The file format is the business of a decoder, which the caller supplies: a function that takes a
+recording's location and yields `(table name, rows)` in source order, as often as it likes. Rows
 are anything that `pyarrow.table` accepts, with the table's declared columns in any letter case.
 `match_key` is added here, and so is `seq` unless the decoder numbers rows itself.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
@@ -35,7 +34,7 @@ _OUTCOME = "outcome"
 
 _CHUNK_COLUMNS = "match_key string, table_name string, chunk binary, error string"
 _CHUNK_SCHEMA = pa.schema(
-    {"match_key": pa.string(), "table_name": pa.string(), "chunk": pa.binary(), "error": pa.string()}
+    {"match_key": pa.utf8(), "table_name": pa.utf8(), "chunk": pa.binary(), "error": pa.utf8()}
 )
 
 
@@ -53,7 +52,7 @@ def decode_recordings(
     spark = manifest.sparkSession
     manifest = materialize(manifest, "manifest")
     keys = find_recordings(manifest).select("match_key")
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(keys.count() / RECORDINGS_PER_TASK))
+    n_tasks = max(spark.sparkContext.defaultParallelism, keys.count() // RECORDINGS_PER_TASK)
     schemas = {table: to_arrow_schema(SCHEMAS[table]) for table in MATCH_TABLES}
     decode = partial(shipped(_decode_files), recordings_dir, decoder, schemas)
 
@@ -68,11 +67,11 @@ def decode_recordings(
     outcomes.write.parquet(table_path(output_dir, "decoding"))
     report = spark.read.parquet(table_path(output_dir, "decoding"))
     failed = report.where(~F.col("decoded")).select("match_key")
+    sound = lookup(chunks, failed, ["match_key"], "left_anti")
 
     def write(table: str) -> None:
-        sound = lookup(chunks.where(F.col("table_name") == table), failed, ["match_key"], "left_anti")
-        rows = sound.select("chunk").mapInArrow(_unpack, SCHEMAS[table])
-        rows.write.parquet(table_path(output_dir, table))
+        packed = sound.where(F.col("table_name") == table).select("chunk")
+        packed.mapInArrow(_unpack, SCHEMAS[table]).write.parquet(table_path(output_dir, table))
 
     concurrently(spark, write, MATCH_TABLES)
     manifest.write.parquet(table_path(output_dir, "manifest"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -29,10 +30,11 @@ class SchemaError(ValueError):
     """A table does not have the columns or types that a job needs."""
 
 
-TEXT, WHOLE, REAL, FLAG = StringType(), LongType(), DoubleType(), BooleanType()
+TEXT, WHOLE, REAL = StringType(), LongType(), DoubleType()
+FLAG, UTC_TIME = BooleanType(), TimestampNTZType()
 
-# Stored types that are read as the declared type, because decoders pick the narrowest that fits.
-WIDENINGS = {WHOLE: (IntegralType,), REAL: (IntegralType, FloatType)}
+# Other stored types that are read as a declared one; decoders tend to pick the narrowest that fits.
+CONVERTIBLE = {WHOLE: (IntegralType,), REAL: (IntegralType, FloatType), UTC_TIME: (TimestampType,)}
 
 
 def _columns(data_type: DataType, *names: str) -> list[StructField]:
@@ -66,7 +68,7 @@ _LINGERING_GRENADE = (
 SCHEMAS: dict[str, StructType] = {
     "manifest": StructType(
         _columns(TEXT, "path")
-        + _columns(TimestampNTZType(), "modification_time")
+        + _columns(UTC_TIME, "modification_time")
         + _columns(WHOLE, "size_bytes")
     ),
     "headers": StructType(_MATCH + _columns(TEXT, "map_name")),
@@ -138,7 +140,7 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give the declared columns of `table` their declared spelling and type.
 
-    Undeclared columns pass through. A missing column, or one whose type cannot be widened to the
+    Undeclared columns pass through. A missing column, or one whose type cannot be converted to the
     declared one, is a `SchemaError`.
     """
     require_columns(frame, SCHEMAS[table].names, table)
@@ -146,12 +148,21 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     adjusted = {}
     for declared in SCHEMAS[table]:
         found = stored[declared.name]
-        readable = (type(declared.dataType), NullType, *WIDENINGS.get(declared.dataType, ()))
+        readable = (type(declared.dataType), NullType, *CONVERTIBLE.get(declared.dataType, ()))
         if not isinstance(found.dataType, readable):
             raise SchemaError(
                 f"{table}.{declared.name} is {found.dataType.simpleString()}, "
                 f"expected {declared.dataType.simpleString()}"
             )
         if (found.name, found.dataType) != (declared.name, declared.dataType):
-            adjusted[declared.name] = F.col(found.name).cast(declared.dataType)
+            adjusted[declared.name] = _converted(found, declared.dataType)
     return frame.withColumns(adjusted) if adjusted else frame
+
+
+def _converted(stored: StructField, data_type: DataType) -> Column:
+    value = F.col(stored.name)
+    if isinstance(stored.dataType, TimestampType):
+        # A cast would give the time in the session's zone.
+        epoch = F.lit("1970-01-01").cast(UTC_TIME)
+        return F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+    return value.cast(data_type)

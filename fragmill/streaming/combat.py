@@ -87,12 +87,12 @@ def stream_firefights(feed: Feed, output_dir: str, quiet_ticks: int = QUIET_TICK
             health_damage().alias("damage"),
         )
     )
-    stored_slots = StoredTable(feed.spark, f"{output_dir}/slots", ["match_key", "slot"])
-    firefights = StoredTable(feed.spark, result_path(output_dir), ["match_key"])
+    stored_slots = StoredTable(feed.spark, f"{output_dir}/slots")
+    firefights = StoredTable(feed.spark, result_path(output_dir))
 
     def store(batch: DataFrame, _: int) -> None:
         changed = materialize(batch, "changed-slots", feed.spark)
-        stored_slots.upsert(changed)
+        stored_slots.upsert(changed, ["match_key", "slot"])
         touched = changed.select("match_key").distinct()
         firefights.upsert(
             lookup(stored_slots.read(), touched, ["match_key"], "left_semi")

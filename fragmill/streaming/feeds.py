@@ -83,9 +83,9 @@ def keep_upserting(
 
     The rows are totals rather than increments, so a batch replayed after a stop changes nothing.
     """
-    table = StoredTable(feed.spark, result_path(output_dir), key)
+    table = StoredTable(feed.spark, result_path(output_dir))
     writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: table.upsert(batch)
+        lambda batch, _: table.upsert(batch, key)
     )
     return LiveTable(feed.start(writer, output_dir), lambda: read_or_empty(table, updates.schema))
 

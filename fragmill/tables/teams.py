@@ -53,7 +53,7 @@ def match_summaries(sightings: DataFrame) -> DataFrame:
 
 
 def starting_sides(sightings: DataFrame) -> DataFrame:
-    """Per match, the first clan seen (`team_a`), its side then (`side_a`) and the next (`team_b`)."""
+    """Per match, the first two clans seen (`team_a`, `team_b`) and the first's `side_a` then."""
     as_seen = Window.partitionBy("match_key").orderBy("first_seq")
     seen_as_rival = F.when(F.col("clan") != F.col("team_a"), F.col("first_seq"))
     return (

@@ -53,6 +53,21 @@ def write_telemetry(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_matches(
+    folder: Path, keys: Sequence[str], broken: Sequence[str] = (), **rows: Sequence[Mapping]
+) -> str:
+    """Write one-round matches of A against B on `dust`. The `broken` ones lack their map."""
+    listed = [*keys, *broken]
+    return write_telemetry(
+        folder,
+        manifest=[{"path": f"/demos/{key}"} for key in listed],
+        headers=[{"match_key": key, "map_name": "dust"} for key in keys],
+        rounds=[{"match_key": key} for key in listed],
+        ticks=[{"match_key": key, "team_clan_name": clan} for key in listed for clan in "AB"],
+        **rows,
+    )
+
+
 def kill(attacker: str | None, victim: str | None, **columns) -> dict:
     """A kill or hit between players named for their side, such as `t1` and `ct3`."""
     players = {"attacker": attacker, "victim": victim}

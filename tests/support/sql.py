@@ -16,7 +16,7 @@ def run_sql(sql: str, input_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{input_dir}/{table}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def expected(name: str, input_dir: str) -> pa.Table:
