@@ -48,7 +48,7 @@ def trade_kills(kills: DataFrame, within: int = TRADE_TICKS, by_teammate: bool =
     )
     afterwards = (
         Window.partitionBy("player", *ROUND_KEY, *(["against"] if by_teammate else []))
-        .orderBy(*map(F.desc, KILL_ORDER))
+        .orderBy(*map(F.desc, KILL_ORDER), F.col("death").isNotNull())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     delay = F.col("trade.tick") - F.col("tick")

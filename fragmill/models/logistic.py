@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.models.storage import load_parameters, save_parameters
-from fragmill.runtime import materialize_and_measure
+from fragmill.runtime import materialize
 
 # A category gets its own weight from this many examples and this share of them all, so there are
 # at most 1000 such weights. Rarer and unseen categories share the intercept.
@@ -62,13 +62,11 @@ def fit_logistic(
     """
     kind = (F.col(category) if category else F.lit(None).cast("string")).alias("category")
     values = [feature.cast("double").alias(name) for name, feature in features.items()]
-    situations, totals = materialize_and_measure(
-        examples.groupBy(F.col(label).alias("label"), kind, *values).count(),
-        "examples",
-        n=F.sum("count"),
-        n_true=F.sum(F.when(F.col("label"), F.col("count"))),
+    situations = materialize(
+        examples.groupBy(F.col(label).alias("label"), kind, *values).count(), "examples"
     )
-    n, n_true = totals["n"] or 0, totals["n_true"] or 0
+    per_label = dict(situations.groupBy("label").sum("count").collect())
+    n, n_true = sum(per_label.values()), per_label.get(True, 0)
     if n_true in (0, n):
         return LogisticModel(math.log((n_true + 1) / (n - n_true + 1)))
 

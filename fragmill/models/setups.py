@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fragmill.functions.game import ROUND_KEY, is_alive
 from fragmill.functions.geometry import is_finite, point
-from fragmill.operators.neighbours import approx_nearest
+from fragmill.operators.neighbours import nearest_neighbours
 from fragmill.rules import SIDES, TICKS_PER_SECOND
 from fragmill.runtime import materialize
 from fragmill.sources.telemetry import read_tables
@@ -17,7 +17,7 @@ from fragmill.tables.matches import with_map
 SETUP_TICKS = (10 * TICKS_PER_SECOND, 30 * TICKS_PER_SECOND)
 
 # Map units within which two setups are as good as equal.
-SETUP_RESOLUTION = 0.5
+RESOLUTION = 0.5
 
 SETUP_COLUMNS = {f"{side}_{axis}": (side, axis) for side in SIDES for axis in "xy"}
 
@@ -39,19 +39,16 @@ def round_setups(ticks: DataFrame, rounds: DataFrame, headers: DataFrame) -> Dat
 
 
 def similar_setups(setups: DataFrame) -> DataFrame:
-    """For each setup, a close one from another match on the same map; nearly always the closest."""
-    nearest = approx_nearest(
-        materialize(setups, "setups"),
-        group="map_name",
-        owner="match_key",
-        item="round_num",
-        coordinates=list(SETUP_COLUMNS),
-        resolution=SETUP_RESOLUTION,
-    )
+    """For each setup, the closest one from another match on the same map."""
+    roles = {"map_name": "group", "match_key": "owner", "round_num": "item"}
+    points = materialize(setups.withColumnsRenamed(roles), "setups")
+    nearest = nearest_neighbours(points, list(SETUP_COLUMNS), RESOLUTION)
     return nearest.select(
-        *ROUND_KEY,
-        "map_name",
-        *(F.col("neighbour")[column].alias(f"similar_{column}") for column in ROUND_KEY),
+        F.col("owner").alias("match_key"),
+        F.col("item").alias("round_num"),
+        F.col("group").alias("map_name"),
+        F.col("other_owner").alias("similar_match_key"),
+        F.col("other_item").alias("similar_round_num"),
         "distance",
     )
 

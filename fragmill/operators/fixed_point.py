@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragmill.runtime import materialize_and_measure
+from fragmill.runtime import materialize
 
 # How many past steps the extrapolation draws on.
 MEMORY = 20
@@ -36,10 +36,10 @@ def solve_fixed_point(
         return F.slice(F.array_prepend(history, latest), 1, MEMORY)
 
     residual = F.col("residuals")[0]
-    measures = {
-        "change": F.max(F.abs(residual) / F.greatest(F.abs("value"), F.lit(1.0))),
-        "products": F.array(*(F.sum(residual * F.get("residuals", i)) for i in range(MEMORY))),
-    }
+    measures = [
+        F.max(F.abs(residual) / F.greatest(F.abs("value"), F.lit(1.0))),
+        F.array(*(F.sum(residual * F.get("residuals", i)) for i in range(MEMORY))),
+    ]
     advance = {
         "value": F.col("next_value"),
         "results": remembered(F.col("next_value"), "results"),
@@ -51,10 +51,11 @@ def solve_fixed_point(
     gram = np.empty((0, 0))
     for _ in range(max_steps):
         stepped = step(state).withColumns(advance).select(*state.columns)
-        state, measured = materialize_and_measure(stepped, "fixed-point", **measures)
-        if measured["change"] is None or measured["change"] <= tolerance:
+        state = materialize(stepped, "fixed-point")
+        change, products = state.agg(*measures).first()
+        if change is None or change <= tolerance:
             return state.select(*nodes.columns)
-        gram = _with_latest_first(gram, measured["products"])
+        gram = _with_latest_first(gram, products)
         state = state.withColumn("value", _weighted_sum("results", _mixing_weights(gram)))
     raise ConvergenceError(f"Values still move by more than {tolerance} after {max_steps} steps")
 

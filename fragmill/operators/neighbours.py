@@ -1,103 +1,145 @@
-"""Approximate nearest neighbours among points with a few coordinates."""
+"""Exact nearest neighbours among points with a few coordinates.
+
+A cheap first pass finds each point some close candidate. Its distance is the point's reach: the
+nearest candidate cannot lie further away. The second pass searches just that far, on a grid whose
+cells are as wide as the reach calls for. Crowded regions are thus searched on fine grids and empty
+ones on coarse grids, and a point meets about as many others wherever it lies.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragmill.functions.geometry import distance
-from fragmill.operators.groups import first_per_group
-from fragmill.operators.joins import lookup, stack
+from fragmill.operators.groups import first_per_group, most_frequent, top_per_group
+from fragmill.operators.joins import lookup, merge_join, stack
 from fragmill.operators.sequences import ROWS_PER_BLOCK, in_blocks
+from fragmill.runtime import materialize
 
-N_CURVES = 8
-NEIGHBOURS_PER_SIDE = 4
-
-# Bits of a curve position, shared out among the coordinates.
+# In up to four dimensions, any two close points are close on one of five evenly shifted Z-order
+# curves (Chan, 1998). These three numbers decide how short the reaches are, never the result.
+N_CURVES = 5
+STEPS_ALONG_CURVE = 2
 CURVE_BITS = 60
 
+# Widens a reach against rounding, and gives a reach of 0 a grid to search on.
+REACH_SLACK = 1e-9
 
-def approx_nearest(
-    points: DataFrame,
-    group: str,
-    owner: str,
-    item: str,
-    coordinates: Sequence[str],
-    resolution: float,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> DataFrame:
-    """For each point, a close one of the same `group` and another `owner`.
 
-    Returns `group`, `owner` and `item` (which identify a point), the struct `neighbour` and its
-    true `distance`. Every point that has a candidate gets a row.
+def nearest_neighbours(
+    points: DataFrame, axes: Sequence[str], resolution: float, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """For each point, the nearest one of the same `group` and another `owner`, if there is any.
 
-    Points are laid along several Z-order curves, each turned and shifted differently, and look only
-    at those next to them on each. Two near points may be far apart on one curve, but seldom on all.
-    The work is a sort and a fixed number of comparisons per point, however they crowd together.
-    `resolution` is the distance below which a curve need not tell points apart.
+    A point is identified by `owner` and `item`, and has finite coordinates in up to five `axes`.
+    The result has `group`, `owner`, `item`, `other_owner`, `other_item` and `distance`; ties go to
+    the least owner and item. `resolution` is about the least distance that is common between
+    points, and only affects speed. An owner's points at one position share a single search, for
+    which `points` is read twice.
     """
-    this = F.struct(owner, item, *coordinates)
-    placed = points.select("*", F.posexplode(_curves(len(coordinates))).alias("curve", "axes"))
-    placed = placed.withColumn("z_order", _z_order(coordinates, resolution)).drop("axes")
-    order = [group, "curve", "z_order", *coordinates, owner, item]
-    along_curves = (
-        in_blocks(placed, order, rows_per_block)
-        .rows.transform(_with_strangers, group, owner, this, F.asc("position"), "before")
-        .transform(_with_strangers, group, owner, this, F.desc("position"), "after")
-        .withColumn("candidates", F.concat("before", "after"))
+    spot = [*axes, "owner", "group"]
+    spots = materialize(points.groupBy(*spot).agg(F.min("item").alias("item")), "spots")
+    reaches = _reaches(spots, axes, resolution, rows_per_block)
+    main_owners = most_frequent(spots, ["group"], "owner").toDF("group", "main_owner")
+    seekers = materialize(
+        lookup(spots.join(reaches, ["item", "owner"]), main_owners, ["group"]).select(
+            *spots.columns,
+            "reach",
+            F.pow(2, F.ceil(F.log2(2 * F.col("reach")))).alias("width"),
+            (F.col("owner") == F.col("main_owner")).alias("is_main"),
+        ),
+        "seekers",
     )
+    answer = ["other_owner", "other_item", "distance"]
+    nearest = (
+        merge_join(_probes(seekers, axes), _targets(seekers, axes), ["cell", "group"])
+        .withColumn("distance", _distance_to_other(axes))
+        .where((F.col("distance") <= F.col("reach")) & (F.col("other_owner") != F.col("owner")))
+        .transform(first_per_group, spot, ["distance", "other_owner", "other_item"])
+        .select(*spot, *answer)
+    )
+    return lookup(points, nearest, spot).select("group", "owner", "item", *answer)
 
-    # One owner may fill a whole block. Of a group's first and last point one is always a stranger.
-    extremes = points.groupBy(group).agg(F.array(F.min(this), F.max(this)).alias("candidates"))
 
-    def measured(other: Column) -> Column:
-        gap = distance([F.col(c) for c in coordinates], [other[c] for c in coordinates])
-        return F.struct(gap.alias("distance"), other.alias("neighbour"))
+def _distance_to_other(axes: Sequence[str]) -> Column:
+    return distance([F.col(axis) for axis in axes], [F.col("other")[axis] for axis in axes])
 
-    strangers = F.filter("candidates", lambda other: other[owner] != F.col(owner))
-    offers = (
-        stack(along_curves, lookup(points, extremes, [group]))
-        .select(group, owner, item, F.array_min(F.transform(strangers, measured)).alias("best"))
-        .transform(first_per_group, [item, owner], [F.asc_nulls_last("best")])
-    )
-    return offers.where(F.col("best").isNotNull()).select(group, owner, item, "best.*")
 
+def _reaches(
+    points: DataFrame, axes: Sequence[str], resolution: float, rows_per_block: int
+) -> DataFrame:
+    """The distance from each point to some close point of another owner.
 
-def _curves(n_dimensions: int) -> Column:
-    """Per curve, one list per axis: its direction followed by its shift as a share of the range."""
-    random = np.random.default_rng(0)
-    curves = []
-    for _ in range(N_CURVES):
-        rotation, _ = np.linalg.qr(random.normal(size=(n_dimensions, n_dimensions)))
-        curves.append(np.column_stack([rotation, random.random(n_dimensions)]).tolist())
-    return F.from_json(F.lit(str(curves)), "array<array<array<double>>>")
+    On each curve, a point looks at those just outside its unbroken stretch of its own owner's
+    points. In case one owner fills a whole block, it also looks at its group's first and last
+    point, one of which is a stranger.
+    """
+    this = F.struct("owner", *axes)
+    placed = points.withColumn("curve", F.explode(F.lit(list(range(N_CURVES)))))
+    placed = placed.withColumn("z_order", _z_order(axes, resolution))
+    order = ["group", "curve", "z_order", *axes, "owner", "item"]
+    rows = in_blocks(placed, order, rows_per_block).rows
+    for side, direction in (("before", F.asc), ("after", F.desc)):
+        along = Window.partitionBy("curve", "block", "group").orderBy(direction("position"))
+        nearby = F.array(*(F.lag(this, step + 1).over(along) for step in range(STEPS_ALONG_CURVE)))
+        rows = rows.withColumn(side, F.when(F.lag("owner").over(along) != F.col("owner"), nearby))
+        rows = rows.withColumn(side, F.last(side, ignorenulls=True).over(along))
+
+    on_curves = rows.withColumn("others", F.flatten(F.array_compact(F.array("before", "after"))))
+    ends = points.groupBy("group").agg(F.array(F.min(this), F.max(this)).alias("others"))
+    return (
+        stack(on_curves, lookup(points, ends, ["group"]))
+        .withColumn("other", F.explode_outer("others"))
+        .where(F.col("other.owner") != F.col("owner"))
+        .groupBy("item", "owner")
+        .agg((F.min(_distance_to_other(axes)) * (1 + REACH_SLACK) + REACH_SLACK).alias("reach"))
+    )
 
 
-def _z_order(coordinates: Sequence[str], resolution: float) -> Column:
-    """A point's position on the curve given by `axes`: its grid coordinates' bits, interleaved."""
-    n_dimensions = len(coordinates)
-    n_steps = 1 << (CURVE_BITS // n_dimensions)
+def _z_order(axes: Sequence[str], resolution: float) -> Column:
+    """A point's position on its `curve`: the bits of its shifted grid coordinates, interleaved."""
+    n_steps = 1 << (CURVE_BITS // len(axes))
+    shift = F.col("curve").cast("long") * (n_steps // N_CURVES)
     position = F.lit(0)
-    for i in range(n_dimensions):
-        axis = F.col("axes")[i]
-        along = sum(axis[j] * F.col(name) for j, name in enumerate(coordinates))
-        step = F.pmod(F.floor(along / resolution + axis[n_dimensions] * n_steps), F.lit(n_steps))
+    for bit, axis in enumerate(axes):
+        step = (F.pmod(F.floor(F.col(axis) / resolution), F.lit(n_steps)) + shift) % n_steps
         # Reading binary digits in base 2^n leaves n - 1 free bits between each two of them.
-        spread = F.conv(F.bin(step), 1 << n_dimensions, 10).cast("long")
-        position += F.shiftleft(spread, i)
+        position += F.shiftleft(F.conv(F.bin(step), 1 << len(axes), 10).cast("long"), bit)
     return position
 
 
-def _with_strangers(
-    rows: DataFrame, group: str, owner: str, this: Column, direction: Column, name: str
-) -> DataFrame:
-    """Add the points that come just before the row's unbroken stretch of its own owner's points."""
-    along = Window.partitionBy("block", group, "curve").orderBy(direction)
-    previous = F.array(*(F.lag(this, n + 1).over(along) for n in range(NEIGHBOURS_PER_SIDE)))
-    starts_stretch = ~F.col(owner).eqNullSafe(F.lag(owner).over(along))
-    return rows.withColumn(name, F.when(starts_stretch, previous)).withColumn(
-        name, F.last(name, ignorenulls=True).over(along)
+def _probes(seekers: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each seeker once for every cell that its reach touches, which is at most two per axis."""
+    steps = [f"step_{axis}" for axis in axes]
+    for axis, step in zip(axes, steps, strict=True):
+        ends = ((F.col(axis) + sign * F.col("reach")) / F.col("width") for sign in (-1, 1))
+        seekers = seekers.withColumn(step, F.explode_outer(F.sequence(*map(F.floor, ends))))
+    return seekers.withColumn("cell", F.xxhash64("is_main", "width", *steps))
+
+
+def _targets(seekers: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """The points to be found, once for each grid that their group searches on.
+
+    Widths are powers of two, so there are few grids. Of any number of owners at one position, the
+    first two are enough. And the owner with the most points gets grids without its own, which it
+    would otherwise have to wade through.
+    """
+    distinct = top_per_group(seekers.drop("width"), [*axes, "group"], ["owner"], 2, "rank")
+    grid = F.struct(F.col("is_main").alias("for_main"), "width")
+    grids = seekers.groupBy("group").agg(F.collect_set(grid).alias("grids"))
+    steps = (F.floor(F.col(axis) / F.col("width")) for axis in axes)
+    return (
+        lookup(distinct, grids, ["group"])
+        .select("*", F.inline("grids"))
+        .where(~(F.col("for_main") & F.col("is_main")))
+        .select(
+            F.xxhash64("for_main", "width", *steps).alias("cell"),
+            "group",
+            F.col("owner").alias("other_owner"),
+            F.col("item").alias("other_item"),
+            F.struct(*axes).alias("other"),
+        )
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fragmill.operators.joins import lookup
 from fragmill.plans.facts import DEFAULT_SETTINGS, LoadSettings, fact_tables
-from fragmill.runtime import materialize, materialize_and_measure
+from fragmill.runtime import materialize
 from fragmill.sinks.bundles import append_tables, check_tables, replace_tables, upsert_tables
 from fragmill.sinks.warehouse import Warehouse
 from fragmill.sources.schemas import MATCH_TABLES
@@ -120,13 +120,9 @@ def check_delivery(telemetry: Telemetry, recordings: DataFrame) -> Delivery:
     """Validate `recordings`, keeping the one pass over `ticks` that it takes for later steps."""
     raw = _narrow_to(telemetry, recordings)
     sightings = materialize(clan_sightings(raw["ticks"]), "sightings")
-    checked, counts = materialize_and_measure(
-        check_recordings(recordings, raw["headers"], sightings),
-        "checked-recordings",
-        n_loaded=F.count_if(F.size("reasons") == 0),
-        n_rejected=F.count_if(F.size("reasons") > 0),
-    )
-    summary = LoadSummary(**counts)
+    checked = materialize(check_recordings(recordings, raw["headers"], sightings), "checked")
+    is_sound = F.size("reasons") == 0
+    summary = LoadSummary(*checked.agg(F.count_if(is_sound), F.count_if(~is_sound)).first())
     log.info("Loading %d recordings; skipping %d, as the rejects table will explain", *summary)
     return Delivery(raw, sightings, checked, summary)
 

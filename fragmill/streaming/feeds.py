@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fragmill.runtime import is_single_machine
 from fragmill.sinks import files
 from fragmill.sinks.table import StoredTable
 from fragmill.sources.schemas import SCHEMAS
@@ -54,7 +55,12 @@ class Feed:
         """Start `writer`, with its offsets and state kept in `output_dir`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-        with _default_settings(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_single_machine(self.spark):
+            # Each shuffle partition gets a state store, and one machine has no use for 200.
+            n_cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(n_cores)
+        with _default_settings(self.spark, settings):
             return writer.start()
 
 

@@ -46,7 +46,8 @@ def with_equipment(rounds: DataFrame, ticks: DataFrame) -> DataFrame:
     """Add `t_equip_value` and `ct_equip_value`, null for a side without a snapshot.
 
     A snapshot counts if it falls on any freeze end of its match, and towards the round that it
-    names itself.
+    names itself. Players are summed per tick before the freeze ends are picked, which shuffles a
+    tenth of the rows. Where `rounds` can be broadcast, Spark moves the pick ahead instead.
     """
     freeze_ends = rounds.select("match_key", F.col("freeze_end").alias("tick"))
     side_totals = [
@@ -54,7 +55,11 @@ def with_equipment(rounds: DataFrame, ticks: DataFrame) -> DataFrame:
         for side, column in zip(SIDES, EQUIPMENT_COLUMNS, strict=True)
     ]
     equipment = (
-        ticks.join(freeze_ends, list(TICK_KEY), "left_semi").groupBy(*ROUND_KEY).agg(*side_totals)
+        ticks.groupBy(*ROUND_KEY, "tick")
+        .agg(*side_totals)
+        .join(freeze_ends, list(TICK_KEY), "left_semi")
+        .groupBy(*ROUND_KEY)
+        .agg(*(F.sum(column).alias(column) for column in EQUIPMENT_COLUMNS))
     )
     return rounds.join(equipment, list(ROUND_KEY), "left")
 

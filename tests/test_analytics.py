@@ -61,6 +61,11 @@ def test_a_trade_follows_within_320_ticks_in_source_order(tables):
     assert values(trade_kills(kills), "seq", "trade_seq", "delay_ticks") == [(1, 3, 320), (2, 3, 0)]
 
 
+def test_a_kill_between_namesakes_does_not_avenge_itself(tables):
+    namesakes = [kill("t1", "t1", victim_side="ct", round_num=n) for n in range(20)]
+    assert trade_kills(tables.kills(*namesakes), by_teammate=False).isEmpty()
+
+
 def test_both_sides_can_have_a_clutch_and_only_a_sole_survivor_is_named(tables):
     deaths = ["t1", "t2", "ct1", "t3", "t4", "ct2", "ct3", "ct3"]
     players = [{"name": f"{side}{n}", "side": side} for side in ("t", "ct") for n in range(1, 6)]

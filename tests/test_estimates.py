@@ -1,18 +1,19 @@
-"""Sketches and the neighbour search against exact answers."""
+"""Sketches against exact answers."""
 
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
-import numpy as np
-import pandas as pd
 import pytest
 
-from fragmill.analytics.careers import query_approx_active_players
-from fragmill.analytics.weapons import RANGE_QUANTILES, query_approx_hit_distances
-from fragmill.models.setups import SETUP_COLUMNS, query_similar_setups, similar_setups
-from fragmill.operators.neighbours import approx_nearest
-from tests.support.rows import values
+from fragmill.analytics.careers import approx_active_players, query_approx_active_players
+from fragmill.analytics.weapons import (
+    RANGE_QUANTILES,
+    approx_hit_distances,
+    query_approx_hit_distances,
+)
+from tests.support.rows import kill, values
 from tests.support.sql import expected
 
 
@@ -35,47 +36,28 @@ def test_hit_distances_are_within_half_a_percent_of_their_rank(spark, damaged_di
             assert exact[row.weapon][low - 1] <= row[column] <= exact[row.weapon][high - 1]
 
 
-def share_of_near_answers(found: pd.DataFrame, setups: pd.DataFrame) -> float:
-    """Check that all answers are true candidates; return the share within 1.2 times the best."""
-    answers = found.set_index(["match_key", "round_num"], verify_integrity=True).to_dict("index")
-    is_near = []
-    for _, on_map in setups.groupby("map_name"):
-        points = on_map[list(SETUP_COLUMNS)].to_numpy()
-        keys, rounds = on_map.match_key.to_numpy(), on_map.round_num.to_numpy()
-        if len(set(keys)) == 1:
-            continue
-        for key, number, here in zip(keys, rounds, points, strict=True):
-            gaps, answer = np.linalg.norm(points - here, axis=1), answers.pop((key, number))
-            named = (keys == answer["similar_match_key"]) & (rounds == answer["similar_round_num"])
-            assert answer["distance"] == pytest.approx(gaps[named & (keys != key)].item(), abs=1e-6)
-            is_near.append(answer["distance"] <= 1.2 * gaps[keys != key].min() + 0.001)
-    assert not answers
-    return np.mean(is_near)
-
-
-@pytest.mark.parametrize("folder", ["damaged_dir", "medium_dir"])
-def test_similar_setups_are_nearly_the_nearest(spark, request, folder):
-    input_dir = request.getfixturevalue(folder)
-    found = query_similar_setups(spark, input_dir).toPandas()
-    assert share_of_near_answers(found, expected("round_setups", input_dir).to_pandas()) >= 0.95
-
-
-def test_similar_setups_cope_with_a_marathon_copies_and_outliers(spark):
-    random = np.random.default_rng(0)
-    points = random.normal(0, 400, (3000, 4))
-    points[::5] = 7.0
-    points[-3:] *= 1e6
-    setups = pd.DataFrame(points, columns=list(SETUP_COLUMNS)).assign(
-        match_key=["marathon" if n < 2000 else f"m{n // 20}" for n in range(3000)],
-        round_num=range(3000),
-        map_name=["played once" if n < 10 else "dust" for n in range(3000)],
-    )
-    found = similar_setups(spark.createDataFrame(setups)).toPandas()
-    assert share_of_near_answers(found, setups) >= 0.95
-
-
-def test_a_point_finds_a_neighbour_even_if_its_owner_fills_its_blocks(spark):
-    rows = [("g", "big", n, float(n)) for n in range(200)] + [("g", "small", 0, 1000.0)]
-    points = spark.createDataFrame(rows, "group string, owner string, item long, x double")
-    found = approx_nearest(points, "group", "owner", "item", ["x"], 1.0, rows_per_block=50)
-    assert values(found, "distance") == [801.0, *map(float, range(801, 1001))]
+def test_large_overlapping_months_are_estimated_without_double_counting(tables):
+    accounts = {"jan": range(60_000), "feb": range(40_000, 90_000), "unlisted": range(-9_000, 0)}
+    playing = [
+        {"match_key": key, "steamid": (1 << 56) + account, "side": "t"}
+        for key, numbers in accounts.items()
+        for account in numbers
+    ]
+    onlookers = [{"match_key": "mar", "steamid": 1}, {"match_key": "mar", "side": "ct"}]
+    manifest = [
+        {"path": f"/demos/{key}", "modification_time": datetime(2025, month, 1)}
+        for month, key in enumerate(["jan", "feb", "mar"], start=1)
+    ]
+    found = approx_active_players(tables.ticks(*playing, *onlookers), tables.manifest(*manifest))
+    assert values(found, *found.columns) == [
+        ("2025-01", 1, pytest.approx(60_000, rel=0.05), pytest.approx(60_000, rel=0.05)),
+        ("2025-02", 1, pytest.approx(50_000, rel=0.05), pytest.approx(90_000, rel=0.05)),
+    ]
+
+
+def test_a_single_usable_hit_is_all_of_its_weapons_quantiles(tables):
+    origin = {f"{role}_{axis}": 0.0 for role in ("attacker", "victim") for axis in "xyz"}
+    hit = {**kill("t1", "ct1", weapon="rifle"), **origin, "victim_x": 3.0, "victim_z": 4.0}
+    faults = [{"victim_y": math.nan}, {"victim_y": None}, {"victim_side": "t"}, {"weapon": None}]
+    found = approx_hit_distances(tables.damages(hit, *({**hit, **fault} for fault in faults)))
+    assert values(found, *found.columns) == [("rifle", 1, 5.0, 5.0, 5.0, 5.0)]

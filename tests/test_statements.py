@@ -19,7 +19,6 @@ UNSTATED = {
     "player_styles",
     "round_win_model",
     "shot_hit_model",
-    "similar_setups",
     "tactic_discovery",
     "team_elo",
     "team_strength",
