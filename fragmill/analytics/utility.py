@@ -17,9 +17,9 @@ from fragmill.rules import (
     SMOKE_RADIUS,
     TICKS_PER_SECOND,
 )
-from fragmill.sources.events import events_named, with_round_number, with_user_side
+from fragmill.sources.events import events_named, with_user_side
 from fragmill.sources.telemetry import read_tables
-from fragmill.tables.grenades import scored_blasts, with_live_smokes
+from fragmill.tables.grenades import detonations, grenade_damage, scored_blasts, with_live_smokes
 from fragmill.tables.matches import with_map
 
 BLAST_CELL = 256
@@ -43,11 +43,8 @@ def utility_per_round(
             *ROUND_KEY, F.col("thrower_side").alias("side"), F.lit(kind).alias("kind")
         )
 
-    detonations = (
-        events_named(event_log, HE_DETONATE, FLASH_DETONATE)
-        .transform(with_round_number, world_state)
-        .transform(with_user_side, player_state)
-        .select(*side_key, F.col("event_name").alias("kind"))
+    bursts = with_user_side(detonations(event_log, world_state), player_state).select(
+        *side_key, F.col("event_name").alias("kind")
     )
     kinds = {
         "n_smokes": "smoke",
@@ -56,7 +53,7 @@ def utility_per_round(
         "n_flashes": FLASH_DETONATE,
     }
     used = (
-        stack(lingering(smokes, "smoke"), lingering(infernos, "fire"), detonations)
+        stack(lingering(smokes, "smoke"), lingering(infernos, "fire"), bursts)
         .groupBy(*side_key)
         .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()))
     )
@@ -76,9 +73,9 @@ def he_target_spots(
     cell_size: float = BLAST_CELL,
 ) -> DataFrame:
     """Per map cell, the explosive grenades that burst there, their damage and smokes popped."""
-    blasts = scored_blasts(event_log, player_state, smokes).where(is_finite(*point(axes="xy")))
+    blasts = scored_blasts(event_log, grenade_damage(event_log, player_state), smokes)
     return (
-        with_map(blasts, headers)
+        with_map(blasts.where(is_finite(*point(axes="xy"))), headers)
         .groupBy("map_name", *grid_cell(cell_size))
         .agg(
             F.count("*").alias("n_blasts"),

@@ -13,7 +13,7 @@ from fragmill.rules import TICKS_PER_SECOND, WEAPON_FIRE
 from fragmill.sources.events import events_named
 from fragmill.sources.telemetry import read_table, read_tables
 from fragmill.tables.matches import with_map
-from fragmill.tables.shots import ACTION_KEY, with_aim_and_damage
+from fragmill.tables.shots import ACTION_KEY, opponent_damage, with_aim_and_damage
 
 BURST_GAP_TICKS = TICKS_PER_SECOND // 2
 ENGAGEMENT_TICKS = 5 * TICKS_PER_SECOND
@@ -46,8 +46,9 @@ def _hit_rate(hit: Column) -> list[Column]:
 def weapon_accuracy(event_log: DataFrame, player_state: DataFrame) -> DataFrame:
     """Each weapon's hit rate and damage, by whether the shooter was blinded and in the air."""
     blindness, penalty = F.col("flash_duration"), F.col("accuracy_penalty")
+    firing = events_named(event_log, WEAPON_FIRE)
     return (
-        with_aim_and_damage(events_named(event_log, WEAPON_FIRE), event_log, player_state)
+        with_aim_and_damage(firing, player_state, opponent_damage(event_log, player_state))
         .groupBy("weapon", F.when(~F.isnan(blindness), blindness > 0).alias("flashed"), "inair")
         .agg(
             *_hit_rate(F.col("damage_dealt") > 0),

@@ -55,6 +55,8 @@ def solve_fixed_point(
         change, products = state.agg(*measures).first()
         if change is None or change <= tolerance:
             return state.select(*nodes.columns)
+        if not np.isfinite(change):
+            raise ConvergenceError("The values have run off to infinity")
         gram = _with_latest_first(gram, products)
         state = state.withColumn("value", _weighted_sum("results", _mixing_weights(gram)))
     raise ConvergenceError(f"Values still move by more than {tolerance} after {max_steps} steps")

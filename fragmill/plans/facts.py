@@ -8,13 +8,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from fragmill.rules import HALF_LENGTH, SMOKE_RADIUS, TEAM_SIZE
+from fragmill.runtime import concurrently, materialize
 from fragmill.sources.telemetry import Telemetry
 from fragmill.tables.cleaning import DROPPED_COLUMNS, clean
-from fragmill.tables.grenades import flashbangs, he_grenades
+from fragmill.tables.grenades import detonations, flashbangs, he_grenades
 from fragmill.tables.kills import entry_kills, game_state
 from fragmill.tables.matches import stamp_match_id
 from fragmill.tables.rounds import enriched_rounds
-from fragmill.tables.shots import shots
+from fragmill.tables.shots import opponent_damage, shots
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,25 @@ def fact_tables(
     accepted: DataFrame,
     settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> dict[str, DataFrame]:
-    """Every table but `matches`, for the `accepted` matches and stamped with their ids."""
+    """Every table but `matches`, for the `accepted` matches and stamped with their ids.
+
+    The hits and the detonations each feed two tables and take a shuffle of a large state table to
+    work out, so they are computed once, here. The tables themselves are left lazy.
+    """
     rounds, kills = raw["rounds"], raw["kills"]
     events, players, world = raw["event_log"], raw["player_state"], raw["world_state"]
+    damage, detonated = concurrently(
+        accepted.sparkSession,
+        lambda shared: materialize(shared, "shared-events"),
+        [opponent_damage(events, players), detonations(events, world)],
+    )
     facts = {
         "rounds": enriched_rounds(rounds, raw["ticks"], events, sightings, settings.half_length),
         "game_state": game_state(rounds, kills, settings.team_size),
         "entry_kills": entry_kills(kills, rounds),
-        "shots": shots(events, players, world),
-        "he_grenades": he_grenades(events, players, world, raw["smokes"], settings.smoke_radius),
-        "flashbangs": flashbangs(events, world),
+        "shots": shots(events, players, world, damage),
+        "he_grenades": he_grenades(detonated, damage, raw["smokes"], settings.smoke_radius),
+        "flashbangs": flashbangs(detonated),
     }
     for name in DROPPED_COLUMNS:
         facts[name] = clean(raw[name], name, settings.dropped_columns.get(name))

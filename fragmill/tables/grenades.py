@@ -44,46 +44,43 @@ def smoke_pops(event_log: DataFrame, smokes: DataFrame, radius: float = SMOKE_RA
     )
 
 
-def he_damage(event_log: DataFrame, player_state: DataFrame) -> DataFrame:
-    """Per tick and attacker whose grenade hit an opponent, the `damage_dealt` by it."""
-    grenade_events = event_log.where(F.col("weapon") == HE_WEAPON)
-    return opponent_damage(grenade_events, player_state).drop("he_damage")
+def grenade_damage(event_log: DataFrame, player_state: DataFrame) -> DataFrame:
+    """`opponent_damage` of the hits by explosive grenades alone."""
+    return opponent_damage(event_log.where(F.col("weapon") == HE_WEAPON), player_state)
+
+
+def detonations(event_log: DataFrame, world_state: DataFrame) -> DataFrame:
+    """The blasts and flashes of the event log, with their `round_num`."""
+    return with_round_number(events_named(event_log, HE_DETONATE, FLASH_DETONATE), world_state)
 
 
 def scored_blasts(
-    event_log: DataFrame, player_state: DataFrame, smokes: DataFrame, radius: float = SMOKE_RADIUS
+    events: DataFrame, damage: DataFrame, smokes: DataFrame, radius: float = SMOKE_RADIUS
 ) -> DataFrame:
-    """Every blast with its `damage_dealt` and `smoke_popped`.
+    """The blasts among `events` with `damage_dealt`, from `opponent_damage`, and `smoke_popped`.
 
     Both belong to the thrower and tick, so one player's simultaneous blasts share them.
     """
-    blasts = events_named(event_log, HE_DETONATE)
-    damaging = with_damage_dealt(blasts, he_damage(event_log, player_state))
-    pops = smoke_pops(event_log, smokes, radius).select(
-        *ACTION_KEY, F.lit(True).alias("smoke_popped")
-    )
+    damaging = with_damage_dealt(events_named(events, HE_DETONATE), damage, "he_damage")
+    pops = smoke_pops(events, smokes, radius).select(*ACTION_KEY, F.lit(True).alias("smoke_popped"))
     return merge_join(damaging, pops, ACTION_KEY, "left").fillna({"smoke_popped": False})
 
 
 def he_grenades(
-    event_log: DataFrame,
-    player_state: DataFrame,
-    world_state: DataFrame,
-    smokes: DataFrame,
-    radius: float = SMOKE_RADIUS,
+    detonated: DataFrame, damage: DataFrame, smokes: DataFrame, radius: float = SMOKE_RADIUS
 ) -> DataFrame:
-    """The warehouse's `he_grenades` table: one row per blast."""
-    blasts = scored_blasts(event_log, player_state, smokes, radius)
-    return _detonations(blasts, world_state, "damage_dealt", "smoke_popped")
+    """The warehouse's `he_grenades` table, from `detonations` and `opponent_damage`."""
+    blasts = scored_blasts(detonated, damage, smokes, radius)
+    return _published(blasts, "damage_dealt", "smoke_popped")
 
 
-def flashbangs(event_log: DataFrame, world_state: DataFrame) -> DataFrame:
-    """The warehouse's `flashbangs` table: one row per flash."""
-    return _detonations(events_named(event_log, FLASH_DETONATE), world_state)
+def flashbangs(detonated: DataFrame) -> DataFrame:
+    """The warehouse's `flashbangs` table, from `detonations`."""
+    return _published(events_named(detonated, FLASH_DETONATE))
 
 
-def _detonations(events: DataFrame, world_state: DataFrame, *effects: str) -> DataFrame:
-    return with_round_number(events, world_state).select(
+def _published(detonated: DataFrame, *effects: str) -> DataFrame:
+    return detonated.select(
         "match_key",
         "seq",
         "round_num",
@@ -101,16 +98,17 @@ def query_smoke_pops(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def query_he_damage(spark: SparkSession, input_dir: str) -> DataFrame:
     """The damage that each thrower's explosive grenades dealt to opponents on each tick."""
-    return he_damage(*read_tables(spark, input_dir, "event_log", "player_state"))
+    log, players = read_tables(spark, input_dir, "event_log", "player_state")
+    return grenade_damage(log, players).drop("he_damage")
 
 
 def query_he_grenades(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every explosive grenade blast with its damage and whether it popped a smoke."""
-    return he_grenades(
-        *read_tables(spark, input_dir, "event_log", "player_state", "world_state", "smokes")
-    )
+    tables = ("event_log", "player_state", "world_state", "smokes")
+    log, players, world, smokes = read_tables(spark, input_dir, *tables)
+    return he_grenades(detonations(log, world), grenade_damage(log, players), smokes)
 
 
 def query_flashbangs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every flash detonation with its round, thrower and position."""
-    return flashbangs(*read_tables(spark, input_dir, "event_log", "world_state"))
+    return flashbangs(detonations(*read_tables(spark, input_dir, "event_log", "world_state")))

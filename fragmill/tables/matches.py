@@ -47,7 +47,8 @@ def matches(checked: DataFrame, issued_ids: DataFrame | None = None) -> DataFram
 
     The recordings of a fixture are numbered by date and key, so the same input always gives the
     same ids. `issued_ids` (`match_key`, `match_id`) are those of earlier loads: their recordings
-    keep them, and numbering continues after them. Past 9999 the number grows a fifth digit.
+    keep them, and numbering continues after them. A fixture is expected to fit four digits, which
+    also keeps its window small; past 9999 the number grows a fifth.
     """
     fixture = F.format_string(FIXTURE_FORMAT, "tournament_id", "map_name", "team1", "team2")
     accepted = checked.where(F.size("reasons") == 0).withColumn("fixture", fixture)

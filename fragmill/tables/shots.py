@@ -35,9 +35,11 @@ def opponent_damage(event_log: DataFrame, player_state: DataFrame) -> DataFrame:
     )
 
 
-def with_damage_dealt(events: DataFrame, damage: DataFrame) -> DataFrame:
-    """Give each event all the `damage_dealt` by its user on its tick, 0 if there was none."""
-    dealt = damage.select(*TICK_KEY, F.col("attacker_name").alias("user_name"), "damage_dealt")
+def with_damage_dealt(
+    events: DataFrame, damage: DataFrame, kind: str = "damage_dealt"
+) -> DataFrame:
+    """Add `damage_dealt`: the column `kind` of `opponent_damage` for the event's user, else 0."""
+    dealt = damage.select(*TICK_KEY, "attacker_name", kind).toDF(*ACTION_KEY, "damage_dealt")
     return merge_join(events, dealt, ACTION_KEY, "left").withColumn(
         "damage_dealt", or_zero("damage_dealt")
     )
@@ -50,21 +52,21 @@ def aim_state(player_state: DataFrame) -> DataFrame:
     )
 
 
-def with_aim_and_damage(
-    firing: DataFrame, event_log: DataFrame, player_state: DataFrame
-) -> DataFrame:
+def with_aim_and_damage(firing: DataFrame, player_state: DataFrame, damage: DataFrame) -> DataFrame:
     """Add the shooter's aim state and `damage_dealt` to fire events.
 
     A shot appears once per state row of its shooter, or once with null state if there is none.
     """
     aimed = merge_join(firing, aim_state(player_state), ACTION_KEY, "left")
-    return with_damage_dealt(aimed, opponent_damage(event_log, player_state))
+    return with_damage_dealt(aimed, damage)
 
 
-def shots(event_log: DataFrame, player_state: DataFrame, world_state: DataFrame) -> DataFrame:
-    """The warehouse's `shots` table. Knife swings and grenade throws are shots too."""
+def shots(
+    event_log: DataFrame, player_state: DataFrame, world_state: DataFrame, damage: DataFrame
+) -> DataFrame:
+    """The warehouse's `shots` table, given `opponent_damage`. Knife swings and throws count too."""
     firing = with_round_number(events_named(event_log, WEAPON_FIRE), world_state)
-    return with_aim_and_damage(firing, event_log, player_state).select(
+    return with_aim_and_damage(firing, player_state, damage).select(
         "match_key",
         "seq",
         "round_num",
@@ -85,4 +87,5 @@ def query_opponent_damage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def query_shots(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every shot with its round, the shooter's state and the damage dealt."""
-    return shots(*read_tables(spark, input_dir, "event_log", "player_state", "world_state"))
+    log, players, world = read_tables(spark, input_dir, "event_log", "player_state", "world_state")
+    return shots(log, players, world, opponent_damage(log, players))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from fragmill.sources.manifest import find_recordings
 from fragmill.sources.schemas import SchemaError
 from fragmill.tables.cleaning import clean
-from fragmill.tables.grenades import he_grenades
+from fragmill.tables.grenades import detonations, he_grenades
 from fragmill.tables.kills import entry_kills, game_state
 from fragmill.tables.matches import check_recordings, matches, rejections
 from fragmill.tables.rounds import with_bomb_site, with_equipment, with_winner_team
-from fragmill.tables.shots import shots
+from fragmill.tables.shots import opponent_damage, shots
 from fragmill.tables.teams import clan_sightings, valid_teams
 from tests.support.rows import kill, values
 
@@ -176,7 +176,8 @@ def test_a_shot_gets_its_ticks_opponent_damage_once_per_state_row(tables):
         {"name": "mate", "team_name": "CT"},
         {"name": "foe", "team_name": "TERRORIST"},
     )
-    found = shots(log, state, tables.world_state({"total_rounds_played": 0}))
+    world = tables.world_state({"total_rounds_played": 0})
+    found = shots(log, state, world, opponent_damage(log, state))
     assert values(found, "user_name", "inair", "round_num", "damage_dealt") == [
         ("ann", False, 1, 50),
         ("ann", True, 1, 50),
@@ -202,10 +203,10 @@ def test_a_smoke_is_popped_within_its_life_inclusive_and_its_radius_exclusive(ta
     origin = {"x": 0.0, "y": 0.0, "z": 0.0}
     blast = {"event_name": "hegrenade_detonate", "user_name": "ann", "tick": 150, **origin}
     smoke = {"start_tick": 100, "end_tick": 200, **origin}
+    log = tables.event_log(*({**blast, **case} for case, _ in cases))
     found = he_grenades(
-        tables.event_log(*({**blast, **case} for case, _ in cases)),
-        tables.player_state(),
-        tables.world_state(),
+        detonations(log, tables.world_state()),
+        opponent_damage(log, tables.player_state()),
         tables.smokes(smoke, smoke, {**smoke, "x": 900.0, "end_tick": None}),
     )
     assert values(found, "seq", "smoke_popped") == list(enumerate(popped for _, popped in cases))
