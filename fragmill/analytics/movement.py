@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fragmill.functions.game import ROUND_KEY, is_alive, is_named, is_side
+from fragmill.functions.game import ROUND_KEY, is_alive, is_named, is_side, or_zero
 from fragmill.functions.geometry import distance, is_finite, point
-from fragmill.operators.groups import first_per_group
+from fragmill.operators.groups import first_per_group, without_copies
 from fragmill.operators.joins import lookback_join, lookup
 from fragmill.rules import TICKS_PER_SECOND, T
 from fragmill.runtime import materialize
@@ -118,30 +118,39 @@ def teammate_distance_at_death(
     """For each death, the teammates known to be alive and the distance to the nearest.
 
     A player is judged by their latest snapshot of the round, if it is at most `max_age` ticks old.
+    Copies of a death are worked out once.
     """
-    death = ["match_key", "seq", "round_num", "victim_steamid"]
+    victim = point("victim_")
+    death = ["death_tick", *ROUND_KEY, *(f"victim_{c}" for c in ("steamid", "side", *"xyz"))]
     deaths = (
-        kills.dropna(subset=["round_num", "victim_steamid", "victim_side"])
-        .where(is_finite(*point("victim_")))
-        .select(*death, F.col("tick").alias("death_tick"), "victim_side", *point("victim_"))
+        kills.withColumnRenamed("tick", "death_tick")
+        .select(*death, "seq")
+        .dropna()
+        .where(is_finite(*victim))
     )
     snapshots = ticks.select(
         *WALK_KEY, "tick", F.col("seq").alias("snapshot_seq"), "side", "health", *point()
     )
-    recent = lookback_join(snapshots, deaths, ROUND_KEY, "death_tick", max_age).where(
-        F.col("steamid") != F.col("victim_steamid")
-    )
     latest_first = [F.desc("tick"), F.desc("snapshot_seq")]
     company = (
-        first_per_group(recent, ["death_tick", "steamid", "seq", "match_key"], latest_first)
+        lookback_join(snapshots, without_copies(deaths), ROUND_KEY, "death_tick", max_age)
+        .where(F.col("steamid") != F.col("victim_steamid"))
+        .transform(first_per_group, ["death_tick", "steamid", "seq", "match_key"], latest_first)
         .where((F.col("side") == F.col("victim_side")) & is_alive() & is_finite(*point()))
-        .groupBy("match_key", "seq")
+        .groupBy(*death)
         .agg(
             F.count("*").alias("n_teammates"),
-            F.min(distance(point("victim_"), point())).alias("nearest_distance"),
+            F.min(distance(victim, point())).alias("nearest_distance"),
         )
     )
-    return deaths.select(*death).join(company, death[:2], "left").fillna({"n_teammates": 0})
+    return lookup(deaths, company, death, "left").select(
+        "match_key",
+        "seq",
+        "round_num",
+        "victim_steamid",
+        or_zero("n_teammates").alias("n_teammates"),
+        "nearest_distance",
+    )
 
 
 def query_player_movement(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragmill.functions.game import ROUND_KEY, health_damage, is_between_enemies, opposite_side
+from fragmill.functions.game import (
+    ROUND_KEY,
+    TICK_KEY,
+    health_damage,
+    is_between_enemies,
+    opposite_side,
+)
 from fragmill.functions.geometry import grid_cell, is_finite, is_near_segment, is_within, point
-from fragmill.operators.groups import first_per_group
+from fragmill.operators.groups import first_per_group, without_copies
 from fragmill.operators.joins import interval_join, lookback_join, stack
+from fragmill.operators.reshape import rows_of
 from fragmill.rules import (
     FIRE_WEAPON,
     FLASH_DETONATE,
@@ -19,8 +26,15 @@ from fragmill.rules import (
 )
 from fragmill.sources.events import events_named, with_user_side
 from fragmill.sources.telemetry import read_tables
-from fragmill.tables.grenades import detonations, grenade_damage, scored_blasts, with_live_smokes
+from fragmill.tables.grenades import (
+    detonations,
+    grenade_damage,
+    scored_blasts,
+    smoke_clouds,
+    with_live_smokes,
+)
 from fragmill.tables.matches import with_map
+from fragmill.tables.shots import ACTION_KEY
 
 BLAST_CELL = 256
 FLASH_FOLLOW_UP_TICKS = 3 * TICKS_PER_SECOND
@@ -93,31 +107,38 @@ def flash_followup_kills(
     within: int = FLASH_FOLLOW_UP_TICKS,
     radius: float = FLASH_RADIUS,
 ) -> DataFrame:
-    """Per player, their flashes and the kills that their side made near them soon afterwards."""
-    flashes = (
-        with_user_side(events_named(event_log, FLASH_DETONATE), player_state)
-        .where(F.col("side").isNotNull())
-        .select("match_key", "side", "seq", "tick", "user_name", *point())
+    """Per player, their flashes and the kills that their side made near them soon afterwards.
+
+    A flash with several such kills, or a kill after several of a player's flashes, counts once.
+    """
+    thrown = with_user_side(events_named(event_log, FLASH_DETONATE), player_state)
+    flashes = without_copies(
+        thrown.dropna(subset="side").select(*ACTION_KEY, "side", "seq", *point())
     )
-    frags = kills.where(F.col("victim_side") == opposite_side(F.col("attacker_side"))).select(
-        "match_key",
-        F.col("attacker_side").alias("side"),
-        F.col("seq").alias("kill_seq"),
-        F.col("tick").alias("kill_tick"),
-        *point("victim_"),
+    across_sides = kills.where(F.col("victim_side") == opposite_side(F.col("attacker_side")))
+    frags = without_copies(
+        across_sides.select(*TICK_KEY, "attacker_side", "seq", *point("victim_"))
+    ).withColumnsRenamed(
+        {"attacker_side": "side", "tick": "kill_tick", "seq": "kill_seq", "n_copies": "kill_copies"}
     )
+
     is_near = is_within(point(), point("victim_"), radius)
-    per_match = (
-        lookback_join(flashes, frags, ["match_key", "side"], "kill_tick", within, how="left")
-        .groupBy("match_key", F.col("user_name").alias("thrower_name"))
-        .agg(
-            F.count_distinct("seq").alias("n_flashes"),
-            F.count_distinct(F.when(is_near, F.col("seq"))).alias("n_followed"),
-            F.count_distinct(F.when(is_near, F.col("kill_seq"))).alias("n_kills"),
-        )
+    counted = rows_of(
+        ("figure", "seq", "n"),
+        (F.lit("n_flashes"), "seq", "n_copies"),
+        (F.when(is_near, "n_followed"), "seq", "n_copies"),
+        (F.when(is_near, "n_kills"), "kill_seq", "kill_copies"),
+    )
+    totals = (
+        F.sum(F.when(F.col("figure") == figure, F.col("n")).otherwise(0)).alias(figure)
+        for figure in ("n_flashes", "n_followed", "n_kills")
     )
-    return per_match.groupBy("thrower_name").agg(
-        *(F.sum(count).alias(count) for count in ("n_flashes", "n_followed", "n_kills"))
+    return (
+        lookback_join(flashes, frags, ["match_key", "side"], "kill_tick", within, how="left")
+        .select("match_key", F.col("user_name").alias("thrower_name"), counted)
+        .distinct()
+        .groupBy("thrower_name")
+        .agg(*totals)
     )
 
 
@@ -129,10 +150,10 @@ def kills_through_smoke(
     kill = ["match_key", "seq", "tick", "attacker_name", "victim_name", "weapon"]
     located = kills.where(is_finite(*attacker, *victim)).select(*kill, *attacker, *victim)
     return (
-        with_live_smokes(located, smokes.where(is_finite(*point())))
+        with_live_smokes(located, without_copies(smoke_clouds(smokes)))
         .where(is_near_segment(centre, attacker, victim, radius))
         .groupBy(*kill)
-        .agg(F.count("*").alias("n_smokes"))
+        .agg(F.sum("smoke_n_copies").alias("n_smokes"))
     )
 
 
@@ -154,7 +175,7 @@ def inferno_damage(infernos: DataFrame, damages: DataFrame) -> DataFrame:
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
     fires = infernos.select("match_key", "thrower_name", "seq", "start_tick", "end_tick")
-    burning = interval_join(burns, fires, ["match_key", "thrower_name"])
+    burning = interval_join(burns, without_copies(fires), ["match_key", "thrower_name"])
     per_fire = (
         first_per_group(burning, moment, [F.desc("start_tick"), F.desc("seq")])
         .groupBy("match_key", "seq")

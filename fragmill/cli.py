@@ -21,7 +21,8 @@ from fragmill.runtime import open_session
 from fragmill.sinks.table import StoredTable
 from fragmill.sinks.warehouse import Warehouse
 from fragmill.sources.decoding import decode_recordings
-from fragmill.sources.manifest import list_files
+from fragmill.sources.manifest import find_recordings, list_files, with_folder_sizes
+from fragmill.sources.schemas import SchemaError
 from fragmill.sources.telemetry import read_tables
 from fragmill.streaming import combat, kills
 from fragmill.streaming.feeds import Feed
@@ -81,6 +82,11 @@ FOLDERS = {
 }
 
 
+def find(spark: SparkSession, args: Namespace) -> None:
+    """List the recordings in the tournament folders, without opening them."""
+    _deliver(with_folder_sizes(find_recordings(list_files(spark, args.recordings))), args.output)
+
+
 def decode(spark: SparkSession, args: Namespace) -> None:
     """Decode recordings into a new telemetry folder, and show the files that failed."""
     manifest = list_files(spark, args.recordings)
@@ -198,6 +204,7 @@ def build_parser() -> ArgumentParser:
         return options
 
     commands.add_parser("list", help="List the named queries.")
+    showing(command(find, "recordings"))
     command(decode, "recordings", "output").add_argument(
         "--decoder", required=True, type=pkgutil.resolve_name, metavar="MODULE:FUNCTION"
     )
@@ -227,4 +234,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.run(open_session(f"fragmill {args.command}"), args)
+    try:
+        args.run(open_session(f"fragmill {args.command}"), args)
+    except (SchemaError, FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"fragmill {args.command}: {refusal}") from refusal

@@ -28,6 +28,15 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Merge rows that differ only in `seq` into the last of them, with their number in `n_copies`.
+
+    Done before two event tables are paired up, this keeps copies from multiplying each other.
+    """
+    content = [column for column in rows.columns if column != "seq"]
+    return rows.groupBy(*content).agg(F.max("seq").alias("seq"), F.count("*").alias("n_copies"))
+
+
 def most_frequent(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:

@@ -58,17 +58,19 @@ class StoredTable:
         """Whether any write to this table has finished."""
         return any(self._live_parts())
 
-    def read(self) -> DataFrame:
-        """The table's current rows. Without upserts this is a plain Parquet scan."""
+    def read(self, matches: DataFrame | None = None) -> DataFrame:
+        """The table's current rows. Without upserts this is a plain Parquet scan.
+
+        Given `matches`, only their rows are read, and only their upserts are worked through.
+        """
         parts = list(self._live_parts())
         if not parts:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = self._schema(parts[0])
-        rows = self._scan(parts, schema)
-        upserts = [part for part in parts[:-1] if part.kind == UPSERT]
-        for key in {part.key for part in upserts}:
-            newer = self._scan([part for part in upserts if part.key == key], schema)
-            rows = _without_replaced(rows, newer, key)
+        rows = stored = self._scan(parts, schema, matches)
+        for key in {part.key for part in parts[:-1] if part.kind == UPSERT}:
+            upserted = stored.where(F.col(PART_COLUMN).endswith(_upsert_label(key)))
+            rows = _without_replaced(rows, upserted, key)
         return rows.select(*schema.names)
 
     def aligned(self, rows: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ class StoredTable:
         rows = self.aligned(rows)
         if also_remove is not None and self.exists():
             rows = stack(rows, also_remove.select(*key, F.lit(True).alias(REMOVAL_COLUMN)))
-        self._write(rows, ".".join([UPSERT, *key]))
+        self._write(rows, _upsert_label(key))
 
     def replace(self, rows: DataFrame) -> None:
         """Let `rows`, of any schema, take the place of the whole table."""
@@ -140,10 +142,17 @@ class StoredTable:
     def _schema(self, part: Part) -> StructType:
         return self.spark.read.parquet(part.path).drop(REMOVAL_COLUMN).schema
 
-    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+    def _scan(
+        self, parts: Sequence[Part], schema: StructType, matches: DataFrame | None
+    ) -> DataFrame:
         with_removals = StructType(list(schema)).add(REMOVAL_COLUMN, BooleanType())
         reader = self.spark.read.schema(with_removals).option("basePath", self.path)
-        return reader.parquet(*(part.path for part in parts))
+        rows = reader.parquet(*(part.path for part in parts))
+        if matches is None:
+            return rows
+        least, greatest = matches.agg(F.min("match_key"), F.max("match_key")).first()
+        in_range = rows.where(F.col("match_key").between(least, greatest))
+        return lookup(in_range, matches.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
 
     def _write(self, rows: DataFrame, label: str) -> None:
         number = max((part.number for part in self._all_parts()), default=0) + 1
@@ -151,6 +160,10 @@ class StoredTable:
         writer.parquet(f"{self.path}/{PART_COLUMN}={number:09d}-{label}")
 
 
+def _upsert_label(key: Sequence[str]) -> str:
+    return ".".join([UPSERT, *key])
+
+
 def _without_replaced(rows: DataFrame, upserted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Leave out the rows whose key a later part has upserted. As a struct, a key may hold nulls."""
     whole_key = F.struct(*key).alias("_key")

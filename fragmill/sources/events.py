@@ -74,15 +74,17 @@ def with_player_property(
 ) -> DataFrame:
     """Add `<role>_<name>`, a property of the event's `user` or `attacker` on its tick.
 
-    Where state rows disagree, the least non-null value is taken.
+    Where state rows disagree, the least non-null value is taken. Spark has to sort to find the
+    least of a text, so the state is first cut down to the few rows that these events ask for.
     """
-    player = f"{role}_name"
+    key = [*TICK_KEY, f"{role}_name"]
     values = (
-        player_state.where(F.col(name).isNotNull())
-        .groupBy(*TICK_KEY, F.col("name").alias(player))
+        player_state.withColumnRenamed("name", f"{role}_name")
+        .join(events.select(*key), key, "left_semi")
+        .groupBy(*key)
         .agg(F.min(name).alias(f"{role}_{name}"))
     )
-    return merge_join(events, values, [*TICK_KEY, player], "left")
+    return merge_join(events, values, key, "left")
 
 
 def with_team_names(hits: DataFrame, player_state: DataFrame) -> DataFrame:

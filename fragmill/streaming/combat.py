@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.functions.game import TICK_KEY, clock_block, health_damage, is_between_enemies
-from fragmill.operators.joins import lookup, stack
+from fragmill.operators.joins import stack
 from fragmill.operators.sequences import runs
 from fragmill.rules import SMOKE_RADIUS, TICKS_PER_SECOND, WEAPON_FIRE
 from fragmill.runtime import materialize, scratch_path
 from fragmill.sinks.table import StoredTable
 from fragmill.sources.events import events_named
 from fragmill.streaming.feeds import Feed, LiveTable, keep_upserting, read_or_empty, result_path
-from fragmill.tables.grenades import blasts_in_smokes
+from fragmill.tables.grenades import blast_points, blasts_in_smokes, smoke_clouds
 from fragmill.tables.shots import ACTION_KEY
 
 QUIET_TICKS = 5 * TICKS_PER_SECOND
@@ -55,7 +55,8 @@ def stream_shot_damage(feed: Feed, output_dir: str) -> LiveTable:
 
 def stream_smoke_pops(feed: Feed, output_dir: str, radius: float = SMOKE_RADIUS) -> LiveTable:
     """Append each pair of a blast and a smoke that it popped, once both have arrived."""
-    pops = blasts_in_smokes(feed.stream("event_log"), feed.stream("smokes"), radius).select(
+    blasts, clouds = blast_points(feed.stream("event_log")), smoke_clouds(feed.stream("smokes"))
+    pops = blasts_in_smokes(blasts, clouds, radius).select(
         "match_key",
         F.col("seq").alias("blast_seq"),
         "smoke_seq",
@@ -93,9 +94,8 @@ def stream_firefights(feed: Feed, output_dir: str, quiet_ticks: int = QUIET_TICK
     def store(batch: DataFrame, _: int) -> None:
         changed = materialize(batch, "changed-slots", feed.spark)
         stored_slots.upsert(changed, ["match_key", "slot"])
-        touched = changed.select("match_key").distinct()
         firefights.upsert(
-            lookup(stored_slots.read(), touched, ["match_key"], "left_semi")
+            stored_slots.read(matches=changed)
             .withColumn("block", clock_block("first"))
             .transform(runs, ["match_key"], "block", ["n_hits", "damage"], max_gap=quiet_ticks - 1)
             .withColumnsRenamed({"first": "first_tick", "last": "last_tick"})

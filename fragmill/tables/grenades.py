@@ -5,40 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragmill.functions.geometry import is_within, point
+from fragmill.functions.geometry import is_finite, is_within, point
+from fragmill.operators.groups import without_copies
 from fragmill.operators.joins import interval_join, merge_join
 from fragmill.rules import FLASH_DETONATE, HE_DETONATE, HE_WEAPON, SMOKE_RADIUS
 from fragmill.sources.events import events_named, with_round_number
 from fragmill.sources.telemetry import read_tables
 from fragmill.tables.shots import ACTION_KEY, opponent_damage, with_damage_dealt
 
+SMOKE_LIFE = ("match_key", "start_tick", "end_tick")
 
-def with_live_smokes(events: DataFrame, smokes: DataFrame) -> DataFrame:
-    """Pair each event with the smokes (`smoke_seq`, `smoke_x`, ...) standing on its tick.
+
+def blast_points(events: DataFrame) -> DataFrame:
+    """When, where and from whose hand each explosive grenade burst."""
+    return events_named(events, HE_DETONATE).select(*ACTION_KEY, "seq", *point())
+
+
+def smoke_clouds(smokes: DataFrame) -> DataFrame:
+    """When and where each smoke stood."""
+    return smokes.where(is_finite(*point())).select(*SMOKE_LIFE, "seq", *point())
+
+
+def with_live_smokes(events: DataFrame, clouds: DataFrame) -> DataFrame:
+    """Pair each event with the clouds standing on its tick, as `smoke_seq`, `smoke_x` and so on.
 
     Round numbers play no part, and a smoke whose end was not recorded is never live.
     """
-    clouds = smokes.select(
-        "match_key",
-        "start_tick",
-        "end_tick",
-        *(F.col(column).alias(f"smoke_{column}") for column in ("seq", "x", "y", "z")),
-    )
-    return interval_join(events, clouds, ["match_key"])
+    prefixed = {column: f"smoke_{column}" for column in clouds.columns if column not in SMOKE_LIFE}
+    return interval_join(events, clouds.withColumnsRenamed(prefixed), ["match_key"])
 
 
 def blasts_in_smokes(
-    event_log: DataFrame, smokes: DataFrame, radius: float = SMOKE_RADIUS
+    blasts: DataFrame, clouds: DataFrame, radius: float = SMOKE_RADIUS
 ) -> DataFrame:
-    """One row per blast and live smoke whose centre is less than `radius` away."""
-    blasts = events_named(event_log, HE_DETONATE).select(*ACTION_KEY, "seq", *point())
-    return with_live_smokes(blasts, smokes).where(is_within(point(), point("smoke_"), radius))
+    """One row per blast and live cloud whose centre is less than `radius` away."""
+    return with_live_smokes(blasts, clouds).where(is_within(point(), point("smoke_"), radius))
 
 
-def smoke_pops(event_log: DataFrame, smokes: DataFrame, radius: float = SMOKE_RADIUS) -> DataFrame:
+def smoke_pops(events: DataFrame, smokes: DataFrame, radius: float = SMOKE_RADIUS) -> DataFrame:
     """Per tick and thrower with a blast inside a smoke, how many smokes (`n_smokes`) it popped."""
     return (
-        blasts_in_smokes(event_log, smokes, radius)
+        blasts_in_smokes(without_copies(blast_points(events)), smoke_clouds(smokes), radius)
         .groupBy("match_key", "tick", "user_name")
         .agg(F.count_distinct("smoke_seq").alias("n_smokes"))
     )

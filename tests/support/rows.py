@@ -76,6 +76,11 @@ def kill(attacker: str | None, victim: str | None, **columns) -> dict:
     return {**names, **sides, **columns}
 
 
+def at(x: float, y: float = 0.0, prefix: str = "") -> dict:
+    """The columns of a position on the ground."""
+    return {f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": 0.0}
+
+
 def values(frame: DataFrame, *columns: str) -> list:
     """The rows of `frame` in order of `columns`: tuples, or plain values for a single column."""
     rows = frame.select(*columns).orderBy(*columns).collect()

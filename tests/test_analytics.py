@@ -13,14 +13,10 @@ from fragmill.analytics.utility import inferno_damage, kills_through_smoke
 from fragmill.analytics.weapons import spray_accuracy, time_to_kill
 from fragmill.audits.delivery import duplicate_recordings, query_telemetry_audit
 from fragmill.sources.telemetry import read_tables
-from tests.support.rows import kill, values, write_telemetry
+from tests.support.rows import at, kill, values, write_telemetry
 from tests.support.sql import assert_same_rows, expected
 
 
-def at(x: float, y: float = 0.0, prefix: str = "") -> dict:
-    return {f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": 0.0}
-
-
 def test_careers_are_the_same_when_cut_into_many_blocks(spark, medium_dir):
     ticks, manifest = read_tables(spark, medium_dir, "ticks", "manifest")
     schedule = match_schedule(manifest, matches_per_block=15)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from fragmill.catalog import named_queries
 from fragmill.cli import main
 from fragmill.sinks.table import StoredTable
@@ -45,3 +47,8 @@ def test_a_streamed_table_can_be_read_from_its_folder_alone(spark, tiny_dir, tmp
     main(["compact", "--table", f"{tmp_path}/table"])
     stored = StoredTable(spark, f"{tmp_path}/table").read()
     assert_same_rows(stored, expected("stream_game_state", tiny_dir))
+
+
+def test_a_refusal_ends_with_a_message_instead_of_a_traceback(spark, tiny_dir, tmp_path):
+    with pytest.raises(SystemExit, match="fragmill score: No table has been stored"):
+        main(["score", "styles", "--input", tiny_dir, "--model", str(tmp_path)])

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from fragmill.catalog import named_queries
 from fragmill.models.logistic import fit_logistic
 from fragmill.models.places import place_examples, query_place_model, score_places, train_places
+from fragmill.models.shot_hits import query_shot_hit_model
 from fragmill.models.smoke_spots import smoke_spots
 from fragmill.models.styles import RATES, query_player_styles, score_styles, train_styles
-from fragmill.models.win_probability import score_round_win, train_round_win
-from tests.support.rows import values
+from fragmill.models.win_probability import (
+    query_live_win_probability,
+    score_round_win,
+    train_round_win,
+)
+from tests.support.rows import kill, values, write_telemetry
 from tests.support.sql import assert_same_rows, expected
 
 
@@ -90,6 +95,43 @@ def test_held_out_labels_do_not_reach_the_stored_model(spark, small_dir, tmp_pat
     assert chances[0][0] > 0.5 > chances[0][1]
 
 
+def test_hit_chances_match_each_weapons_rate_and_skip_doubtful_shots(spark, tmp_path):
+    hit_every = {"rifle": 2, "pistol": 4, None: 10**6}
+    shots = [
+        {"tick": 1000 * number + n, "weapon": weapon, "hit": n % every == 0}
+        for number, (weapon, every) in enumerate(hit_every.items())
+        for n in range(1, 401)
+    ]
+    calm = {"name": "t1", "accuracy_penalty": 0.0, "flash_duration": 0.0, "is_airborne": False}
+    doubtful = [{"tick": -1}, {"tick": -1}, {"tick": -2, "flash_duration": np.nan}]
+    fire = {"event_name": "weapon_fire", "user_name": "t1"}
+    folder = write_telemetry(
+        tmp_path,
+        event_log=[dict(fire, tick=s["tick"], weapon=s.get("weapon")) for s in shots + doubtful],
+        player_state=[{**calm, "tick": s["tick"]} for s in shots] + [calm | d for d in doubtful],
+        damages=[kill("t1", "ct1", tick=s["tick"], dmg_health=9) for s in shots if s["hit"]],
+    )
+    chances = query_shot_hit_model(spark, folder).groupBy("weapon", "p_hit").count()
+    assert values(chances, "weapon", "count", "p_hit") == [
+        (weapon, 400, pytest.approx(rate, abs=0.01))
+        for weapon, rate in [(None, 0), ("pistol", 0.25), ("rifle", 0.5)]
+    ]
+
+
+def test_the_live_chance_rises_with_every_enemy_down(spark, tmp_path):
+    winners = ["ct", "t", "t"] * 10 + [None]
+    kills = [
+        kill(None, "t1" if winner == "ct" else "ct1", round_num=number, tick=tick)
+        for number, winner in enumerate(winners)
+        for tick in range(6)
+    ]
+    rounds = [{"round_num": number, "winner": winner} for number, winner in enumerate(winners)]
+    found = query_live_win_probability(spark, write_telemetry(tmp_path, rounds=rounds, kills=kills))
+    assert found.count() == 30 * 6
+    held_out_ct_win = [p for _, p in values(found.where("round_num = 0"), "seq", "p_ct_win")]
+    assert held_out_ct_win == sorted(held_out_ct_win) and 0.9 < held_out_ct_win[-1] < 1
+
+
 @pytest.mark.parametrize("labels", [[True, True], [False, True]], ids=["one_sided", "separable"])
 def test_chances_stay_short_of_certainty(spark, labels):
     examples = spark.createDataFrame(list(enumerate(labels)), "x long, label boolean")

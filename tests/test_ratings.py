@@ -20,6 +20,8 @@ from fragmill.sources.telemetry import read_table
 from tests.support.rows import kill, values
 from tests.support.sql import assert_same_rows, expected, run_sql
 
+CREDITED_COLUMNS = "match_key string, team_a string, team_b string, a_won boolean"
+
 
 def count_matrix(names, winners, losers, counts) -> np.ndarray:
     index = pd.Index(names)
@@ -55,8 +57,7 @@ def test_team_strengths_solve_their_equations(spark, damaged_dir):
 def test_unbeaten_and_unconnected_teams_get_finite_strengths(spark):
     sweeps = [("top", "middle", 3000), ("middle", "bottom", 500), ("island", "reef", 1)]
     credited = spark.createDataFrame(
-        [(a, a, b, True) for a, b, n_rounds in sweeps for _ in range(n_rounds)],
-        "match_key string, team_a string, team_b string, a_won boolean",
+        [(a, a, b, True) for a, b, n_rounds in sweeps for _ in range(n_rounds)], CREDITED_COLUMNS
     )
     found = team_strength(credited).toPandas()
     wanted = newton_strengths(count_matrix(found.team, *map(list, zip(*sweeps, strict=True))))
@@ -107,6 +108,19 @@ def test_elo_equals_a_replay_of_the_whole_history(spark, damaged_dir, matches_pe
     assert_same_rows(found, pa.Table.from_pylist(wanted))
 
 
+def test_elo_orders_equal_dates_by_key_scores_draws_and_skips_unlisted_matches(spark, tables):
+    rounds = [("2", "C", "A", True), ("2", "C", "A", False), ("1", "A", "B", True)]
+    credited = spark.createDataFrame([*rounds, ("unlisted", "B", "A", True)], CREDITED_COLUMNS)
+    manifest = tables.manifest(*({"path": f"/demos/{key}"} for key in ("0 no rounds", "1", "2")))
+    found = team_elo(credited, match_schedule(manifest, matches_per_block=1))
+    assert values(found, *found.columns) == [
+        ("1", "A", 1500, 1516),
+        ("1", "B", 1500, 1484),
+        ("2", "A", 1516, pytest.approx(1515.2637)),
+        ("2", "C", 1500, pytest.approx(1500.7363)),
+    ]
+
+
 def test_identities_follow_chains_of_exactly_equal_names(tables):
     aliases = [(9, "a"), (9, "b"), (5, "b"), (5, "c"), (7, "c"), (1, "A"), (1, ""), (9, "")]
     ticks = tables.ticks(*({"steamid": s, "name": n} for s, n in [*aliases, (None, "a"), (9, "a")]))

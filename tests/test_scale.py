@@ -8,11 +8,17 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from fragmill.analytics.duels import trade_kills
+from fragmill.analytics.movement import teammate_distance_at_death
+from fragmill.analytics.utility import flash_followup_kills, inferno_damage, kills_through_smoke
+from fragmill.analytics.weapons import time_to_kill
 from fragmill.catalog import named_queries
 from fragmill.operators.joins import interval_join, lookup
 from fragmill.plans import jobs
+from fragmill.tables.grenades import smoke_pops
 from fragmill.tables.kills import with_players_alive
 from fragmill.tables.rounds import query_round_equipment
+from tests.support.rows import at, kill, values
 
 BATCH_QUERIES = [name for name in named_queries() if not name.startswith("stream_")]
 
@@ -119,3 +125,28 @@ def test_a_marathons_intervals_are_joined_by_many_tasks(lopsided):
         "match_key", "tick AS start_tick", "tick + 1412 AS end_tick"
     )
     assert largest_task_share(interval_join(lopsided, intervals, ["match_key"])) < 0.1
+
+
+def test_copies_on_both_sides_of_a_pairing_do_not_multiply(tables):
+    """Pairing these rows one by one would take billions of steps in each job."""
+    n = 50_000
+    places = {**at(-50.0, prefix="attacker_"), **at(50.0, prefix="victim_")}
+    duel = kill("t1", "ct1", weapon="inferno", victim_steamid=1, **places)
+    kills, damages = tables.kills(*[duel] * n), tables.damages(*[duel] * n)
+    lingering = tables.smokes(*[{"thrower_name": "t1", "end_tick": 9, **at(0.0)}] * n)
+    ticks = tables.ticks(*[{"steamid": 2, "side": "ct", "health": 1, **at(0.0)}] * n)
+    state = tables.player_state(*[{"name": "t1", "team_name": "TERRORIST"}] * n)
+    log = tables.event_log(
+        *(
+            {"event_name": f"{grenade}_detonate", "user_name": "t1", **at(0.0)}
+            for grenade in ["hegrenade", "flashbang"] * n
+        )
+    )
+
+    assert values(smoke_pops(log, lingering), "n_smokes") == [n]
+    assert values(flash_followup_kills(log, state, kills), "n_followed", "n_kills") == [(n, n)]
+    assert values(kills_through_smoke(kills, lingering), "n_smokes") == [n] * n
+    assert values(inferno_damage(lingering, damages), "n_hits") == [0] * (n - 1) + [n]
+    assert values(teammate_distance_at_death(kills, ticks), "nearest_distance") == [50.0] * n
+    assert values(time_to_kill(kills, damages), "n_kills", "mean_hits") == [(n, n)]
+    assert trade_kills(tables.kills(*[duel] * n, *[kill("ct2", "t1")] * n)).count() == n

@@ -59,6 +59,14 @@ def test_upserts_replace_whole_matches_and_can_be_repeated(table, batch):
     assert values(earlier_view, "n") == [1, 2, 3]
 
 
+def test_a_read_can_be_confined_to_some_matches(table, batch):
+    table.append(batch(("a", 1), ("b", 2), ("c", 3), ("d", 4)))
+    table.upsert(batch(("a", 5), ("b", 6)))
+    chosen = table.read(matches=batch(("a", 0), ("a", 0), ("c", 0)))
+    assert values(chosen, "match_key", "n") == [("a", 5), ("c", 3)]
+    assert table.read(matches=batch()).isEmpty()
+
+
 def test_upsert_keys_may_be_composite_and_null(table, batch):
     table.append(batch(("a", None), ("a", None), ("a", 1), ("a", 1)))
     table.upsert(batch(("a", None)), key=["match_key", "n"])
