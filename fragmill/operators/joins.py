@@ -28,6 +28,10 @@ def lookup(
     shuffle and no later step relies on the join's partitioning. Joining on a hash of the keys as
     well gives the join a partitioning of its own, which ensures both.
     """
+    row_types, dimension_types = dict(rows.dtypes), dict(dimension.dtypes)
+    mismatched = [key for key in keys if row_types.get(key) != dimension_types.get(key)]
+    if mismatched:
+        raise TypeError(f"To hash alike, these keys need one type on both sides: {mismatched}")
     route = F.xxhash64(*keys)
     return (
         rows.withColumn("_route", route)

@@ -56,8 +56,9 @@ def load_recordings(
 ) -> LoadSummary:
     """Add those of `recordings` that the warehouse lacks, finishing any that were interrupted."""
     complete, ledger = warehouse.table("matches"), warehouse.table("match_ids")
-    if complete.exists():
-        recordings = recordings.join(complete.read(), "match_key", "left_anti")
+    for taken_care_of in (complete, warehouse.table("open_reloads")):
+        if taken_care_of.exists():
+            recordings = recordings.join(taken_care_of.read(), "match_key", "left_anti")
     all_new = not ledger.exists() or recordings.join(ledger.read(), "match_key").isEmpty()
 
     delivery = check_delivery(telemetry, recordings)
@@ -78,19 +79,23 @@ def reload_recordings(
 ) -> LoadSummary:
     """Replace the stored rows of `recordings` that were decoded again, and insert new ones.
 
-    A match keeps its id. It leaves `matches` while its other rows are replaced, and one that is now
-    rejected keeps its old rows. A reload that stopped midway is repaired by running it again.
+    A match keeps its id, and one that is now rejected keeps its old rows. While its rows are being
+    replaced, a match stands in `open_reloads` instead of `matches`, so that no ordinary load takes
+    a mix of old and new rows for complete. A stopped reload is repaired by running it again.
     """
     delivery = check_delivery(telemetry, recordings)
     record_rejects(delivery, warehouse)
     accepted = issue_ids(delivery, warehouse)
     facts = fact_tables(delivery.raw, delivery.sightings, accepted, settings)
-    complete = warehouse.table("matches")
+    check_tables(warehouse.spark, facts, warehouse.root)
+
+    complete, open_reloads = warehouse.table("matches"), warehouse.table("open_reloads")
+    open_reloads.append(accepted.select("match_key"))
     if complete.exists():
-        check_tables(warehouse.spark, facts, warehouse.root)
         complete.upsert(accepted.limit(0), also_remove=accepted)
     upsert_tables(warehouse.spark, facts, warehouse.root, accepted)
     complete.upsert(accepted)
+    open_reloads.replace(open_reloads.read().join(accepted, "match_key", "left_anti"))
     return delivery.summary
 
 
@@ -107,6 +112,7 @@ def replace_warehouse(
         **fact_tables(delivery.raw, delivery.sightings, accepted, settings),
         "match_ids": accepted.select("match_key", "match_id"),
         "rejects": rejections(delivery.checked),
+        "open_reloads": accepted.select("match_key").limit(0),
     }
     complete = warehouse.table("matches")
     if complete.exists():

@@ -26,8 +26,8 @@ WAREHOUSE_TABLES = (
     "smokes",
 )
 
-# `match_ids` holds every id ever issued, and `rejects` why a recording could not be loaded.
-BOOKKEEPING_TABLES = ("match_ids", "rejects")
+# Every id ever issued, why recordings could not be loaded, and the matches being replaced.
+BOOKKEEPING_TABLES = ("match_ids", "rejects", "open_reloads")
 
 
 class Warehouse:

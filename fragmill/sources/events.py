@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fragmill.functions.game import TICK_KEY, clock_block, side_of_team_name
 from fragmill.operators.joins import merge_join, stack
 from fragmill.operators.sequences import running
-from fragmill.rules import FLASH_DETONATE, HE_DETONATE, PLAYER_HURT, WEAPON_FIRE
+from fragmill.rules import BOMB_PLANTED, FLASH_DETONATE, HE_DETONATE, PLAYER_HURT, WEAPON_FIRE
 from fragmill.sources.telemetry import read_tables
 
 AIM_PROPERTIES = ("accuracy_penalty", "flash_duration", "is_airborne")
@@ -33,10 +33,17 @@ EVENT_COLUMNS = (
 
 
 def events_named(event_log: DataFrame, *names: str) -> DataFrame:
-    """The events with one of `names`; an empty table of the same columns if none was logged."""
+    """The events whose name is exactly one of `names`."""
     return event_log.where(F.col("event_name").isin(*names))
 
 
+def plant_events(event_log: DataFrame) -> DataFrame:
+    """Who planted the bomb where. A log without any such event gives an empty table."""
+    return events_named(event_log, BOMB_PLANTED).select(
+        "match_key", "seq", "tick", "user_name", "user_side", "user_place"
+    )
+
+
 def with_rounds_played(events: DataFrame, world_state: DataFrame) -> DataFrame:
     """Add `total_rounds_played` as of each event's tick, null if it was not recorded."""
     counter = world_state.groupBy(*TICK_KEY).agg(

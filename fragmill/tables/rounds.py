@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fragmill.functions.game import ROUND_KEY, TICK_KEY, is_side, or_zero
 from fragmill.operators.groups import most_frequent
 from fragmill.operators.joins import lookup
-from fragmill.rules import BOMB_PLANTED, HALF_LENGTH, SIDES, T
-from fragmill.sources.events import events_named
+from fragmill.rules import HALF_LENGTH, SIDES, T
+from fragmill.sources.events import plant_events
 from fragmill.sources.telemetry import read_tables
 from fragmill.tables.teams import clan_sightings, starting_sides
 
@@ -70,7 +70,7 @@ def with_bomb_site(rounds: DataFrame, event_log: DataFrame) -> DataFrame:
     Only events of side t on the round's plant tick count. Without any, the site is null.
     """
     plants = (
-        events_named(event_log, BOMB_PLANTED)
+        plant_events(event_log)
         .where(F.col("user_side") == T)
         .withColumnsRenamed({"tick": "bomb_plant", "user_place": "bomb_site"})
     )

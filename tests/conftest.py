@@ -12,6 +12,17 @@ from fragmill.runtime import SESSION_SETTINGS
 from tests.support.damage import write_damaged_copy
 from tests.support.rows import Tables, write_telemetry
 
+# The tests run thousands of tiny jobs, whose fixed costs these keep down.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.buffer.pageSize": "2m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,10 +30,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
-        .config("spark.buffer.pageSize", "2m")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config(map=SMALL_DATA_SETTINGS)
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.ui.showConsoleProgress", "false")

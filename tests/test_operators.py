@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fragmill.operators.components import component_roots
 from fragmill.operators.fixed_point import ConvergenceError, solve_fixed_point
 from fragmill.operators.groups import most_frequent, with_rank
-from fragmill.operators.joins import interval_join, lookback_join
+from fragmill.operators.joins import interval_join, lookback_join, lookup
 from fragmill.operators.sequences import as_spans, in_blocks, running, runs, with_place_in_run
 from tests.support.rows import values
 from tests.support.sql import assert_same_rows
@@ -108,6 +108,11 @@ def test_most_frequent_lets_null_win_but_not_on_a_tie(spark):
     assert values(most_frequent(rows, ["key"], "value", "weight"), "value") == ["B", "a"]
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="id"):
+        lookup(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"])
+
+
 def test_interval_join_finds_each_pair_once_whatever_the_length(spark):
     draw = random.Random(2)
     ticks = [draw.randint(-5000, 300_000) for _ in range(200)] + [0, 2047, 2048]

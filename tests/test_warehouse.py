@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -24,19 +26,26 @@ STATEMENT_OF_TABLE = {
 }
 
 
-@pytest.fixture(scope="module")
-def resumed(spark, damaged_dir, tmp_path_factory):
-    """A warehouse whose first load failed at two of its tables."""
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-    append = StoredTable.append
+@contextmanager
+def failing_at(write: str, *tables: str):
+    """Expect a job to stop because the method `write` of `StoredTable` fails for `tables`."""
+    working = getattr(StoredTable, write)
 
-    def failing_append(table, rows):
-        if table.path.endswith(("/shots", "/smokes")):
+    def failing(table, *args, **kwargs):
+        if table.path.rpartition("/")[2] in tables:
             raise OSError("made-up failure")
-        append(table, rows)
+        working(table, *args, **kwargs)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(StoredTable, "append", failing_append)
+        patch.setattr(StoredTable, write, failing)
+        yield
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, damaged_dir, tmp_path_factory):
+    """A warehouse whose first load failed at two of its tables."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    with failing_at("append", "shots", "smokes"):
         jobs.build_warehouse(spark, damaged_dir, warehouse.root)
     assert warehouse.table("kills").exists() and not warehouse.table("matches").exists()
 
@@ -79,7 +88,7 @@ def test_tournament_loads_add_only_what_is_new_or_mended(spark, tmp_path):
     assert warehouse.read("rejects").isEmpty()
 
 
-def test_a_reload_replaces_its_matches_in_every_table_and_keeps_their_ids(spark, tmp_path):
+def test_a_repeated_reload_replaces_its_matches_everywhere_and_keeps_their_ids(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     old_kills = [kill("t1", "ct1", match_key=key) for key in ("a/1.dem", "a/2.dem")]
     old = write_matches(tmp_path / "old", ["a/1.dem", "a/2.dem"], kills=old_kills)
@@ -87,7 +96,13 @@ def test_a_reload_replaces_its_matches_in_every_table_and_keeps_their_ids(spark,
     new = write_matches(tmp_path / "new", ["a/0.dem", "a/2.dem"], kills=new_kills)
 
     jobs.build_warehouse(spark, old, warehouse.root)
+    with failing_at("upsert", "kills"):
+        jobs.reload_matches(spark, new, warehouse.root)
+    assert jobs.build_warehouse(spark, new, warehouse.root) == (0, 0)
+    assert values(warehouse.read("matches"), "match_key") == ["a/1.dem"]
+
     jobs.reload_matches(spark, new, warehouse.root)
+    assert warehouse.read("open_reloads").isEmpty()
 
     serials = warehouse.read("matches").withColumn("serial", F.right("match_id", F.lit(1)))
     assert values(serials, "serial", "match_key") == [
