@@ -107,10 +107,9 @@ def tournament_standings(credited: DataFrame) -> DataFrame:
             F.sum(margin).alias("round_diff"),
         )
     )
-    ranked = with_rank(
+    return with_rank(
         materialize(records, "team-records"), ["tournament_id"], ["won", "round_diff"], "standing"
     )
-    return ranked.select(*records.columns, "standing")
 
 
 def team_map_sides(credited: DataFrame, headers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fragmill.functions.game import ROUND_KEY, clock_block
 from fragmill.functions.hashing import content_hash
+from fragmill.functions.names import quoted
 from fragmill.operators.joins import lookup, stack
 from fragmill.operators.sequences import running
 from fragmill.sources.manifest import listed_files
@@ -38,7 +39,7 @@ def logged_rows(telemetry: Telemetry) -> DataFrame:
 
     def narrowed(name: str, clock: str) -> DataFrame:
         rows = telemetry[name]
-        content = content_hash([column for column in rows.columns if column != "seq"])
+        content = content_hash(quoted(column for column in rows.columns if column != "seq"))
         return rows.select(
             F.lit(name).alias("table_name"),
             *ROUND_KEY,

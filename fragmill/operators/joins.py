@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragmill.functions.names import quoted
+
 # Intervals are indexed by buckets of 2^11 ticks (32 seconds), a little more than a smoke lasts.
 INTERVAL_BUCKET_BITS = 11
 
@@ -22,7 +24,7 @@ INTERVAL_LANES = 64
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a dimension with one row per key, keeping hot keys splittable.
+    """Add to `rows` the columns of a dimension with one row per key, keeping hot keys splittable.
 
     Adaptive execution splits a skewed join partition only if both inputs come straight from a
     shuffle and no later step relies on the join's partitioning. Joining on a hash of the keys as
@@ -33,11 +35,10 @@ def lookup(
     if mismatched:
         raise TypeError(f"To hash alike, these keys need one type on both sides: {mismatched}")
     route = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_route", route)
-        .join(dimension.withColumn("_route", route), [*keys, "_route"], how)
-        .drop("_route")
-    )
+    routed, routed_dimension = (side.withColumn("_route", route) for side in (rows, dimension))
+    joined = routed.join(routed_dimension, [*keys, "_route"], how)
+    added = [name for name in joined.columns if name not in routed.columns]
+    return joined.select(*quoted([*rows.columns, *added]))
 
 
 def merge_join(

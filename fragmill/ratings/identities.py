@@ -28,9 +28,7 @@ def player_identities(ticks: DataFrame) -> DataFrame:
     sizes = identified.groupBy("identity_id").agg(
         F.count_distinct("steamid").alias("n_accounts"), F.count_distinct("name").alias("n_names")
     )
-    return lookup(identified, sizes, ["identity_id"]).select(
-        *identified.columns, "n_accounts", "n_names"
-    )
+    return lookup(identified, sizes, ["identity_id"])
 
 
 def query_player_identities(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from fragmill.functions.names import quoted
 from fragmill.operators.joins import lookup, stack
 from fragmill.sinks import files
 from fragmill.sources.schemas import SchemaError
@@ -71,7 +72,7 @@ class StoredTable:
         for key in {part.key for part in parts[:-1] if part.kind == UPSERT}:
             upserted = stored.where(F.col(PART_COLUMN).endswith(_upsert_label(key)))
             rows = _without_replaced(rows, upserted, key)
-        return rows.select(*schema.names)
+        return rows.select(*quoted(schema.names))
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's column order; a `SchemaDriftError` if names or types differ."""
@@ -86,7 +87,7 @@ class StoredTable:
                 f"Batch refused by {self.path}: it lacks {sorted(stored - offered)} "
                 f"and adds {sorted(offered - stored)}"
             )
-        return rows.select(*schema.names)
+        return rows.select(*quoted(schema.names))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name. The first write fixes the table's schema."""

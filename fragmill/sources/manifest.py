@@ -89,9 +89,7 @@ def find_recordings(manifest: DataFrame, root: str = RECORDINGS_ROOT) -> DataFra
 def with_folder_sizes(recordings: DataFrame) -> DataFrame:
     """Add `folder_recordings`, the number of recordings in the same tournament."""
     sizes = recordings.groupBy("tournament_id").agg(F.count("*").alias("folder_recordings"))
-    return lookup(recordings, sizes, ["tournament_id"]).select(
-        *recordings.columns, "folder_recordings"
-    )
+    return lookup(recordings, sizes, ["tournament_id"])
 
 
 def query_match_provenance(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -72,8 +72,7 @@ def _last_serials(issued_ids: DataFrame) -> DataFrame:
 
 def stamp_match_id(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add `match_id` as the last column, leaving out the rows of matches that have none."""
-    ids = accepted.select("match_key", "match_id")
-    return lookup(rows, ids, ["match_key"]).select(*rows.columns, "match_id")
+    return lookup(rows, accepted.select("match_key", "match_id"), ["match_key"])
 
 
 def with_map(rows: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:

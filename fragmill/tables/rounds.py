@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.functions.game import ROUND_KEY, TICK_KEY, is_side, or_zero
+from fragmill.functions.names import quoted
 from fragmill.operators.groups import most_frequent
 from fragmill.operators.joins import lookup
 from fragmill.rules import HALF_LENGTH, SIDES, T
@@ -38,7 +39,7 @@ def with_winner_team(
     """Add `winner_team_name`. Every round that team A did not win goes to team B."""
     winner = F.when(team_a_won(half_length), F.col("team_a")).otherwise(F.col("team_b"))
     return lookup(rounds, starting_sides(sightings), ["match_key"], "left").select(
-        *rounds.columns, winner.alias("winner_team_name")
+        *quoted(rounds.columns), winner.alias("winner_team_name")
     )
 
 
@@ -75,10 +76,8 @@ def with_bomb_site(rounds: DataFrame, event_log: DataFrame) -> DataFrame:
         .withColumnsRenamed({"tick": "bomb_plant", "user_place": "bomb_site"})
     )
     plant_key = ["match_key", "bomb_plant"]
-    kept = rounds.drop("bomb_site")
-    return lookup(kept, most_frequent(plants, plant_key, "bomb_site"), plant_key, "left").select(
-        *kept.columns, "bomb_site"
-    )
+    sites = most_frequent(plants, plant_key, "bomb_site")
+    return lookup(rounds.drop("bomb_site"), sites, plant_key, "left")
 
 
 def enriched_rounds(
@@ -90,8 +89,9 @@ def enriched_rounds(
 ) -> DataFrame:
     """The warehouse's `rounds` table: every input round with all three enrichments."""
     won = with_winner_team(with_equipment(rounds, ticks), sightings, half_length)
+    unchanged = quoted(rounds.drop("bomb_site").columns)
     return with_bomb_site(won, event_log).select(
-        *rounds.drop("bomb_site").columns, "winner_team_name", *EQUIPMENT_COLUMNS, "bomb_site"
+        *unchanged, "winner_team_name", *EQUIPMENT_COLUMNS, "bomb_site"
     )
 
 

@@ -96,7 +96,7 @@ def test_rank_equals_one_window_over_the_group(spark, events):
     rows = blocked(spark, events, 7).where("key IS NOT NULL")
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("amount"), F.desc("block")))
     ranked = with_rank(rows, ["key"], ["amount", "block"], "rank")
-    assert_same_rows(ranked.select(*rows.columns, "rank"), rows.withColumn("rank", plain))
+    assert_same_rows(ranked, rows.withColumn("rank", plain))
 
 
 def test_most_frequent_lets_null_win_but_not_on_a_tie(spark):

@@ -17,7 +17,7 @@ from fragmill.sinks.warehouse import WAREHOUSE_TABLES, Warehouse
 from fragmill.sources.manifest import find_recordings
 from fragmill.sources.schemas import SchemaError
 from fragmill.sources.telemetry import read_telemetry
-from tests.support.rows import arrow_table, kill, values, write_matches
+from tests.support.rows import MATCH, arrow_table, kill, values, write_matches
 from tests.support.sql import assert_same_rows, expected, run_sql
 
 STATEMENT_OF_TABLE = {
@@ -141,6 +141,16 @@ def test_scattered_recordings_are_filtered_before_any_table_is_derived(spark, tm
     assert values(check_delivery(telemetry, ends).raw["rounds"], "match_key") == [keys[0], keys[-1]]
 
 
+def test_undeclared_columns_reach_the_warehouse_even_with_dots_in_their_names(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    delivery = write_matches(tmp_path / "delivery", [MATCH])
+    for table in ("rounds", "kills"):
+        extended = arrow_table(table, [{}]).append_column("Pawn.speed", [[250]])
+        pq.write_table(extended, f"{delivery}/{table}.parquet")
+    jobs.build_warehouse(spark, delivery, warehouse.root)
+    assert all(warehouse.read(table).first()["Pawn.speed"] == 250 for table in ("rounds", "kills"))
+
+
 def test_a_missing_column_fails_the_load_before_anything_is_stored(spark, tmp_path):
     delivery = write_matches(tmp_path / "delivery", ["a/1.dem"])
     pq.write_table(arrow_table("smokes", []).drop(["end_tick"]), f"{delivery}/smokes.parquet")
