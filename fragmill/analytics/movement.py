@@ -132,16 +132,14 @@ def teammate_distance_at_death(
         *WALK_KEY, "tick", F.col("seq").alias("snapshot_seq"), "side", "health", *point()
     )
     latest_first = [F.desc("tick"), F.desc("snapshot_seq")]
+    is_teammate = (F.col("side") == F.col("victim_side")) & is_alive() & is_finite(*point())
     company = (
         lookback_join(snapshots, without_copies(deaths), ROUND_KEY, "death_tick", max_age)
         .where(F.col("steamid") != F.col("victim_steamid"))
+        .withColumn("gap", F.when(is_teammate, distance(victim, point())))
         .transform(first_per_group, ["death_tick", "steamid", "seq", "match_key"], latest_first)
-        .where((F.col("side") == F.col("victim_side")) & is_alive() & is_finite(*point()))
         .groupBy(*death)
-        .agg(
-            F.count("*").alias("n_teammates"),
-            F.min(distance(victim, point())).alias("nearest_distance"),
-        )
+        .agg(F.count("gap").alias("n_teammates"), F.min("gap").alias("nearest_distance"))
     )
     return lookup(deaths, company, death, "left").select(
         "match_key",
