@@ -1,4 +1,4 @@
-"""The named queries: every `query_<name>(spark, input_dir)` function in the package.
+"""The named queries: every `query_<name>(spark, input_dir)` function on telemetry.
 
 Where SQL can say what a query returns, `<name>.sql` beside its module says it, in DuckDB's dialect
 over views named after the raw tables. The tests hold each query to its statement.
@@ -20,6 +20,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_PREFIX = "query_"
 
+# The subpackages whose queries read match telemetry.
+QUERY_PACKAGES = (
+    "analytics",
+    "audits",
+    "models",
+    "plans",
+    "ratings",
+    "sources",
+    "streaming",
+    "tables",
+)
+
 _PACKAGE_DIR = Path(__file__).parent
 
 # A statement names the others that it reads from in a line such as `-- uses: game_state`.
@@ -30,11 +42,12 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 def named_queries() -> dict[str, Query]:
     """All queries by name, in alphabetical order."""
     found = {}
-    for module_info in pkgutil.walk_packages([str(_PACKAGE_DIR)], f"{__package__}."):
-        module = importlib.import_module(module_info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith(QUERY_PREFIX):
-                found[name.removeprefix(QUERY_PREFIX)] = function
+    for package in QUERY_PACKAGES:
+        for module_info in pkgutil.iter_modules([str(_PACKAGE_DIR / package)]):
+            module = importlib.import_module(f"{__package__}.{package}.{module_info.name}")
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if name.startswith(QUERY_PREFIX):
+                    found[name.removeprefix(QUERY_PREFIX)] = function
     return dict(sorted(found.items()))
 
 
