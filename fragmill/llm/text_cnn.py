@@ -1,8 +1,9 @@
 """A convolutional text classifier in NumPy (Kim, 2014), over hashed word embeddings.
 
-A word's embedding is the sum of three rows, found by the hashes of the word and of its first four
-and six letters, so that inflections share what is learnt. Filters one, two and three words wide
-slide over the whole text, each keeps its strongest response, and a logistic layer weighs those.
+A word's embedding is the sum of five rows, found by the hashes of the word and of its first three to
+six letters, so that inflections share what is learnt. Filters one, two and three words wide slide
+over the whole text, max pooling keeps each one's strongest responses, and a logistic layer weighs
+those.
 
 With max pooling, a few words decide each text, and a network that starts at random learns each
 example by heart from some rare word. So one dimension of the embeddings starts as the evidence that
@@ -12,6 +13,7 @@ counting finds for the hash, and one filter of each width starts by reading it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from fragmill.llm.arrays import bounds_of, ranges
 from fragmill.llm.words import LetterFolding, split_words
 
-STEM_LETTERS = (4, 6, None)
+# The shorter a stem, the more unrelated words share it, and the less its row counts.
+STEM_LETTERS = (3, 4, 5, 6, None)
+STEM_WEIGHTS = np.array([0.25, 0.5, 0.75, 1, 1], np.float32)
+
 DIMENSIONS = 8
 FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
 WIDEST = int(FILTER_WIDTHS.max())
@@ -29,11 +34,16 @@ WIDEST = int(FILTER_WIDTHS.max())
 # Which of a window's inputs each filter reads.
 FILTER_MASK = np.arange(WIDEST * DIMENSIONS) < FILTER_WIDTHS[:, None] * DIMENSIONS
 
+# How many of its strongest responses a filter keeps. Those closer than TIE count once, so a word
+# that merely repeats is no further evidence.
+POOLED = 3
+TIE = 1e-4
+
 BATCH_SIZE = 32
 EPOCHS = 4
 MIN_STEPS = 400
 LAYER_RATE = 0.01
-EMBEDDING_RATE = 0.02
+EMBEDDING_RATE = 0.01
 WEIGHT_DECAY = 1e-3
 
 
@@ -67,47 +77,59 @@ class Network:
     weights: np.ndarray
     bias: np.ndarray
 
-    def chances(self, rows: np.ndarray, bounds: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    def chances(self, rows: np.ndarray, bounds: np.ndarray, at_once: int = 1 << 13) -> np.ndarray:
         """The chance of each text to be positive."""
         padded, starts, window_bounds = _lay_out(rows, bounds)
-        strongest = np.full((len(FILTER_WIDTHS), len(bounds) - 1), -np.inf, np.float32)
+        strongest = np.full((len(bounds) - 1, POOLED, len(FILTER_WIDTHS)), -np.inf, np.float32)
         for low in range(0, len(starts), at_once):
             some = starts[low : low + at_once]
             windows = self._windows(padded[some[0] : some[-1] + WIDEST], some - some[0])
             edges = np.clip(window_bounds - low, 0, len(some))
             texts = np.flatnonzero(np.diff(edges))
-            pooled = np.maximum.reduceat(self.filters @ windows.T, edges[texts], axis=1)
-            strongest[:, texts] = np.maximum(strongest[:, texts], pooled)
-        return self._top(strongest.T)[1]
+            # The first text may have begun earlier, so its best responses so far compete as well.
+            responses = np.hstack([strongest[texts[0]].T, self.filters @ windows.T])
+            edges = np.append(0, edges[texts + 1] + POOLED)
+            for rank in range(POOLED):
+                best = np.maximum.reduceat(responses, edges[:-1], axis=1)
+                strongest[texts, rank] = best.T
+                responses[responses >= np.repeat(best - TIE, np.diff(edges), axis=1)] = -np.inf
+        return self._top(strongest)[1]
 
     def gradients(self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tuple:
         """The summed log loss's gradient for each layer, and for the embedding rows it names."""
         padded, starts, window_bounds = _lay_out(rows, bounds)
         windows = self._windows(padded, starts)
-        responses = self.filters @ windows.T
-        spans = zip(window_bounds, window_bounds[1:])
-        winners = np.array([low + responses[:, low:high].argmax(axis=1) for low, high in spans])
-        hidden, chances = self._top(responses[np.arange(len(FILTER_WIDTHS)), winners])
+        winners = np.zeros((len(labels), POOLED, len(FILTER_WIDTHS)), np.int64)
+        strongest = np.zeros(winners.shape, np.float32)
+        for text, (low, high) in enumerate(pairwise(window_bounds)):
+            responses = self.filters @ windows[low:high].T
+            for rank in range(POOLED):
+                winners[text, rank] = low + responses.argmax(axis=1)
+                strongest[text, rank] = best = responses.max(axis=1)
+                responses[responses >= best[:, None] - TIE] = -np.inf
+        hidden, chances = self._top(strongest)
 
         errors = chances - labels
-        by_filter = errors[:, None] * self.weights * (hidden > 0)
+        by_response = errors[:, None, None] * self.weights * (hidden > 0)
         by_layer = [
-            np.einsum("tf,tfi->fi", by_filter, windows[winners]) * FILTER_MASK,
-            by_filter.sum(axis=0),
-            errors @ hidden,
+            np.einsum("trf,trfi->fi", by_response, windows[winners]) * FILTER_MASK,
+            by_response.sum(axis=(0, 1)),
+            np.tensordot(errors, hidden, 1),
             errors.sum(keepdims=True),
         ]
-        by_word = (by_filter[:, :, None] * self.filters).reshape(-1, DIMENSIONS)
-        touched = padded[starts[winners][:, :, None] + np.arange(WIDEST)]
-        return by_layer, touched.ravel(), np.repeat(by_word, len(STEM_LETTERS), axis=0)
+        by_word = (by_response[..., None] * self.filters).reshape(-1, DIMENSIONS)
+        places = (starts[winners][..., None] + np.arange(WIDEST)).ravel()
+        moves = by_word.any(axis=1)
+        by_row = by_word[moves, None] * STEM_WEIGHTS[:, None]
+        return by_layer, padded[places[moves]].ravel(), by_row.reshape(-1, DIMENSIONS)
 
     def _windows(self, padded: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        words = sum(self.embeddings.take(stem, axis=0) for stem in padded.T)
+        words = np.tensordot(STEM_WEIGHTS, self.embeddings.take(padded.T, axis=0), 1)
         return sliding_window_view(words.ravel(), WIDEST * DIMENSIONS)[starts * DIMENSIONS]
 
     def _top(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(strongest.astype(float) + self.filter_biases, 0)
-        return hidden, (1 + np.tanh((hidden @ self.weights + self.bias) / 2)) / 2
+        return hidden, (1 + np.tanh((np.tensordot(hidden, self.weights) + self.bias) / 2)) / 2
 
 
 def train_network(
@@ -152,9 +174,9 @@ def _initial_network(evidence: np.ndarray, share: float, random: np.random.Gener
     embeddings[1:, 0] = evidence
     embeddings[1:, 1:] = random.normal(0, 0.01, (len(evidence), DIMENSIONS - 1))
     filters = random.normal(0, 0.1, FILTER_MASK.shape)
-    weights = random.normal(0, 0.1, len(FILTER_WIDTHS))
+    weights = random.normal(0, 0.1, (POOLED, len(FILTER_WIDTHS)))
     readers = np.unique(FILTER_WIDTHS, return_index=True)[1]
-    filters[readers, ::DIMENSIONS], weights[readers] = 1, 1
+    filters[readers, ::DIMENSIONS], weights[:, readers] = 1, 1 / FILTER_WIDTHS[readers]
     return Network(
         embeddings,
         (filters * FILTER_MASK).astype(np.float32),

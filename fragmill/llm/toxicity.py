@@ -7,7 +7,6 @@ Thresholds are calibrated on all labelled documents.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +39,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_bytes: int = 48 << 20
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_bytes: int = 32 << 20
 ) -> ToxicityModel:
     """Learn `labels` (doc_id, toxic) from the texts alone.
 
@@ -152,8 +151,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
 def _telling_hashes(sample: DataFrame, hash_words: WordHasher) -> tuple[pa.Array, np.ndarray]:
     """The hashes most worth an embedding, and from 0 to 1 the evidence that each marks toxicity.
 
-    Evidence is the log-likelihood ratio of a hash's own share of toxic texts against the sample's,
-    less what one of so many hashes reaches by chance. The rest of the rows go to the most frequent.
+    Evidence is the square of a hash's share of toxic texts, as far as a likelihood ratio shows that
+    share to be above the sample's. The rest of the rows go to the most frequent hashes.
     """
 
     def distinct_hashes(texts: pa.Array) -> list:
@@ -173,9 +172,8 @@ def _telling_hashes(sample: DataFrame, hash_words: WordHasher) -> tuple[pa.Array
     toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
     share = (toxic + overall / 4) / (F.col("n") + 1 / 4)
     log_ratio = toxic * F.log(share / overall) + clean * F.log((1 - share) / (1 - overall))
-    by_chance = math.log(n_texts + 2)
-    surplus = F.when((share > overall) & (log_ratio > by_chance), 1 - by_chance / log_ratio)
-    evidence = F.coalesce(surplus * F.pow(share, 2), F.lit(0.0)).alias("evidence")
+    is_no_fluke = F.when(share > overall, 1 / (1 + n_texts * F.exp(-log_ratio))).otherwise(0)
+    evidence = F.round(is_no_fluke * F.pow(share, 2), 2).alias("evidence")
     ranked = counts.select("hash", "n", evidence).orderBy(F.desc("evidence"), F.desc("n"), "hash")
     best = ranked.limit(MAX_EMBEDDINGS).toArrow()
     return best["hash"].combine_chunks(), best["evidence"].to_numpy()

@@ -56,7 +56,8 @@ def test_wider_filters_learn_the_order_of_words():
     labels = np.arange(2400) % 2
     words = random.integers(3, 20, (len(labels), 8))
     words[:, 3], words[:, 4] = 1 + labels, 2 - labels
-    rows, bounds = np.repeat(words.reshape(-1, 1), 3, axis=1), np.arange(len(labels) + 1) * 8
+    rows = np.repeat(words.reshape(-1, 1), len(text_cnn.STEM_LETTERS), axis=1)
+    bounds = np.arange(len(labels) + 1) * 8
     network = text_cnn.train_network(rows, bounds[:2001], labels[:2000], np.zeros(20))
     chances = network.chances(rows, bounds)
     assert ((chances > 0.5) == labels)[2000:].mean() > 0.98
