@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fragmill.operators.joins import lookup
 from fragmill.operators.reshape import rows_of
-from fragmill.runtime import materialize
+from fragmill.runtime import materialize, supersede
 
 
 def component_roots(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -20,8 +20,8 @@ def component_roots(edges: DataFrame, a: str, b: str) -> DataFrame:
     downhill = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     links = materialize(downhill.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_large_star(links), "links")
-        links = materialize(_small_star(links), "links")
+        links = supersede(links, _large_star(links), "links")
+        links = supersede(links, _small_star(links), "links")
     return links
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragmill.runtime import materialize
+from fragmill.runtime import materialize, supersede
 
 # How many past steps the extrapolation draws on.
 MEMORY = 20
@@ -30,6 +31,8 @@ def solve_fixed_point(
     whose result is stored, and repeating it plainly would take hundreds of them. So each step
     starts from the mix of the last few results whose residuals cancel best (Anderson acceleration;
     Walker and Ni, 2011). The history stays in the table; only its inner products are collected.
+
+    The mix is unguarded, which suits a linear, contracting `step`. For others, use `minimise`.
     """
 
     def remembered(latest: Column, history: str) -> Column:
@@ -48,17 +51,18 @@ def solve_fixed_point(
 
     no_history = F.array().cast("array<double>")
     state = nodes.withColumns({"results": no_history, "residuals": no_history})
-    gram = np.empty((0, 0))
+    gram, stored = np.empty((0, 0)), None
     for _ in range(max_steps):
         stepped = step(state).withColumns(advance).select(*state.columns)
-        state = materialize(stepped, "fixed-point")
+        store = materialize if stored is None else partial(supersede, stored)
+        state = stored = store(stepped, "fixed-point")
         change, products = state.agg(*measures).first()
         if change is None or change <= tolerance:
             return state.select(*nodes.columns)
         if not np.isfinite(change):
             raise ConvergenceError("The values have run off to infinity")
         gram = _with_latest_first(gram, products)
-        state = state.withColumn("value", _weighted_sum("results", _mixing_weights(gram)))
+        state = state.withColumn("value", weighted_sum("results", _mixing_weights(gram)))
     raise ConvergenceError(f"Values still move by more than {tolerance} after {max_steps} steps")
 
 
@@ -79,6 +83,7 @@ def _mixing_weights(gram: np.ndarray) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
-def _weighted_sum(values: str, weights: list[float]) -> Column:
+def weighted_sum(values: Column | str, weights: list[float]) -> Column:
+    """The inner product of an array column and as many weights."""
     terms = F.zip_with(values, F.lit(weights), lambda value, weight: value * weight)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

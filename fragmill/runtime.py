@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ SESSION_SETTINGS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The folder that `materialize` made for each of its results.
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def open_session(app_name: str = "fragmill") -> SparkSession:
     """The session of a command-line job. Master, memory and partitions come from spark-submit."""
@@ -78,7 +82,23 @@ def materialize(frame: DataFrame, purpose: str, spark: SparkSession | None = Non
     spark = spark or frame.sparkSession
     path = scratch_path(spark, purpose)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _MATERIALIZED[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete the folder of a result of `materialize`, once nothing is going to read it again."""
+    spark = stored.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_MATERIALIZED.pop(stored))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def supersede(stored: DataFrame, successor: DataFrame, purpose: str) -> DataFrame:
+    """Materialize the next state of an iteration, and release the `stored` one before it."""
+    successor = materialize(successor, purpose)
+    release(stored)
+    return successor
 
 
 def concurrently(

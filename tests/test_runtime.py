@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from fragmill.runtime import CHECKPOINT_SETTING, concurrently, materialize, shared_folder
+from fragmill.runtime import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    materialize,
+    release,
+    shared_folder,
+    supersede,
+)
 
 
 def test_results_are_materialized_in_the_folder_that_the_session_names(spark):
@@ -39,3 +47,14 @@ def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda n: ended.append(6 // n), range(4))
     assert sorted(ended) == [2, 3, 6]
+
+
+def test_only_what_was_materialized_can_be_released(spark, tmp_path):
+    first = materialize(spark.range(3), "numbers")
+    folder = Path(first.inputFiles()[0].removeprefix("file:")).parent
+    assert supersede(first, first.union(first), "numbers").count() == 6
+    assert not folder.exists()
+
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{tmp_path}/theirs"))
