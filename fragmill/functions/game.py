@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragmill.rules import CT, CT_TEAM_NAME, SIDES, T_TEAM_NAME, T
@@ -48,7 +48,7 @@ def is_named(column: str) -> Column:
     return F.col(column) != ""
 
 
-def or_zero(column: str) -> Column:
+def or_zero(column: Column | str) -> Column:
     """The whole number in `column`, with null read as 0."""
     return F.coalesce(column, F.lit(0).cast("long"))
 
@@ -64,6 +64,11 @@ def tournament_id() -> Column:
     return F.substring_index("match_key", "/", 1).alias("tournament_id")
 
 
+def match_id_of(rows: DataFrame) -> list[str]:
+    """For use in `select`: `match_id` if the rows are stamped, so that derived rows are too."""
+    return [name for name in rows.columns if name == "match_id"]
+
+
 def clock_block(tick: str = "tick") -> Column:
     """The stretch of the match clock that holds a tick, for splitting a long match over tasks."""
     return F.shiftright(tick, CLOCK_BLOCK_BITS)

@@ -56,7 +56,7 @@ def with_round_number(events: DataFrame, world_state: DataFrame) -> DataFrame:
     """Add `round_num` from the match's round counter, without checking it against `rounds`."""
     return (
         with_rounds_played(events, world_state)
-        .withColumn("round_num", F.col("total_rounds_played") + 1)
+        .withColumn("round_num", F.try_add("total_rounds_played", F.lit(1)))
         .drop("total_rounds_played")
     )
 
@@ -82,15 +82,12 @@ def with_player_property(
     """Add `<role>_<name>`, a property of the event's `user` or `attacker` on its tick.
 
     Where state rows disagree, the least non-null value is taken. Spark has to sort to find the
-    least of a text, so the state is first cut down to the few rows that these events ask for.
+    least of a text, so the state is shuffled first and the join shares that sort. The shuffle does
+    not depend on the role, which lets a second role reuse it.
     """
     key = [*TICK_KEY, f"{role}_name"]
-    values = (
-        player_state.withColumnRenamed("name", f"{role}_name")
-        .join(events.select(*key), key, "left_semi")
-        .groupBy(*key)
-        .agg(F.min(name).alias(f"{role}_{name}"))
-    )
+    state = player_state.select(*TICK_KEY, "name", name).repartition(*TICK_KEY, "name")
+    values = state.groupBy(*TICK_KEY, "name").agg(F.min(name)).toDF(*key, f"{role}_{name}")
     return merge_join(events, values, key, "left")
 
 

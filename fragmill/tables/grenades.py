@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fragmill.functions.game import match_id_of
 from fragmill.functions.geometry import is_finite, is_within, point
 from fragmill.operators.groups import without_copies
 from fragmill.operators.joins import interval_join, merge_join
@@ -95,6 +96,7 @@ def _published(detonated: DataFrame, *effects: str) -> DataFrame:
         F.col("user_name").alias("thrower_name"),
         *effects,
         *(F.col(axis).alias(f"detonation_{axis}") for axis in "xyz"),
+        *match_id_of(detonated),
     )
 
 

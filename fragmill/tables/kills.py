@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragmill.functions.game import ROUND_KEY, clock_block
+from fragmill.functions.game import ROUND_KEY, clock_block, match_id_of
 from fragmill.operators.groups import first_per_group
 from fragmill.operators.joins import stack
 from fragmill.operators.sequences import running
@@ -45,13 +45,13 @@ def first_kills(kills: DataFrame) -> DataFrame:
 def with_ticks_after_freeze(kills: DataFrame, rounds: DataFrame) -> DataFrame:
     """Add the round's `freeze_end` and `ticks_after_freeze`, which can be negative or null."""
     return kills.join(rounds.select(*ROUND_KEY, "freeze_end"), list(ROUND_KEY), "left").withColumn(
-        "ticks_after_freeze", F.col("tick") - F.col("freeze_end")
+        "ticks_after_freeze", F.try_subtract("tick", "freeze_end")
     )
 
 
 def entry_kills(kills: DataFrame, rounds: DataFrame) -> DataFrame:
     """The warehouse's `entry_kills` table: one row per round in which anyone died."""
-    entries = first_kills(kills).select(*ROUND_KEY, *ENTRY_KILL_COLUMNS)
+    entries = first_kills(kills).select(*ROUND_KEY, *ENTRY_KILL_COLUMNS, *match_id_of(kills))
     return with_ticks_after_freeze(entries, rounds)
 
 
@@ -78,11 +78,12 @@ def with_full_teams(rounds: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
 
 def game_state(rounds: DataFrame, kills: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
     """The warehouse's `game_state` table: a row at each round's start and one after each kill."""
-    starts = with_full_teams(rounds.select(*ROUND_KEY, F.col("start").alias("tick")), team_size)
+    starts = rounds.select(*ROUND_KEY, F.col("start").alias("tick"), *match_id_of(rounds))
+    kill_seq = F.col("seq").alias("kill_seq")
     after_kills = with_players_alive(kills, team_size).select(
-        *ROUND_KEY, F.col("seq").alias("kill_seq"), "tick", "ct_alive", "t_alive"
+        *ROUND_KEY, kill_seq, "tick", "ct_alive", "t_alive", *match_id_of(kills)
     )
-    return stack(after_kills, starts)
+    return stack(after_kills, with_full_teams(starts, team_size))
 
 
 def query_entry_kills(spark: SparkSession, input_dir: str) -> DataFrame:

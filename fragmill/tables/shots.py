@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragmill.functions.game import TICK_KEY, health_damage, or_zero
+from fragmill.functions.game import TICK_KEY, match_id_of, or_zero
 from fragmill.operators.joins import merge_join
 from fragmill.rules import HE_WEAPON, PLAYER_HURT, WEAPON_FIRE
 from fragmill.sources.events import AIM_PROPERTIES, events_named, with_round_number, with_team_names
@@ -22,16 +22,15 @@ def opponent_damage(event_log: DataFrame, player_state: DataFrame) -> DataFrame:
     """Per tick and attacker, the `damage_dealt` to opponents and the `he_damage` within it.
 
     Hits count only if both players' teams are known and differ. Damage is not capped at the
-    victim's health.
+    victim's health. A sum beyond 64 bits is null, so that one corrupt match fails no job.
     """
+    damage = or_zero("dmg_health")
+    he_damage = F.when(F.col("weapon") == HE_WEAPON, damage).otherwise(0)
     return (
         with_team_names(events_named(event_log, PLAYER_HURT), player_state)
         .where(F.col("attacker_team_name") != F.col("user_team_name"))
         .groupBy("match_key", "tick", "attacker_name")
-        .agg(
-            health_damage().alias("damage_dealt"),
-            health_damage(F.col("weapon") == HE_WEAPON).alias("he_damage"),
-        )
+        .agg(F.try_sum(damage).alias("damage_dealt"), F.try_sum(he_damage).alias("he_damage"))
     )
 
 
@@ -77,6 +76,7 @@ def shots(
         "inair",
         "weapon",
         "damage_dealt",
+        *match_id_of(event_log),
     )
 
 
