@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, rather than a folder or nothing, is at `path`."""
+    filesystem, location = _open(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none if it does not exist."""
     filesystem, location = _open(spark, folder)
@@ -21,6 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each Parquet file in `folder`."""
+    filesystem, location = _open(spark, folder)
+    entries = filesystem.listStatus(location)
+    return [entry.getLen() for entry in entries if entry.getPath().getName().endswith(".parquet")]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at `path`, unless something is there already."""
     filesystem, location = _open(spark, path)

@@ -5,11 +5,13 @@ put its `_SUCCESS` marker there. A write is therefore all or nothing, on object
 costs only its own rows however large the table is. Nothing is overwritten or deleted: an upsert or
 replacement hides older rows from `read`, and a DataFrame read earlier keeps its view.
 
-A table takes one writer at a time.
+Files are sorted by `match_key`, so that reading a few matches skips most row groups. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -20,14 +22,21 @@ from pyspark.sql.types import BooleanType, StructType
 
 from fragmill.functions.names import quoted
 from fragmill.operators.joins import lookup, stack
+from fragmill.operators.pruning import rows_of_matches
 from fragmill.sinks import files
 from fragmill.sources.schemas import SchemaError
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
 # An upsert's folder also names its key, as in `stored_part=000000007-upsert.match_key.round_num`.
+# One that stands for several earlier parts names the first, as in `000000009-from5-append`.
 PART_COLUMN = "stored_part"
-PART_FOLDER = re.compile(rf"{PART_COLUMN}=(\d+)-({APPEND}|{UPSERT}|{REPLACE})((?:\.\w+)*)")
+PART_FOLDER = re.compile(
+    rf"{PART_COLUMN}=(\d+)(?:-from(\d+))?-({APPEND}|{UPSERT}|{REPLACE})((?:\.\w+)*)"
+)
+
+MAX_LIVE_PARTS = 16
+TARGET_FILE_BYTES = 128 << 20
 
 # Marks a row of an upsert that only says "this key's older rows are gone".
 REMOVAL_COLUMN = "stored_removal"
@@ -40,9 +49,10 @@ class SchemaDriftError(SchemaError):
 
 
 class Part(NamedTuple):
-    """The folder that one write made."""
+    """The folder that one write made. It stands for the writes from `first` to `number`."""
 
     number: int
+    first: int
     kind: str
     key: tuple[str, ...]
     path: str
@@ -71,7 +81,7 @@ class StoredTable:
         rows = stored = self._scan(parts, schema, matches)
         for key in {part.key for part in parts[:-1] if part.kind == UPSERT}:
             upserted = stored.where(F.col(PART_COLUMN).endswith(_upsert_label(key)))
-            rows = _without_replaced(rows, upserted, key)
+            rows = _without_replaced(rows, upserted, key).where(F.col(REMOVAL_COLUMN).isNull())
         return rows.select(*quoted(schema.names))
 
     def aligned(self, rows: DataFrame) -> DataFrame:
@@ -111,14 +121,57 @@ class StoredTable:
             rows = stack(rows, also_remove.select(*key, F.lit(True).alias(REMOVAL_COLUMN)))
         self._write(rows, _upsert_label(key))
 
+    def delete(self, matches: DataFrame) -> None:
+        """Remove the rows of `matches`. Nothing is written if the table has none."""
+        rows = self.read(matches)
+        if not rows.isEmpty():
+            self.upsert(rows.limit(0), also_remove=matches)
+
     def replace(self, rows: DataFrame) -> None:
         """Let `rows`, of any schema, take the place of the whole table."""
         self._write(rows, REPLACE)
 
-    def compact(self) -> None:
-        """Rewrite the table as one part, so that reads need not work through many small ones."""
-        if len(list(self._live_parts())) > 1:
-            self.replace(self.read())
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the table as one part, in no more files than it has, each of about this size.
+
+        Files get ranges of matches, and a match too large for one is shared out over several.
+        """
+        sizes = self.file_sizes()
+        n_files = min(math.ceil(sum(sizes) / target_bytes), len(sizes))
+        if n_files == len(sizes) and len(list(self._live_parts())) <= 1:
+            return
+        rows = self.read()
+        by_match = [name for name in MATCH_KEY if name in rows.columns]
+        within_match = F.xxhash64(F.lit(0), *(n for n in ("seq", "tick") if n in rows.columns))
+        spread = within_match if by_match else F.xxhash64(F.to_json(F.struct("*")))
+        self.replace(rows.repartitionByRange(n_files, *by_match, spread))
+
+    def merge_recent_parts(self, max_parts: int = MAX_LIVE_PARTS) -> None:
+        """Keep a table that gains a part at a time to `max_parts`, without rewriting all of it.
+
+        The newest parts are merged, back to one that stands for more writes than all of those
+        together. A row is thus rewritten a number of times logarithmic in the number of writes.
+        """
+        parts = list(self._live_parts())
+        if len(parts) <= max_parts:
+            return
+        spans = [part.number - part.first + 1 for part in parts]
+        n_merged = len(parts) - max_parts + 1
+        while n_merged < len(parts) and spans[n_merged] <= sum(spans[:n_merged]):
+            n_merged += 1
+        recent, (_, _, kind, key, _) = parts[:n_merged], parts[0]
+        if n_merged == len(parts) or any((part.kind, part.key) != (kind, key) for part in recent):
+            self.compact()
+            return
+        rows = self._scan(recent, self._schema(parts[0]), None)
+        rows = _without_replaced(rows, rows, key) if key else rows.drop(REMOVAL_COLUMN)
+        label = ".".join([f"from{recent[-1].first}-{kind}", *key])
+        self._write(rows.drop(PART_COLUMN).hint("rebalance"), label)
+
+    def file_sizes(self) -> list[int]:
+        """The bytes of each file that a read of the table opens."""
+        folders = (part.path for part in self._live_parts())
+        return [size for folder in folders for size in files.data_file_sizes(self.spark, folder)]
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished parts, which the owner may delete while no job uses the table."""
@@ -127,18 +180,21 @@ class StoredTable:
 
     def _all_parts(self) -> list[Part]:
         names = filter(None, map(PART_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        return [
-            Part(int(name[1]), name[2], tuple(name[3].split(".")[1:]), f"{self.path}/{name[0]}")
-            for name in names
-        ]
+        parts = []
+        for name in names:
+            number, first, kind, key = name.groups()
+            first = 0 if kind == REPLACE else int(first or number)
+            path = f"{self.path}/{name[0]}"
+            parts.append(Part(int(number), first, kind, tuple(key.split(".")[1:]), path))
+        return parts
 
     def _live_parts(self) -> Iterator[Part]:
-        """The finished parts, from the newest back to the last replacement."""
+        """The finished parts that no later one stands for, newest first."""
+        covered_from = math.inf
         for part in reversed(self._all_parts()):
-            if files.exists(self.spark, f"{part.path}/_SUCCESS"):
+            if part.number < covered_from and files.exists(self.spark, f"{part.path}/_SUCCESS"):
                 yield part
-                if part.kind == REPLACE:
-                    return
+                covered_from = part.first
 
     def _schema(self, part: Part) -> StructType:
         return self.spark.read.parquet(part.path).drop(REMOVAL_COLUMN).schema
@@ -149,13 +205,11 @@ class StoredTable:
         with_removals = StructType(list(schema)).add(REMOVAL_COLUMN, BooleanType())
         reader = self.spark.read.schema(with_removals).option("basePath", self.path)
         rows = reader.parquet(*(part.path for part in parts))
-        if matches is None:
-            return rows
-        least, greatest = matches.agg(F.min("match_key"), F.max("match_key")).first()
-        in_range = rows.where(F.col("match_key").between(least, greatest))
-        return lookup(in_range, matches.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
+        return rows if matches is None else rows_of_matches(rows, matches)
 
     def _write(self, rows: DataFrame, label: str) -> None:
+        if "match_key" in rows.columns:
+            rows = rows.sortWithinPartitions("match_key")
         number = max((part.number for part in self._all_parts()), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{PART_COLUMN}={number:09d}-{label}")
@@ -172,6 +226,5 @@ def _without_replaced(rows: DataFrame, upserted: DataFrame, key: Sequence[str])
     return (
         lookup(rows.select("*", whole_key), latest, ["_key"], "left")
         .where(F.col("_latest").isNull() | (F.col(PART_COLUMN) >= F.col("_latest")))
-        .where(F.col(REMOVAL_COLUMN).isNull())
         .drop("_key", "_latest")
     )

@@ -26,8 +26,9 @@ WAREHOUSE_TABLES = (
     "smokes",
 )
 
-# Every id ever issued, why recordings could not be loaded, and the matches being replaced.
-BOOKKEEPING_TABLES = ("match_ids", "rejects", "open_reloads")
+# Every id ever issued, why recordings could not be loaded, the matches being replaced, and those
+# that were deleted for good.
+BOOKKEEPING_TABLES = ("match_ids", "rejects", "open_reloads", "retractions")
 
 
 class Warehouse:
@@ -45,11 +46,15 @@ class Warehouse:
         """The current rows of one table."""
         return self.table(name).read()
 
+    def stored_tables(self) -> list[str]:
+        """The names of the tables that exist so far."""
+        names = (*WAREHOUSE_TABLES, *BOOKKEEPING_TABLES)
+        return [name for name in names if self.table(name).exists()]
+
     def register_views(self) -> None:
         """Make every stored table available to `spark.sql` under its name."""
-        for name in (*WAREHOUSE_TABLES, *BOOKKEEPING_TABLES):
-            if self.table(name).exists():
-                self.read(name).createOrReplaceTempView(name)
+        for name in self.stored_tables():
+            self.read(name).createOrReplaceTempView(name)
 
     def row_counts(self, matches: DataFrame, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
         """`n_rows` stored for each of `matches` and `table_name`, zero included."""

@@ -99,3 +99,33 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(table, batch):
     assert content(table) == [("a", 3), ("b", 2)]
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
     assert all("-replace/" in file for file in table.read().inputFiles())
+
+
+def test_compaction_aims_at_the_target_size_and_shares_out_a_large_match(spark, table):
+    columns = ("if(id % 9 = 0, 'a', 'b') AS match_key", "xxhash64(id) AS seq")
+    for _ in range(3):
+        table.append(spark.range(6000, numPartitions=4).selectExpr(*columns))
+    before, size = values(table.read(), "match_key", "seq"), sum(table.file_sizes())
+    table.compact(target_bytes=size // 4 + 1)
+    assert len(table.file_sizes()) == 4
+    assert max(table.file_sizes()) < 2 * min(table.file_sizes())
+    assert values(table.read(), "match_key", "seq") == before
+
+
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_merging_bounds_the_live_parts_without_rewriting_the_old_ones(table, batch, write):
+    wanted = []
+    for n in range(13):
+        key, removed = "abcde"[n % 5], "abcde"[(n + 2) % 5]
+        if write == "upsert":
+            table.upsert(batch((key, n)), also_remove=batch((removed, 0)))
+            wanted = [row for row in wanted if row[0] not in (key, removed)]
+        else:
+            table.append(batch((key, n)))
+        wanted.append((key, n))
+        table.merge_recent_parts(max_parts=3)
+        assert content(table) == sorted(wanted)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    folders = [folder.name for folder in Path(table.path).iterdir()]
+    assert sum("replace" in name for name in folders) <= 2
+    assert any("-from" in name for name in folders)
