@@ -1,24 +1,26 @@
 """Elo ratings, match by match.
 
 Every rating depends on both teams' previous ones, so an exact replay cannot be parallel over time.
-Spark reduces the telemetry to one row per match and cuts the schedule into blocks of bounded size.
-The blocks are replayed in turn, each receiving through a join just its own teams' ratings. Neither
-the history nor the table of ratings is ever held in one place, and each block's result is stored
-before the next begins.
+Spark reduces the telemetry to one row per match and cuts the schedule into blocks of bounded size,
+which are replayed in turn. Within a block, leagues of teams that do not meet each other cannot
+affect each other either, so they are replayed side by side. Each gets just its own teams' ratings
+through a join, and only the ratings that it changed are stored for the next block.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.analytics.careers import match_schedule
 from fragmill.analytics.results import match_scores, read_credited_rounds
+from fragmill.operators.components import component_roots
 from fragmill.operators.groups import first_per_group
-from fragmill.operators.joins import lookup, stack
+from fragmill.operators.joins import lookup
 from fragmill.operators.sequences import Blocks
-from fragmill.runtime import materialize, scratch_path, shipped
+from fragmill.runtime import materialize, scratch_path, shipped, supersede
+from fragmill.sinks.table import StoredTable
 from fragmill.sources.telemetry import read_table
 
 INITIAL_RATING = 1500.0
@@ -41,37 +43,53 @@ def team_elo(
     """Each team's `rating_before` and `rating_after` every match on the schedule."""
     spark = credited.sparkSession
     score_a = (F.signum(F.col("a_rounds") - F.col("b_rounds")) + 1) / 2
-    games = materialize(
+    games = with_leagues(
         match_scores(credited)
         .join(schedule.rows, "match_key")
         .select("block", "position", "match_key", "team_a", "team_b", score_a.alias("score_a"))
-        .repartition("block")
-        .sortWithinPartitions("block"),
-        "games",
     )
 
-    def replay(block_games: pd.DataFrame) -> pd.DataFrame:
-        return _replay(block_games, k_factor)
+    def replay(league_games: pd.DataFrame) -> pd.DataFrame:
+        return _replay(league_games, k_factor)
 
     history = scratch_path(spark, "elo-history")
     reader = spark.read.schema(_CHANGE_COLUMNS)
-    ratings = games.select(F.col("team_a").alias("team"), F.lit(initial).alias("rating")).limit(0)
+    ratings = StoredTable(spark, scratch_path(spark, "elo-ratings"))
+    current = games.select(F.col("team_a").alias("team"), F.lit(initial).alias("rating")).limit(0)
     for block in range(schedule.n_blocks):
         seeded = (
             games.where(F.col("block") == block)
-            .transform(lookup, ratings.toDF("team_a", "rating_a"), ["team_a"], "left")
-            .transform(lookup, ratings.toDF("team_b", "rating_b"), ["team_b"], "left")
+            .transform(lookup, current.toDF("team_a", "rating_a"), ["team_a"], "left")
+            .transform(lookup, current.toDF("team_b", "rating_b"), ["team_b"], "left")
             .fillna(initial, ["rating_a", "rating_b"])
         )
-        changes = seeded.groupBy("block").applyInPandas(shipped(replay), _CHANGE_COLUMNS)
+        changes = seeded.groupBy("league").applyInPandas(shipped(replay), _CHANGE_COLUMNS)
         changes.write.parquet(f"{history}/block={block}")
         if block + 1 < schedule.n_blocks:
-            ratings = _updated(ratings, reader.parquet(f"{history}/block={block}"))
+            stored = reader.parquet(f"{history}/block={block}")
+            latest = first_per_group(stored, ["team"], [F.desc("position")])
+            ratings.upsert(latest.select("team", "rating_after"), ["team"])
+            ratings.merge_recent_parts()
+            current = ratings.read()
     return reader.parquet(history).select("match_key", "team", "rating_before", "rating_after")
 
 
+def with_leagues(games: DataFrame) -> DataFrame:
+    """Add each game's `league`: the least team that the games of its block connect its own with."""
+
+    def entrant(team: str) -> Column:
+        return F.struct("block", F.col(team).alias("team"))
+
+    games = materialize(games, "games")
+    paired = games.withColumns({"node": entrant("team_a"), "rival": entrant("team_b")})
+    leagues = component_roots(paired, "node", "rival")
+    league = F.coalesce("root.team", "team_a").alias("league")
+    placed = lookup(paired, leagues, ["node"], "left").select(*games.columns, league)
+    return supersede(games, placed.repartition("block").sortWithinPartitions("block"), "games")
+
+
 def _replay(games: pd.DataFrame, k_factor: float) -> pd.DataFrame:
-    """Play one block in order. `rating_a` and `rating_b` are as of the block's start."""
+    """Play one league in order. `rating_a` and `rating_b` are as of the block's start."""
     current: dict[str, float] = {}
     changes = []
     for game in games.sort_values("position").itertuples():
@@ -84,13 +102,6 @@ def _replay(games: pd.DataFrame, k_factor: float) -> pd.DataFrame:
     return pd.DataFrame(changes)
 
 
-def _updated(ratings: DataFrame, changes: DataFrame) -> DataFrame:
-    latest = first_per_group(changes, ["team"], [F.desc("position")]).select(
-        "team", F.col("rating_after").alias("rating")
-    )
-    return materialize(stack(latest, ratings.join(latest, "team", "left_anti")), "elo-ratings")
-
-
 def query_team_elo(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each team's Elo rating before and after every match."""
     schedule = match_schedule(read_table(spark, input_dir, "manifest"))

@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.analytics.results import from_each_side, match_scores, read_credited_rounds
-from fragmill.operators.fixed_point import solve_fixed_point
 from fragmill.operators.joins import lookup
+from fragmill.operators.minimise import minimise
 from fragmill.runtime import materialize
 
 # Every team gets this many wins and as many losses against an imaginary team of strength 1. That
 # fixes the scale and keeps an unbeaten team's strength finite.
 PRIOR_WINS = 10
 
-TOLERANCE = 1e-10
+TOLERANCE = 1e-11
+
+# Keeps the curvature positive where a trial step makes every result all but certain.
+LEAST_CURVATURE = 1e-6
 
 
 def team_strength(
@@ -22,8 +25,8 @@ def team_strength(
 ) -> DataFrame:
     """The `strength` s at which each team's expected round wins equal its actual ones.
 
-    A team beats one of strength o with chance s / (s + o). Each step moves a team's log strength
-    half of the way from its expected to its actual log odds; its opponents supply the other half.
+    A team beats one of strength o with chance s / (s + o). These are the likeliest
+    strengths, and the negative log likelihood is convex in their logs, so it is minimised there.
     """
     meetings = materialize(
         from_each_side(match_scores(credited))
@@ -38,31 +41,42 @@ def team_strength(
         F.sum("n_rounds").alias("n_rounds"), F.sum("n_won").alias("n_won")
     )
 
-    value, played = F.col("value"), F.col("n_rounds")
-    lead = value - F.col("opponent_value")
-    expectations = [
-        F.sum(played * _chance(lead)).alias("wins"),
-        F.sum(played * _chance(-lead)).alias("losses"),
-    ]
-    actual_odds = (F.col("n_won") + prior_wins) / (played - F.col("n_won") + prior_wins)
-    expected_wins = F.col("wins") + 2 * prior_wins * _chance(value)
-    expected_losses = F.col("losses") + 2 * prior_wins * _chance(-value)
-    next_value = value + F.log(actual_odds * expected_losses / expected_wins) / 2
-
-    def step(state: DataFrame) -> DataFrame:
+    def surprise(won: Column, lost: Column, lead: Column) -> dict[str, Column]:
+        """One team's half of the loss for these results, and the whole's derivatives."""
+        return {
+            "loss": (won * _log_one_plus_exp(-lead) + lost * _log_one_plus_exp(lead)) / 2,
+            "gradient": lost * _chance(lead) - won * _chance(-lead),
+            "curvature": (won + lost) * _chance(lead) * _chance(-lead),
+        }
+
+    won, lost = F.col("n_won"), F.col("n_rounds") - F.col("n_won")
+    real = surprise(won, lost, F.col("value") - F.col("opponent_value"))
+    imaginary = surprise(F.lit(prior_wins), F.lit(prior_wins), F.col("value"))
+    totals = {
+        "loss": F.col("loss") + 2 * imaginary["loss"],
+        "gradient": F.col("gradient") + imaginary["gradient"],
+        "curvature": F.col("curvature") + imaginary["curvature"] + LEAST_CURVATURE,
+    }
+    sums = [F.sum(term).alias(name) for name, term in real.items()]
+
+    def evaluate(state: DataFrame) -> DataFrame:
         values = state.select("team", "value")
-        expected = (
+        by_team = (
             meetings.transform(lookup, values.toDF("opponent", "opponent_value"), ["opponent"])
             .transform(lookup, values, ["team"])
             .groupBy("team")
-            .agg(*expectations)
+            .agg(*sums)
         )
-        return state.join(expected, "team").withColumn("next_value", next_value)
+        return state.join(by_team, "team").withColumns(totals)
 
-    solved = solve_fixed_point(teams.withColumn("value", F.lit(0.0)), step, tolerance)
+    solved = minimise(teams.withColumn("value", F.lit(0.0)), evaluate, tolerance)
     return solved.select(*teams.columns, F.exp("value").alias("strength"))
 
 
+def _log_one_plus_exp(x: Column) -> Column:
+    return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
+
+
 def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

@@ -13,7 +13,7 @@ from fragmill.analytics.careers import match_schedule
 from fragmill.analytics.results import read_credited_rounds
 from fragmill.catalog import with_used_statements
 from fragmill.ratings.duel_rank import duel_rank, query_duel_rank
-from fragmill.ratings.elo import team_elo
+from fragmill.ratings.elo import team_elo, with_leagues
 from fragmill.ratings.identities import player_identities
 from fragmill.ratings.strength import query_team_strength, team_strength
 from fragmill.sources.telemetry import read_table
@@ -64,6 +64,24 @@ def test_unbeaten_and_unconnected_teams_get_finite_strengths(spark):
     np.testing.assert_allclose(found.strength, wanted, rtol=1e-7)
 
 
+def lopsided_results(seed: int) -> list[tuple[int, int, int]]:
+    draw = np.random.default_rng(seed)
+    pairs = [draw.choice(5, 2, replace=False).tolist() for _ in range(7)]
+    return [(a, b, 13 * 10 ** int(draw.integers(5))) for a, b in pairs]
+
+
+def test_strengths_converge_in_extremely_lopsided_leagues(spark):
+    chain = [(0, 1, 130), (0, 5, 130_000), (1, 5, 1300), (2, 1, 13_000), (2, 4, 1300), (3, 5, 13)]
+    leagues = [[*chain, (4, 0, 130_000), (4, 5, 130_000)], *map(lopsided_results, range(5))]
+    sweeps = [(f"{i}.{a}", f"{i}.{b}", n) for i, games in enumerate(leagues) for a, b, n in games]
+    credited = spark.createDataFrame(sweeps, "team_a string, team_b string, n int").selectExpr(
+        "team_a || team_b AS match_key", "*", "explode(array_repeat(true, n)) AS a_won"
+    )
+    found = team_strength(credited).toPandas()
+    wanted = newton_strengths(count_matrix(found.team, *map(list, zip(*sweeps, strict=True))))
+    np.testing.assert_allclose(found.strength, wanted, rtol=1e-7)
+
+
 def assert_is_page_rank(found: pd.DataFrame, duels: pd.DataFrame) -> None:
     assert sorted(found.name) == sorted({*duels.attacker_name, *duels.victim_name})
     kills = count_matrix(found.name, duels.attacker_name, duels.victim_name, 1)
@@ -121,6 +139,13 @@ def test_elo_orders_equal_dates_by_key_scores_draws_and_skips_unlisted_matches(s
     ]
 
 
+def test_teams_that_do_not_meet_within_a_block_are_replayed_apart(spark):
+    games = [(0, "B", "C"), (0, "C", "A"), (0, "Y", "X"), (1, "C", "Y"), (1, "A", "B")]
+    found = with_leagues(spark.createDataFrame(games, "block int, team_a string, team_b string"))
+    wanted = [(*game, league) for game, league in zip(games, "AAXCA", strict=True)]
+    assert values(found, *found.columns) == sorted(wanted)
+
+
 def test_identities_follow_chains_of_exactly_equal_names(tables):
     aliases = [(9, "a"), (9, "b"), (5, "b"), (5, "c"), (7, "c"), (1, "A"), (1, ""), (9, "")]
     ticks = tables.ticks(*({"steamid": s, "name": n} for s, n in [*aliases, (None, "a"), (9, "a")]))
