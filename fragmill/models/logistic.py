@@ -1,24 +1,24 @@
-"""Logistic models: fitted with MLlib, stored as their weights and scored as plain expressions."""
+"""Logistic models: fitted with MLlib, stored as a table of weights and scored by a join."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import chain
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragmill.models.storage import load_parameters, save_parameters
+from fragmill.operators.joins import lookup
 from fragmill.runtime import materialize
+from fragmill.sinks.table import StoredTable
 
-# A category gets its own weight from this many examples and this share of them all, so there are
-# at most 1000 such weights. Rarer and unseen categories share the intercept.
-MIN_CATEGORY_EXAMPLES = 20
-MIN_CATEGORY_SHARE = 0.001
+# The ridge penalty on each weight, as a number of examples. It keeps sure outcomes' weights finite
+# and shrinks those of rare categories towards the intercept.
+PENALTY = 0.25
 
 # No outcome is ever called certain.
 MIN_CHANCE = 1e-6
@@ -26,30 +26,47 @@ MIN_CHANCE = 1e-6
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A weight for each named numeric feature, and an offset for each value of one category."""
+    """A weight for each named numeric feature, and a table of `offsets` for one category.
+
+    Every value of the category that training saw has an offset, null included. Others have none.
+    """
 
     intercept: float
     weights: dict[str, float] = field(default_factory=dict)
-    offsets: dict[str, float] = field(default_factory=dict)
+    offsets: DataFrame | None = None
 
-    def chance(self, features: Mapping[str, Column], category: str | None = None) -> Column:
+    def chance(self, features: Mapping[str, Column], offset: Column | float = 0.0) -> Column:
         """The predicted chance, strictly between 0 and 1; null where a numeric feature is."""
-        log_odds = F.lit(self.intercept)
+        log_odds = F.lit(self.intercept) + offset
         for name, weight in self.weights.items():
             log_odds += weight * features[name].cast("double")
-        if self.offsets:
-            offsets = F.create_map(*map(F.lit, chain.from_iterable(self.offsets.items())))
-            log_odds += F.coalesce(offsets[F.col(category)], F.lit(0.0))
         return MIN_CHANCE + (1 - 2 * MIN_CHANCE) / (1 + F.exp(-log_odds))
 
+    def with_chance(
+        self, rows: DataFrame, name: str, features: Mapping[str, Column], category: str
+    ) -> DataFrame:
+        """Add the column `name`: the chance, with the offset of each row's `category`."""
+        if self.offsets is None:
+            return rows.withColumn(name, self.chance(features))
+        offsets = self.offsets.select("name", "weight").toDF("_category", "_offset")
+        keyed = rows.withColumn("_category", _category_key(F.col(category)))
+        chance = self.chance(features, F.coalesce("_offset", F.lit(0.0)))
+        scored = lookup(keyed, offsets, ["_category"], "left").withColumn(name, chance)
+        return scored.drop(*offsets.columns)
+
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Store the model in place of any earlier one in `model_dir`."""
-        save_parameters(spark, self, model_dir)
+        terms = _terms(spark, "intercept", {"": self.intercept})
+        terms = terms.union(_terms(spark, "feature", self.weights))
+        terms = terms if self.offsets is None else terms.union(self.offsets)
+        StoredTable(spark, model_dir).replace(terms.coalesce(1))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> LogisticModel:
         """The model last stored in `model_dir`."""
-        return cls(**load_parameters(spark, model_dir))
+        terms, is_offset = StoredTable(spark, model_dir).read(), F.col("kind") == "offset"
+        *weights, intercept = sorted(terms.where(~is_offset).collect())
+        return cls(intercept.weight, {w.name: w.weight for w in weights}, terms.where(is_offset))
 
 
 def fit_logistic(
@@ -58,36 +75,50 @@ def fit_logistic(
     """Fit the chance that the boolean column `label` is true.
 
     Equal examples are merged into one weighted row first, so the optimiser's many passes run over
-    the distinct situations only. A penalty worth one example keeps sure outcomes' weights finite.
+    the distinct situations only. Categories are encoded sparsely, so a pass costs the same however
+    many there are.
     """
-    kind = (F.col(category) if category else F.lit(None).cast("string")).alias("category")
+    kind = _category_key(F.col(category) if category else F.lit("")).alias("category")
     values = [feature.cast("double").alias(name) for name, feature in features.items()]
     situations = materialize(
-        examples.groupBy(F.col(label).alias("label"), kind, *values).count(), "examples"
+        examples.groupBy(F.col(label).cast("double").alias("label"), kind, *values).count(),
+        "examples",
     )
-    per_label = dict(situations.groupBy("label").sum("count").collect())
-    n, n_true = sum(per_label.values()), per_label.get(True, 0)
+    n, n_true, categories, *spreads = situations.agg(
+        F.sum("count"),
+        F.sum(F.col("count") * F.col("label")),
+        F.sort_array(F.collect_set("category")),
+        *map(F.stddev_pop, features),
+    ).first()
+    n, n_true = n or 0, n_true or 0
     if n_true in (0, n):
         return LogisticModel(math.log((n_true + 1) / (n - n_true + 1)))
 
-    categories = _common_categories(situations, n) if category else []
-    indicators = [F.col("category").eqNullSafe(value).cast("double") for value in categories]
-    fitted = LogisticRegression(weightCol="count", regParam=1 / n).fit(
-        situations.select(
-            F.col("label").cast("double"),
-            "count",
-            array_to_vector(F.array(*features, *indicators)).alias("features"),
-        )
-    )
+    # MLlib's own standardisation would scale the indicators too, and so spare the rare ones.
+    scales = {name: spread or 1.0 for name, spread in zip(features, spreads, strict=True)}
+    scaled = situations.withColumns({name: F.col(name) / scale for name, scale in scales.items()})
+    indexer = StringIndexerModel.from_labels(categories, "category", "index", "keep")
+    indexed = indexer.transform(scaled)
+    encoder = OneHotEncoder(inputCol="index", outputCol="indicators").fit(indexed)
+    assembler = VectorAssembler(inputCols=[*features, "indicators"], outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=PENALTY / n, standardization=False)
+    fitted = regression.fit(assembler.transform(encoder.transform(indexed)))
+
     coefficients = fitted.coefficients.toArray().tolist()
-    return LogisticModel(
-        fitted.intercept,
-        dict(zip(features, coefficients[: len(features)], strict=True)),
-        dict(zip(categories, coefficients[len(features) :], strict=True)),
-    )
+    weights = {name: w / scales[name] for name, w in zip(features, coefficients, strict=False)}
+    offsets = dict(zip(categories, coefficients[len(features) :], strict=True))
+    if category is None:
+        return LogisticModel(fitted.intercept + sum(offsets.values()), weights)
+    offset_table = _terms(examples.sparkSession, "offset", offsets)
+    return LogisticModel(fitted.intercept, weights, offset_table)
+
+
+def _category_key(category: Column) -> Column:
+    """A text that tells all values apart and is never null."""
+    return F.to_json(F.array(category))
 
 
-def _common_categories(situations: DataFrame, n_examples: int) -> list[str]:
-    enough = max(MIN_CATEGORY_EXAMPLES, MIN_CATEGORY_SHARE * n_examples)
-    counts = situations.groupBy("category").agg(F.sum("count").alias("n")).dropna()
-    return sorted(row.category for row in counts.where(F.col("n") >= enough).collect())
+def _terms(spark: SparkSession, kind: str, weights: Mapping[str, float]) -> DataFrame:
+    names, numbers = pa.array(weights, pa.string()), pa.array(weights.values(), pa.float64())
+    columns = {"kind": pa.repeat(kind, len(weights)), "name": names, "weight": numbers}
+    return spark.createDataFrame(pa.table(columns))

@@ -50,7 +50,7 @@ def train_shot_hit(examples: DataFrame, model_dir: str) -> None:
 def score_shot_hit(shots: DataFrame, model_dir: str) -> DataFrame:
     """Add `p_hit` to rows with a `weapon` and an aim state, such as the warehouse's `shots`."""
     model = LogisticModel.load(shots.sparkSession, model_dir)
-    return shots.withColumn("p_hit", model.chance(_aim_features(), "weapon"))
+    return model.with_chance(shots, "p_hit", _aim_features(), "weapon")
 
 
 def query_shot_hit_model(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def train_round_win(examples: DataFrame, model_dir: str) -> None:
 def score_round_win(rounds: DataFrame, model_dir: str) -> DataFrame:
     """Add `p_ct_win` to rows with both equipment values and `map_name`."""
     model = LogisticModel.load(rounds.sparkSession, model_dir)
-    return rounds.withColumn("p_ct_win", model.chance(_equipment_features(), "map_name"))
+    return model.with_chance(rounds, "p_ct_win", _equipment_features(), "map_name")
 
 
 def live_win_examples(rounds: DataFrame, kills: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fragmill.catalog import named_queries
 from fragmill.models.logistic import fit_logistic
 from fragmill.models.places import place_examples, query_place_model, score_places, train_places
-from fragmill.models.shot_hits import query_shot_hit_model
+from fragmill.models.shot_hits import query_shot_hit_model, score_shot_hit, train_shot_hit
 from fragmill.models.smoke_spots import smoke_spots
 from fragmill.models.styles import RATES, query_player_styles, score_styles, train_styles
 from fragmill.models.win_probability import (
@@ -118,6 +118,17 @@ def test_hit_chances_match_each_weapons_rate_and_skip_doubtful_shots(spark, tmp_
     ]
 
 
+def test_every_one_of_many_rare_weapons_keeps_its_own_weight(spark, tmp_path):
+    draw, weapons = np.random.default_rng(0), np.repeat(np.arange(1200), 100)
+    rates = np.where(weapons % 2, 0.1, 0.6)
+    shots = pd.DataFrame({"weapon": weapons.astype(str), "hit": draw.random(len(rates)) < rates})
+    shots = shots.assign(accuracy_penalty=0.0, flash_duration=0.0, inair=False, rate=rates)
+    examples = spark.createDataFrame(pa.table(shots.assign(held_out=shots.index % 5 == 0)))
+    train_shot_hit(examples, str(tmp_path))
+    scored = score_shot_hit(examples.where("held_out"), str(tmp_path)).toArrow().to_pandas()
+    assert log_loss(scored.hit, scored.p_hit) <= log_loss(scored.hit, scored.rate) + 0.01
+
+
 def test_the_live_chance_rises_with_every_enemy_down(spark, tmp_path):
     winners = ["ct", "t", "t"] * 10 + [None]
     kills = [
