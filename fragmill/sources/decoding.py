@@ -1,6 +1,6 @@
 """Running a recording decoder across the cluster to fill a telemetry folder.
 
-The file format is the business of a decoder, which the caller supplies: a function that takes a
+This is for formats that `recordings` does not read. The caller supplies a function that takes a
 recording's location and yields `(table name, rows)` in source order, as often as it likes. Rows
 are anything that `pyarrow.table` accepts, with the table's declared columns in any letter case.
 `match_key` is added here, and so is `seq` unless the decoder numbers rows itself.
@@ -17,16 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fragmill.operators.joins import lookup
 from fragmill.runtime import concurrently, materialize, scratch_path, shipped
-from fragmill.sources.manifest import find_recordings
-from fragmill.sources.schemas import MATCH_TABLES, SCHEMAS
+from fragmill.sources.manifest import find_recordings, spread_by_size
+from fragmill.sources.schemas import FURTHER_COLUMNS, MATCH_TABLES, SCHEMAS
 from fragmill.sources.telemetry import table_path
 
 Decoder = Callable[[str], Iterable[tuple[str, Any]]]
 
-RECORDINGS_PER_TASK = 16
 ROWS_PER_CHUNK = 10_000
 
 # Besides its chunks of rows, every recording leaves one row under this name, with its error if any.
@@ -39,25 +39,36 @@ _CHUNK_SCHEMA = pa.schema(
 
 
 def decode_recordings(
-    manifest: DataFrame, recordings_dir: str, decoder: Decoder, output_dir: str
+    manifest: DataFrame,
+    decoder: Decoder,
+    output_dir: str,
+    extra_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Decode the manifest's recordings into a new telemetry folder.
+    """Decode the recordings that `list_files` found into a new telemetry folder.
 
     Returns, and stores there as `decoding`, each recording's `match_key`, whether it was `decoded`,
     and else the `error`. A file that fails, even halfway, contributes no rows and stops no other.
+    `extra_columns` declares further columns by table, as in `{"kills": "penetrated bigint"}`; they
+    are null where a file lacks them. A file with any other column fails with that column's name.
 
     Decoding is the costly step and a Spark job has only one output. So each file is decoded once
     into compressed chunks in the shared folder, from which the tables are then written.
     """
     spark = manifest.sparkSession
     manifest = materialize(manifest, "manifest")
-    keys = find_recordings(manifest).select("match_key")
-    n_tasks = max(spark.sparkContext.defaultParallelism, keys.count() // RECORDINGS_PER_TASK)
-    schemas = {table: to_arrow_schema(SCHEMAS[table]) for table in MATCH_TABLES}
-    decode = partial(shipped(_decode_files), recordings_dir, decoder, schemas)
+    recordings = spread_by_size(find_recordings(manifest, keep=["location", "size_bytes"]))
+    extras = {table: list(FURTHER_COLUMNS.get(table, ())) for table in MATCH_TABLES}
+    for table, columns in (extra_columns or {}).items():
+        extras[table] = list(dict.fromkeys([*extras[table], *StructType.fromDDL(columns.lower())]))
+    schemas = {table: StructType([*SCHEMAS[table], *extras[table]]) for table in MATCH_TABLES}
+    layouts = {
+        table: (to_arrow_schema(schemas[table]), [field.name for field in extras[table]])
+        for table in MATCH_TABLES
+    }
 
     staging = scratch_path(spark, "decoded-chunks")
-    decoded = keys.repartition(n_tasks, "match_key").mapInArrow(decode, _CHUNK_COLUMNS)
+    decode = partial(shipped(_decode_files), decoder, layouts)
+    decoded = recordings.select("match_key", "location").mapInArrow(decode, _CHUNK_COLUMNS)
     decoded.write.partitionBy("table_name").parquet(staging, compression="none")
     chunks = spark.read.schema(_CHUNK_COLUMNS).parquet(staging)
 
@@ -71,7 +82,7 @@ def decode_recordings(
 
     def write(table: str) -> None:
         packed = sound.where(F.col("table_name") == table).select("chunk")
-        packed.mapInArrow(_unpack, SCHEMAS[table]).write.parquet(table_path(output_dir, table))
+        packed.mapInArrow(_unpack, schemas[table]).write.parquet(table_path(output_dir, table))
 
     concurrently(spark, write, MATCH_TABLES)
     manifest.write.parquet(table_path(output_dir, "manifest"))
@@ -79,20 +90,19 @@ def decode_recordings(
 
 
 def _decode_files(
-    recordings_dir: str,
     decoder: Decoder,
-    schemas: Mapping[str, pa.Schema],
+    layouts: Mapping[str, tuple[pa.Schema, list[str]]],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     def row(**values: Any) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([values], _CHUNK_SCHEMA)
 
     for batch in batches:
-        for key in batch["match_key"].to_pylist():
+        for key, location in zip(*batch.to_pydict().values(), strict=True):
             n_rows, error = Counter(), None
             try:
-                for table, rows in decoder(f"{recordings_dir}/{key}"):
-                    declared = _as_declared(pa.table(rows), schemas[table], key, n_rows[table])
+                for table, rows in decoder(location):
+                    declared = _as_declared(pa.table(rows), *layouts[table], key, n_rows[table])
                     n_rows[table] += len(declared)
                     for chunk in declared.to_batches(ROWS_PER_CHUNK):
                         yield row(match_key=key, table_name=table, chunk=_pack(chunk))
@@ -101,10 +111,16 @@ def _decode_files(
             yield row(match_key=key, table_name=_OUTCOME, error=error)
 
 
-def _as_declared(rows: pa.Table, schema: pa.Schema, match_key: str, first_seq: int) -> pa.Table:
+def _as_declared(
+    rows: pa.Table, schema: pa.Schema, optional: list[str], match_key: str, first_seq: int
+) -> pa.Table:
     columns = {name.lower(): rows[name] for name in rows.column_names}
+    undeclared = sorted(set(columns) - set(schema.names))
+    if undeclared:
+        raise ValueError(f"Declare these columns to have them stored: {', '.join(undeclared)}")
     columns["match_key"] = pa.repeat(match_key, len(rows))
     columns.setdefault("seq", pa.arange(first_seq, first_seq + len(rows)))
+    columns = {**dict.fromkeys(optional, pa.nulls(len(rows))), **columns}
     return pa.table({name: columns[name] for name in schema.names}).cast(schema)
 
 

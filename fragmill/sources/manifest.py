@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import partial
+import re
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fragmill.functions.game import tournament_id
 from fragmill.operators.joins import lookup
-from fragmill.runtime import shipped
+from fragmill.runtime import materialize, shipped
 from fragmill.sources.telemetry import read_table
 
 RECORDINGS_ROOT = "/demos"
@@ -21,58 +22,116 @@ RECORDINGS_ROOT = "/demos"
 # One folder, one file and a case-sensitive ending.
 RECORDING_KEY = r"\A[^/]+/[^/]+\.dem\z"
 
-_ENTRY_COLUMNS = "path string, modification_time timestamp_ntz, size_bytes bigint, is_file boolean"
+_ENTRY_COLUMNS = """
+    path string, modification_time timestamp_ntz, size_bytes bigint,
+    location string, is_file boolean
+"""
+
+# About how many bytes of recordings one task reads.
+BYTES_PER_TASK = 256 << 20
 
 
 def list_files(spark: SparkSession, recordings_dir: str, root: str = RECORDINGS_ROOT) -> DataFrame:
     """Build a manifest from the tournament folders in `recordings_dir`, opening no file.
 
-    Its paths start with `root` in place of `recordings_dir`, so they stay the same wherever the
-    folders are mounted. Executors do the listing. Spark's `binaryFile` source is no substitute,
-    because it hides empty files and names that start with an underscore.
+    Files that lie directly in `recordings_dir` are listed as a tournament of its own name. Paths
+    start with `root`, so they stay the same wherever the folders are mounted; `location` is where a
+    file really is. Executors do the listing. Spark's `binaryFile` source is no substitute, because
+    it hides empty files and names that start with an underscore.
     """
-    location = recordings_dir if ":/" in recordings_dir else os.path.abspath(recordings_dir)
-    list_entries = partial(shipped(_list_entries), location.rstrip("/"))
-    folders = (
-        spark.range(1, numPartitions=1)
-        .select(F.lit("").alias("path"))
-        .mapInArrow(list_entries, _ENTRY_COLUMNS)
-        .where(~F.col("is_file"))
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-    )
-    return (
-        folders.mapInArrow(list_entries, _ENTRY_COLUMNS)
-        .where("is_file")
-        .select(F.concat(F.lit(root), "path").alias("path"), "modification_time", "size_bytes")
-    )
+    top = _folder(spark, recordings_dir, root)
+    tournament = F.concat_ws("/", F.lit(root), F.substring_index("path", "/", -1))
+    inside = _entries(top).where(~F.col("is_file")).select(tournament.alias("path"), "location")
+    folders = top.union(inside).repartition(spark.sparkContext.defaultParallelism, "location")
+    return _entries(folders).where("is_file").drop("is_file")
+
+
+def list_tournament(spark: SparkSession, folder: str, root: str = RECORDINGS_ROOT) -> DataFrame:
+    """Like `list_files`, for just the files that lie directly in `folder`."""
+    return _entries(_folder(spark, folder, root)).where("is_file").drop("is_file")
+
+
+def spread_by_size(files: DataFrame) -> DataFrame:
+    """Deal files with a `size_bytes` out to as many tasks as their bytes call for."""
+    files = materialize(files, "listed-files")
+    n_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
+    return files.repartition(n_tasks, "location")
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the `content` of the recordings among listed files; null where it cannot be read."""
+
+    @F.arrow_udf("binary")
+    @shipped
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for location in chain.from_iterable(batch.to_pylist() for batch in batches):
+            yield pa.array([location and _read_file(location)], pa.binary())
+
+    wanted = F.when(F.col("path").endswith(".dem"), F.col("location"))
+    return spread_by_size(files).withColumn("content", read(wanted))
+
+
+def _folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    location = (folder if ":/" in folder else os.path.abspath(folder)).rstrip("/")
+    path = F.lit(f"{root}/{os.path.basename(location)}").alias("path")
+    return spark.range(1, numPartitions=1).select(path, F.lit(location).alias("location"))
+
+
+def _entries(folders: DataFrame) -> DataFrame:
+    return folders.mapInArrow(shipped(_list_entries), _ENTRY_COLUMNS)
+
+
+def _open(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location, whose names are taken as they are, not unescaped."""
+    store = re.match(r"\w+:(//[^/]*)?(?=/)", location)
+    if store is None:
+        return fs.LocalFileSystem(), location
+    filesystem, base = fs.FileSystem.from_uri(f"{store[0]}/")
+    return filesystem, base.rstrip("/") + location[store.end() :]
+
+
+def _read_file(location: str) -> bytes | None:
+    filesystem, path = _open(location)
+    try:
+        with filesystem.open_input_file(path) as file:
+            return file.read()
+    except OSError:
+        return None
 
 
-def _list_entries(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the folders named in `path`. Paths are relative to `location`, both in and out."""
-    filesystem, base = fs.FileSystem.from_uri(location)
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            entries = filesystem.get_file_info(fs.FileSelector(base + folder))
-            yield pa.record_batch(
-                {
-                    "path": pa.array([f"{folder}/{e.base_name}" for e in entries], pa.string()),
-                    "modification_time": pa.array([e.mtime for e in entries], pa.timestamp("us")),
-                    "size_bytes": pa.array([e.size for e in entries], pa.int64()),
-                    "is_file": pa.array([e.is_file for e in entries], pa.bool_()),
-                }
-            )
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in chain.from_iterable(batch.to_pylist() for batch in batches):
+        filesystem, base = _open(folder["location"])
+        entries = filesystem.get_file_info(fs.FileSelector(base))
+        path, location = (
+            pa.array([f"{folder[parent]}/{entry.base_name}" for entry in entries], pa.string())
+            for parent in ("path", "location")
+        )
+        yield pa.record_batch(
+            {
+                "path": path,
+                "modification_time": pa.array([e.mtime for e in entries], pa.timestamp("us")),
+                "size_bytes": pa.array([e.size for e in entries], pa.int64()),
+                "location": location,
+                "is_file": pa.array([e.is_file for e in entries], pa.bool_()),
+            }
+        )
 
 
-def listed_files(manifest: DataFrame, root: str = RECORDINGS_ROOT) -> DataFrame:
-    """Every file under `root` with its `match_key`, `tournament_id` and `date`.
+def listed_files(
+    manifest: DataFrame, root: str = RECORDINGS_ROOT, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every file under `root` with its `match_key`, `tournament_id`, `date` and columns to `keep`.
 
     `date` is when the file was last modified, in UTC: recordings do not say when they were played.
     """
     prefix = root.rstrip("/") + "/"
+    date = F.col("modification_time").alias("date")
     return (
         manifest.where(F.col("path").startswith(prefix))
         .withColumn("match_key", F.substr("path", F.lit(len(prefix) + 1)))
-        .select("match_key", "path", tournament_id(), F.col("modification_time").alias("date"))
+        .select("match_key", "path", tournament_id(), date, *keep)
     )
 
 
@@ -81,9 +140,11 @@ def match_dates(manifest: DataFrame, root: str = RECORDINGS_ROOT) -> DataFrame:
     return listed_files(manifest, root).select("match_key", "date")
 
 
-def find_recordings(manifest: DataFrame, root: str = RECORDINGS_ROOT) -> DataFrame:
+def find_recordings(
+    manifest: DataFrame, root: str = RECORDINGS_ROOT, keep: Sequence[str] = ()
+) -> DataFrame:
     """The listed files that are recordings. Other endings and deeper folders are left out."""
-    return listed_files(manifest, root).where(F.col("match_key").rlike(RECORDING_KEY))
+    return listed_files(manifest, root, keep).where(F.col("match_key").rlike(RECORDING_KEY))
 
 
 def with_folder_sizes(recordings: DataFrame) -> DataFrame:

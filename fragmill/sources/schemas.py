@@ -6,7 +6,7 @@ within its match and table; it breaks every tie, so no result depends on how row
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +125,9 @@ SCHEMAS: dict[str, StructType] = {
     "world_state": StructType(_MATCH + _columns(WHOLE, "tick", "total_rounds_played")),
 }
 
+# Columns that recordings usually have although no job needs them.
+FURTHER_COLUMNS = {"headers": _columns(TEXT, "server_name")}
+
 # The tables that come out of a recording; the manifest describes the files instead.
 MATCH_TABLES = tuple(name for name in SCHEMAS if name != "manifest")
 
@@ -137,17 +140,20 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
         raise SchemaError(f"{table} lacks the columns: {', '.join(missing)}")
 
 
-def conform(frame: DataFrame, table: str) -> DataFrame:
+def conform(frame: DataFrame, table: str, optional: Collection[str] = ()) -> DataFrame:
     """Give the declared columns of `table` their declared spelling and type.
 
-    Undeclared columns pass through. A missing column, or one whose type cannot be converted to the
-    declared one, is a `SchemaError`.
+    Undeclared columns pass through, and `optional` ones that are missing become null. Any other
+    missing column, or one whose type cannot be converted to the declared one, is a `SchemaError`.
     """
-    require_columns(frame, SCHEMAS[table].names, table)
+    require_columns(frame, (name for name in SCHEMAS[table].names if name not in optional), table)
     stored = {field.name.lower(): field for field in frame.schema}
     adjusted = {}
     for declared in SCHEMAS[table]:
-        found = stored[declared.name]
+        found = stored.get(declared.name)
+        if found is None:
+            adjusted[declared.name] = F.lit(None).cast(declared.dataType)
+            continue
         readable = (type(declared.dataType), NullType, *CONVERTIBLE.get(declared.dataType, ()))
         if not isinstance(found.dataType, readable):
             raise SchemaError(

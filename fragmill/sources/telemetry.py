@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fragmill.runtime import concurrently
-from fragmill.sources.schemas import SCHEMAS, conform, require_columns
+from fragmill.sources.footers import one_file_of_each_schema
+from fragmill.sources.schemas import SCHEMAS, SchemaError, conform, require_columns
 
 Telemetry = dict[str, DataFrame]
 
@@ -24,13 +29,44 @@ def table_path(input_dir: str, table: str) -> str:
     return f"{input_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Open one raw table with its declared schema.
+def read_table(
+    spark: SparkSession, input_dir: str, table: str, optional: Collection[str] = ()
+) -> DataFrame:
+    """Open one raw table with its declared schema. Its files may lack only `optional` columns.
 
-    The stored schema is checked rather than overridden, because Spark would silently read a
-    missing column as nulls.
+    The stored schema of every file is checked rather than overridden, because Spark would silently
+    read a missing column as nulls.
     """
-    return conform(spark.read.parquet(table_path(input_dir, table)), table)
+    path = table_path(input_dir, table)
+    rows = spark.read.parquet(path)
+    files = rows.inputFiles()
+    if len(files) > 1:
+        schema = _common_schema(spark, one_file_of_each_schema(spark, files), table, optional)
+        rows = rows if schema == rows.schema else spark.read.schema(schema).parquet(path)
+    return conform(rows, table, optional)
+
+
+def _common_schema(
+    spark: SparkSession, files: Sequence[str], table: str, optional: Collection[str]
+) -> StructType:
+    """Check each file, and return a schema that reads every column of them all."""
+
+    def checked_schema(file: str) -> StructType:
+        rows = spark.read.parquet(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+        try:
+            conform(rows, table, optional)
+        except SchemaError as fault:
+            raise SchemaError(f"{fault} (in {unquote(file)})") from None
+        return rows.schema
+
+    declared, common = {field.name: field for field in SCHEMAS[table]}, {}
+    for field in chain.from_iterable(concurrently(spark, checked_schema, files)):
+        name = field.name.lower()
+        if common.setdefault(name, field).dataType != field.dataType:
+            if name not in declared:
+                raise SchemaError(f"{table}.{name} has different types in different files")
+            common[name] = declared[name]
+    return StructType(list(common.values()))
 
 
 def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
@@ -38,9 +74,18 @@ def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataF
     return concurrently(spark, partial(read_table, spark, input_dir), tables)
 
 
-def read_telemetry(spark: SparkSession, input_dir: str) -> Telemetry:
-    """Open every raw table, so that a faulty delivery fails before any work is done."""
-    return dict(zip(SCHEMAS, read_tables(spark, input_dir, *SCHEMAS), strict=True))
+def read_telemetry(
+    spark: SparkSession, input_dir: str, optional: Mapping[str, Collection[str]] | None = None
+) -> Telemetry:
+    """Open every raw table, so that a faulty delivery fails before any work is done.
+
+    `optional` names, table by table, the declared columns that may be missing.
+    """
+
+    def read(table: str) -> DataFrame:
+        return read_table(spark, input_dir, table, (optional or {}).get(table, ()))
+
+    return dict(zip(SCHEMAS, concurrently(spark, read, SCHEMAS), strict=True))
 
 
 def narrow_equipment(ticks: DataFrame) -> DataFrame:

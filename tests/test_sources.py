@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from fragmill.sources.decoding import decode_recordings
 from fragmill.sources.events import select_events, with_clock_round
 from fragmill.sources.manifest import find_recordings, list_files, with_folder_sizes
 from fragmill.sources.schemas import SCHEMAS, SchemaError, conform
-from fragmill.sources.telemetry import read_telemetry, snapshots
-from tests.support.rows import values
+from fragmill.sources.telemetry import read_table, read_telemetry, snapshots
+from tests.support.rows import arrow_table, values
 
 
 def make_files(root: Path, contents: dict[str, str]) -> str:
@@ -29,7 +31,7 @@ def make_files(root: Path, contents: dict[str, str]) -> str:
 
 def test_real_folders_are_listed_with_empty_and_oddly_named_files(spark, tmp_path):
     recordings = ["a/100% día 2.dem", "a/_hidden.dem", "a/plain.dem", "b c/only.dem"]
-    others = ["a/upper.DEM", "a/partial.dem.tmp", "a/old/deep.dem", "loose.dem", "a/line.dem\n"]
+    others = ["a/upper.DEM", "a/partial.dem.tmp", "a/old/deep.dem", "loose.txt", "a/line.dem\n"]
     root = make_files(tmp_path / "my demos", dict.fromkeys(recordings + others, ""))
     os.utime(f"{root}/b c/only.dem", (0, 86_400))
 
@@ -40,6 +42,13 @@ def test_real_folders_are_listed_with_empty_and_oddly_named_files(spark, tmp_pat
     assert (found[-1].tournament_id, found[-1].date) == ("b c", datetime(1970, 1, 2))
 
 
+def test_a_tournament_folder_can_be_listed_on_its_own(spark, tmp_path):
+    root = make_files(tmp_path / "7902", {"one.dem": "", "two.dem": "", "notes.txt": ""})
+    for folder in (root, f"file://{root}/"):
+        found = find_recordings(list_files(spark, folder))
+        assert values(found, "match_key") == ["7902/one.dem", "7902/two.dem"]
+
+
 def decode_json_lines(location: str):
     """Decodes a recording format made up for the test: one `[table, rows]` per line."""
     with open(location) as lines:
@@ -54,30 +63,34 @@ def test_decoding_numbers_rows_and_reports_files_that_fail(spark, tmp_path):
         rows = [{**event, "tick": tick, "X": 1, "Y": 2.5, "Z": 3} for tick in ticks]
         return json.dumps(["bomb_events", rows]) + "\n"
 
-    header = json.dumps(["headers", [{"map_name": "de_test"}]]) + "\n"
+    about = {"map_name": "de_test", "server_name": "s", "Rate": 64}
+    header = json.dumps(["headers", [about]]) + "\n"
     root = make_files(
         tmp_path / "recordings",
         {
             "cup/good.dem": header + drops(30, 10) + drops(20),
             "cup/cut_off.dem": header + drops(40) + drops(50)[:20],
             "cup/no_map.dem": json.dumps(["headers", [{"server_name": "x"}]]),
+            "cup/surprise.dem": json.dumps(["headers", [{"map_name": "x", "weather": "x"}]]),
             "cup/notes.txt": "not a recording",
         },
     )
     output = str(tmp_path / "telemetry")
 
-    report = decode_recordings(list_files(spark, root), root, shipped(decode_json_lines), output)
+    extra = {"headers": "rate bigint", "bomb_events": "fuse double"}
+    report = decode_recordings(list_files(spark, root), shipped(decode_json_lines), output, extra)
 
     errors = dict(values(report, "match_key", "error"))
     assert errors.pop("cup/good.dem") is None
     assert "JSONDecodeError" in errors.pop("cup/cut_off.dem")
     assert "map_name" in errors.pop("cup/no_map.dem")
+    assert "weather" in errors.pop("cup/surprise.dem")
     assert not errors
     telemetry = read_telemetry(spark, output)
-    assert values(telemetry["headers"], "match_key", "map_name") == [("cup/good.dem", "de_test")]
+    assert telemetry["headers"].collect() == [("cup/good.dem", "de_test", "s", 64)]
     events = values(telemetry["bomb_events"], "seq", "tick", "x")
     assert events == [(0, 30, 1), (1, 10, 1), (2, 20, 1)]
-    assert (telemetry["manifest"].count(), telemetry["kills"].count()) == (4, 0)
+    assert (telemetry["manifest"].count(), telemetry["kills"].count()) == (5, 0)
 
 
 def test_missing_and_mistyped_columns_fail_by_name(tables):
@@ -87,6 +100,29 @@ def test_missing_and_mistyped_columns_fail_by_name(tables):
         conform(tables.kills().withColumn("tick", F.lit(1.5)), "kills")
 
 
+def write_files(folder: Path, table: str, files: dict[str, pa.Table]) -> str:
+    (folder / f"{table}.parquet").mkdir(parents=True)
+    for name, rows in files.items():
+        pq.write_table(rows, folder / f"{table}.parquet" / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("faulty", ["a 100%", "z[1]"])
+def test_a_column_missing_from_any_one_file_fails_by_name(spark, tmp_path, faulty):
+    kills = arrow_table("kills", [{}])
+    files = {"m": kills, "n": kills, faulty: kills.drop(["victim_side"])}
+    with pytest.raises(SchemaError, match=f"victim_side.*{re.escape(faulty)}"):
+        read_table(spark, write_files(tmp_path, "kills", files), "kills")
+
+
+def test_files_may_differ_in_width_and_in_undeclared_columns(spark, tmp_path):
+    wide = arrow_table("world_state", [{"tick": 2**40}]).append_column("phase", [["live"]])
+    narrow = arrow_table("world_state", [{}]).set_column(1, "tick", pa.array([7], pa.int32()))
+    folder = write_files(tmp_path, "world_state", {"a": narrow, "b": wide})
+    rows = read_table(spark, folder, "world_state")
+    assert values(rows, "tick", "phase") == [(7, None), (2**40, "live")]
+
+
 def test_declared_columns_are_respelt_and_widened_while_others_pass_through(tables):
     decoded = tables.smokes({}).withColumns(
         {"X": F.lit(1.5).cast("float"), "start_tick": F.lit(3), "Colour": F.lit("grey")}
