@@ -16,14 +16,17 @@ from fragmill.models import places, shot_hits, styles
 from fragmill.models import win_probability as wins
 from fragmill.plans import jobs
 from fragmill.plans.facts import DEFAULT_SETTINGS, LoadSettings
+from fragmill.plans.ingest import ingest_folder
 from fragmill.plans.load import LoadSummary
+from fragmill.plans.upkeep import compact_warehouse, retract_matches
 from fragmill.runtime import open_session
-from fragmill.sinks.table import StoredTable
+from fragmill.sinks.table import TARGET_FILE_BYTES, StoredTable
 from fragmill.sinks.warehouse import Warehouse
 from fragmill.sources.decoding import decode_recordings
-from fragmill.sources.manifest import find_recordings, list_files, with_folder_sizes
+from fragmill.sources.manifest import find_recordings, list_files, with_content, with_folder_sizes
+from fragmill.sources.recordings import decode_to_folder
 from fragmill.sources.schemas import SchemaError
-from fragmill.sources.telemetry import read_tables
+from fragmill.sources.telemetry import read_tables, table_path
 from fragmill.streaming import combat, kills
 from fragmill.streaming.feeds import Feed
 from fragmill.streaming.warehouse import stream_warehouse_load
@@ -75,7 +78,7 @@ STREAMS = {
 FOLDERS = {
     "input": "the telemetry folder",
     "warehouse": "the warehouse folder",
-    "recordings": "the folder that holds the tournament folders",
+    "recordings": "a tournament folder, or for find and decode a folder of them",
     "model": "the folder in which the model is stored",
     "output": "the folder to write to",
     "table": "the folder of one stored table",
@@ -88,10 +91,19 @@ def find(spark: SparkSession, args: Namespace) -> None:
 
 
 def decode(spark: SparkSession, args: Namespace) -> None:
-    """Decode recordings into a new telemetry folder, and show the files that failed."""
+    """Decode recordings into a new telemetry folder, and say how many failed."""
     manifest = list_files(spark, args.recordings)
-    report = decode_recordings(manifest, args.recordings, args.decoder, args.output)
-    report.where("NOT decoded").show(truncate=False)
+    if args.decoder:
+        report = decode_recordings(manifest, args.decoder, args.output, dict(args.extra))
+    else:
+        report = decode_to_folder(with_content(manifest), args.output)
+    n_failed, stored = report.where("NOT decoded").count(), table_path(args.output, "decoding")
+    print(f"{n_failed} of {report.count()} recordings failed; {stored} has every reason.")
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Decode the recordings of one tournament folder and load them, skipping bad files."""
+    _report(ingest_folder(spark, args.recordings, args.warehouse, _settings(args)))
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -148,11 +160,21 @@ def score(spark: SparkSession, args: Namespace) -> None:
     _deliver(model.score(examples, args.model), args.output)
 
 
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Delete matches from the warehouse, and keep later loads from bringing them back."""
+    named = spark.createDataFrame([(key,) for key in args.keys], "match_key string")
+    retract_matches(spark, args.warehouse, named)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a stored table as one part, and list the folders that may then be deleted."""
-    table = StoredTable(spark, args.table)
-    table.compact()
-    for folder in table.unused_folders():
+    """Merge the files of a warehouse or one table, and list the folders that may be deleted."""
+    if args.warehouse:
+        released = compact_warehouse(spark, args.warehouse, args.target_mib << 20)
+    else:
+        table = StoredTable(spark, args.table)
+        table.compact(args.target_mib << 20)
+        released = table.unused_folders()
+    for folder in released:
         print(folder)
 
 
@@ -184,8 +206,10 @@ def build_parser() -> ArgumentParser:
             options.add_argument(f"--{folder}", required=True, metavar="DIR", help=FOLDERS[folder])
         return options
 
-    def loading(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        options = command(run, "input", "warehouse")
+    def loading(
+        run: Callable[[SparkSession, Namespace], None], source: str = "input"
+    ) -> ArgumentParser:
+        options = command(run, source, "warehouse")
         options.add_argument("--half-length", type=int, default=DEFAULT_SETTINGS.half_length)
         options.add_argument("--team-size", type=int, default=DEFAULT_SETTINGS.team_size)
         options.add_argument("--smoke-radius", type=float, default=DEFAULT_SETTINGS.smoke_radius)
@@ -205,9 +229,19 @@ def build_parser() -> ArgumentParser:
 
     commands.add_parser("list", help="List the named queries.")
     showing(command(find, "recordings"))
-    command(decode, "recordings", "output").add_argument(
-        "--decoder", required=True, type=pkgutil.resolve_name, metavar="MODULE:FUNCTION"
+    decoding = command(decode, "recordings", "output")
+    decoding.add_argument(
+        "--decoder", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="for other formats"
     )
+    decoding.add_argument(
+        "--extra",
+        action="append",
+        nargs=2,
+        default=[],
+        metavar=("TABLE", "COLUMNS"),
+        help='further columns that the decoder yields, such as: kills "penetrated bigint"',
+    )
+    loading(ingest, "recordings")
     command(validate, "input", "output")
     loading(load).add_argument("--tournament", help="load only this tournament folder")
     loading(reload)
@@ -216,7 +250,13 @@ def build_parser() -> ArgumentParser:
     showing(command(sql, "warehouse")).add_argument("statement")
     command(train, "input", "model").add_argument("name", choices=MODELS)
     showing(command(score, "input", "model")).add_argument("name", choices=MODELS)
-    command(compact, "table")
+    command(retract, "warehouse").add_argument("keys", nargs="+", metavar="MATCH_KEY")
+
+    compacting = command(compact)
+    compacting.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20)
+    place = compacting.add_mutually_exclusive_group(required=True)
+    for folder in ("warehouse", "table"):
+        place.add_argument(f"--{folder}", metavar="DIR", help=FOLDERS[folder])
 
     streaming = command(stream, "input", "output")
     streaming.add_argument("name", choices=STREAMS)

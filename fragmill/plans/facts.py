@@ -7,9 +7,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from fragmill.functions.names import quoted
 from fragmill.rules import HALF_LENGTH, SMOKE_RADIUS, TEAM_SIZE
 from fragmill.runtime import concurrently, materialize
-from fragmill.sources.telemetry import Telemetry
+from fragmill.sources.events import AIM_PROPERTIES
+from fragmill.sources.schemas import SCHEMAS
+from fragmill.sources.telemetry import Telemetry, narrow_equipment
 from fragmill.tables.cleaning import DROPPED_COLUMNS, clean
 from fragmill.tables.grenades import detonations, flashbangs, he_grenades
 from fragmill.tables.kills import entry_kills, game_state
@@ -17,6 +20,17 @@ from fragmill.tables.matches import stamp_match_id
 from fragmill.tables.rounds import enriched_rounds
 from fragmill.tables.shots import opponent_damage, shots
 
+STAMPED_INPUTS = ("rounds", "event_log", *DROPPED_COLUMNS)
+
+# All that a load reads of the raw tables that it does not read whole.
+READ_COLUMNS = {
+    "ticks": ("seq", "round_num", "tick", "side", "team_clan_name", "current_equip_value"),
+    "player_state": ("tick", "name", "team_name", *AIM_PROPERTIES),
+}
+
+# Columns that other tables are derived from before they are dropped.
+DROPPED_AFTER_USE = {"kills": ("attacker_side", "victim_side")}
+
 
 @dataclass(frozen=True)
 class LoadSettings:
@@ -35,36 +49,72 @@ class LoadSettings:
         if unknown:
             raise ValueError(f"Columns can be dropped from {list(DROPPED_COLUMNS)}, not {unknown}")
 
+    @property
+    def optional_columns(self) -> dict[str, set[str]]:
+        """The columns that telemetry may lack, which are then stored as nulls.
+
+        A column that is declared only so that it can be dropped is required only while the drop
+        list in force names it.
+        """
+        return {
+            table: set(DROPPED_COLUMNS[table])
+            - {*map(str.lower, dropped), *DROPPED_AFTER_USE.get(table, ())}
+            for table, dropped in self.dropped_columns.items()
+        }
+
+    def required_columns(self, table: str) -> list[str]:
+        """The columns of a raw table that the twelve tables keep, derive from or drop."""
+        used = READ_COLUMNS.get(table, SCHEMAS[table].names)
+        dropped = map(str.lower, self.dropped_columns.get(table, ()))
+        return sorted({*used, *dropped} - self.optional_columns.get(table, set()))
+
 
 DEFAULT_SETTINGS = LoadSettings()
 
 
+def accepted_inputs(raw: Telemetry, accepted: DataFrame) -> Telemetry:
+    """The raw tables that stored rows come from, cut down to `accepted` and stamped with its ids.
+
+    The others serve only for lookups, by steps that no value can make fail. So nothing that
+    another match holds can stop a load, and the largest tables need no further shuffle.
+    """
+    return {name: stamp_match_id(raw[name], accepted) for name in STAMPED_INPUTS}
+
+
 def fact_tables(
     raw: Telemetry,
     sightings: DataFrame,
     accepted: DataFrame,
     settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> dict[str, DataFrame]:
-    """Every table but `matches`, for the `accepted` matches and stamped with their ids.
+    """Every table but `matches`, for the `accepted` matches and with their ids as the last column.
 
-    The hits and the detonations each feed two tables and take a shuffle of a large state table to
-    work out, so they are computed once, here. The tables themselves are left lazy.
+    What feeds several tables is computed once, here: the stamped rounds and kills, and the hits and
+    detonations, which take a shuffle of a large state table. The tables themselves are left lazy.
     """
-    rounds, kills = raw["rounds"], raw["kills"]
-    events, players, world = raw["event_log"], raw["player_state"], raw["world_state"]
-    damage, detonated = concurrently(
-        accepted.sparkSession,
-        lambda shared: materialize(shared, "shared-events"),
-        [opponent_damage(events, players), detonations(events, world)],
+    stamped = accepted_inputs(raw, accepted)
+    events, players, world = stamped["event_log"], raw["player_state"], raw["world_state"]
+    shared = [
+        stamped["rounds"],
+        stamped["kills"],
+        opponent_damage(events, players),
+        detonations(events, world),
+    ]
+    rounds, stamped["kills"], damage, detonated = concurrently(
+        accepted.sparkSession, lambda rows: materialize(rows, "shared-rows"), shared
     )
+    ticks = narrow_equipment(raw["ticks"])
     facts = {
-        "rounds": enriched_rounds(rounds, raw["ticks"], events, sightings, settings.half_length),
-        "game_state": game_state(rounds, kills, settings.team_size),
-        "entry_kills": entry_kills(kills, rounds),
+        "rounds": enriched_rounds(rounds, ticks, raw["event_log"], sightings, settings.half_length),
+        "game_state": game_state(rounds, stamped["kills"], settings.team_size),
+        "entry_kills": entry_kills(stamped["kills"], rounds),
         "shots": shots(events, players, world, damage),
-        "he_grenades": he_grenades(detonated, damage, raw["smokes"], settings.smoke_radius),
+        "he_grenades": he_grenades(detonated, damage, stamped["smokes"], settings.smoke_radius),
         "flashbangs": flashbangs(detonated),
     }
     for name in DROPPED_COLUMNS:
-        facts[name] = clean(raw[name], name, settings.dropped_columns.get(name))
-    return {name: stamp_match_id(rows, accepted) for name, rows in facts.items()}
+        facts[name] = clean(stamped[name], name, settings.dropped_columns.get(name))
+    return {
+        name: rows.select(*quoted(rows.drop("match_id").columns), "match_id")
+        for name, rows in facts.items()
+    }

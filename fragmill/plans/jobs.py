@@ -26,7 +26,7 @@ def build_warehouse(
     settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> LoadSummary:
     """Load every listed recording that the warehouse lacks. This also resumes a stopped load."""
-    telemetry = read_telemetry(spark, input_dir)
+    telemetry = read_telemetry(spark, input_dir, settings.optional_columns)
     recordings = find_recordings(telemetry["manifest"])
     return load_recordings(telemetry, recordings, Warehouse(spark, warehouse_dir), settings)
 
@@ -39,7 +39,7 @@ def load_tournament(
     settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> LoadSummary:
     """Append the recordings of one tournament folder. Running it again adds nothing."""
-    telemetry = read_telemetry(spark, input_dir)
+    telemetry = read_telemetry(spark, input_dir, settings.optional_columns)
     recordings = find_recordings(telemetry["manifest"]).where(F.col("tournament_id") == tournament)
     return load_recordings(telemetry, recordings, Warehouse(spark, warehouse_dir), settings)
 
@@ -51,7 +51,7 @@ def reload_matches(
     settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> LoadSummary:
     """Replace or insert the recordings that `input_dir` lists, leaving all others untouched."""
-    telemetry = read_telemetry(spark, input_dir)
+    telemetry = read_telemetry(spark, input_dir, settings.optional_columns)
     recordings = find_recordings(telemetry["manifest"])
     return reload_recordings(telemetry, recordings, Warehouse(spark, warehouse_dir), settings)
 
@@ -76,7 +76,7 @@ def trial_load(
     contents = files.list_names(spark, trial_dir)
     if contents and TRIAL_MARKER not in contents:
         raise FileExistsError(f"{trial_dir} is not empty and is not a trial warehouse")
-    telemetry = read_telemetry(spark, input_dir)
+    telemetry = read_telemetry(spark, input_dir, settings.optional_columns)
     files.touch(spark, f"{trial_dir}/{TRIAL_MARKER}")
     recordings = trial_recordings(telemetry["manifest"], n)
     return replace_warehouse(telemetry, recordings, Warehouse(spark, trial_dir), settings)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragmill.operators.joins import lookup
+from fragmill.operators.pruning import in_key_ranges
 from fragmill.plans.facts import DEFAULT_SETTINGS, LoadSettings, fact_tables
 from fragmill.runtime import materialize
 from fragmill.sinks.bundles import append_tables, check_tables, replace_tables, upsert_tables
@@ -27,9 +27,6 @@ from fragmill.tables.teams import clan_sightings
 
 log = logging.getLogger(__name__)
 
-# Up to this many keys are a few megabytes, which Spark broadcasts to filter every scan in place.
-MAX_FILTER_KEYS = 100_000
-
 
 class LoadSummary(NamedTuple):
     """How many recordings a load stored, and how many it had to reject."""
@@ -40,7 +37,7 @@ class LoadSummary(NamedTuple):
 
 @dataclass(frozen=True)
 class Delivery:
-    """Recordings that have been checked, with the telemetry narrowed down to them."""
+    """Recordings that have been checked, with the telemetry in their ranges of keys."""
 
     raw: Telemetry
     sightings: DataFrame
@@ -56,9 +53,7 @@ def load_recordings(
 ) -> LoadSummary:
     """Add those of `recordings` that the warehouse lacks, finishing any that were interrupted."""
     complete, ledger = warehouse.table("matches"), warehouse.table("match_ids")
-    for taken_care_of in (complete, warehouse.table("open_reloads")):
-        if taken_care_of.exists():
-            recordings = recordings.join(taken_care_of.read(), "match_key", "left_anti")
+    recordings = pending_recordings(recordings, warehouse)
     all_new = not ledger.exists() or recordings.join(ledger.read(), "match_key").isEmpty()
 
     delivery = check_delivery(telemetry, recordings)
@@ -82,8 +77,9 @@ def reload_recordings(
     A match keeps its id, and one that is now rejected keeps its old rows. While its rows are being
     replaced, a match stands in `open_reloads` instead of `matches`, so that no ordinary load takes
     a mix of old and new rows for complete. A stopped reload is repaired by running it again.
+    Retracted matches are skipped.
     """
-    delivery = check_delivery(telemetry, recordings)
+    delivery = check_delivery(telemetry, _not_in(recordings, warehouse, "retractions"))
     record_rejects(delivery, warehouse)
     accepted = issue_ids(delivery, warehouse)
     facts = fact_tables(delivery.raw, delivery.sightings, accepted, settings)
@@ -113,6 +109,7 @@ def replace_warehouse(
         "match_ids": accepted.select("match_key", "match_id"),
         "rejects": rejections(delivery.checked),
         "open_reloads": accepted.select("match_key").limit(0),
+        "retractions": accepted.select("match_key").limit(0),
     }
     complete = warehouse.table("matches")
     if complete.exists():
@@ -122,14 +119,27 @@ def replace_warehouse(
     return delivery.summary
 
 
+def pending_recordings(recordings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Those of `recordings` that are neither stored, nor being reloaded, nor retracted."""
+    return _not_in(recordings, warehouse, "matches", "open_reloads", "retractions")
+
+
 def check_delivery(telemetry: Telemetry, recordings: DataFrame) -> Delivery:
-    """Validate `recordings`, keeping the one pass over `ticks` that it takes for later steps."""
-    raw = _narrow_to(telemetry, recordings)
+    """Validate `recordings`, keeping the one pass over `ticks` that it takes for later steps.
+
+    Rejected recordings are checked again by every load, in case they were mended. That reads their
+    headers and snapshots, but none of their other tables.
+    """
+    is_near = in_key_ranges(recordings)
+    raw = {name: telemetry[name].where(is_near) for name in MATCH_TABLES}
     sightings = materialize(clan_sightings(raw["ticks"]), "sightings")
     checked = materialize(check_recordings(recordings, raw["headers"], sightings), "checked")
     is_sound = F.size("reasons") == 0
     summary = LoadSummary(*checked.agg(F.count_if(is_sound), F.count_if(~is_sound)).first())
     log.info("Loading %d recordings; skipping %d, as the rejects table will explain", *summary)
+    if summary.n_rejected:
+        is_near_sound = in_key_ranges(checked.where(is_sound))
+        raw = {name: telemetry[name].where(is_near_sound) for name in MATCH_TABLES}
     return Delivery(raw, sightings, checked, summary)
 
 
@@ -150,18 +160,8 @@ def issue_ids(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     return accepted
 
 
-def _narrow_to(telemetry: Telemetry, recordings: DataFrame) -> Telemetry:
-    """Spare the load most rows of other matches; stamping the ids removes the rest.
-
-    The range of keys reaches the Parquet scan, which is all that one tournament needs. Keys that
-    are thinly scattered over their range are also filtered exactly, unless they are so many that
-    this would cost every table another shuffle.
-    """
-    keys = recordings.select("match_key")
-    least, greatest, n_keys = keys.agg(F.min("match_key"), F.max("match_key"), F.count("*")).first()
-    in_range = F.col("match_key").between(least, greatest)
-    narrowed = {name: telemetry[name].where(in_range) for name in MATCH_TABLES}
-    if n_keys > MAX_FILTER_KEYS or 2 * n_keys >= narrowed["headers"].count():
-        return narrowed
-    keys = materialize(keys, "recording-keys")
-    return {name: lookup(rows, keys, ["match_key"], "left_semi") for name, rows in narrowed.items()}
+def _not_in(recordings: DataFrame, warehouse: Warehouse, *tables: str) -> DataFrame:
+    for table in map(warehouse.table, tables):
+        if table.exists():
+            recordings = recordings.join(table.read(), "match_key", "left_anti")
+    return recordings

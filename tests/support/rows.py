@@ -50,6 +50,8 @@ def write_telemetry(folder: Path, **rows: Sequence[Mapping]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
         pq.write_table(arrow_table(table, rows.get(table, [])), folder / f"{table}.parquet")
+    no_files = {"path": "utf8", "modification_time": "timestamp[us]", "content": "binary"}
+    pq.write_table(pa.schema(no_files).empty_table(), folder / "recordings.parquet")
     return str(folder)
 
 

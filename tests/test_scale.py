@@ -18,7 +18,7 @@ from fragmill.plans import jobs
 from fragmill.tables.grenades import smoke_pops
 from fragmill.tables.kills import with_players_alive
 from fragmill.tables.rounds import query_round_equipment
-from tests.support.rows import at, kill, values
+from tests.support.rows import at, kill, values, write_matches
 
 BATCH_QUERIES = [name for name in named_queries() if not name.startswith("stream_")]
 
@@ -77,6 +77,43 @@ def test_a_tournament_load_pushes_its_keys_into_every_scan(
         assert scans and all("GreaterThanOrEqual(match_key,5000/" in scan for scan in scans)
 
 
+def test_a_routine_load_reads_nothing_between_its_tournaments(spark, tmp_path, written_plans):
+    old, warehouse = ["c/1.dem", "m/1.dem", "x/1.dem"], str(tmp_path / "warehouse")
+    jobs.build_warehouse(spark, write_matches(tmp_path / "old", old, ["m/bad.dem"]), warehouse)
+    written_plans.clear()
+    grown = write_matches(tmp_path / "grown", ["a/1.dem", *old, "z/1.dem"], ["m/bad.dem"])
+    assert jobs.build_warehouse(spark, grown, warehouse) == (2, 1)
+
+    def pushed_ranges(table: str) -> set[tuple[str, str]]:
+        scans = scans_of(table, "".join(written_plans))
+        pattern = r"GreaterThanOrEqual\(match_key,(.*?)\),LessThanOrEqual\(match_key,(.*?)\)"
+        assert scans and all(re.search(pattern, scan) for scan in scans)
+        return set(re.findall(pattern, "".join(scans)))
+
+    new = {("a/1.dem", "a/1.dem"), ("z/1.dem", "z/1.dem")}
+    assert pushed_ranges("ticks") == {*new, ("m/bad.dem", "m/bad.dem")}
+    for table in ("rounds", "kills", "damages", "event_log", "player_state", "world_state"):
+        assert pushed_ranges(table) == new
+
+
+@pytest.mark.usefixtures("no_broadcasts", "written_plans")
+@pytest.mark.parametrize(
+    ("name", "log_scans", "state_scans"),
+    [
+        ("opponent_damage", 1, 1),
+        ("shots", 2, 2),
+        ("weapon_accuracy", 2, 2),
+        ("select_events", 3, 2),
+    ],
+)
+def test_hits_and_their_teams_are_read_once(spark, tiny_dir, name, log_scans, state_scans):
+    result = named_queries()[name](spark, tiny_dir)
+    result.collect()
+    plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert len(scans_of("event_log", plan)) == log_scans
+    assert len(scans_of("player_state", plan)) == state_scans
+
+
 @pytest.mark.usefixtures("no_broadcasts", "written_plans")
 def test_snapshots_are_pruned_and_summed_before_they_are_shuffled(spark, tiny_dir):
     plan = plan_of(query_round_equipment(spark, tiny_dir))

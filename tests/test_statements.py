@@ -9,11 +9,13 @@ from tests.support.sql import assert_same_rows, expected
 
 STATED = [name for name in named_queries() if name in statement_files()]
 
-# Estimates, iterations and models, which have tests of their own kind.
+# Estimates, iterations, models and decoding, which have tests of their own kind.
 UNSTATED = {
     "approx_active_players",
     "approx_hit_distances",
+    "decode_recordings",
     "duel_rank",
+    "ingest_folder",
     "live_win_probability",
     "place_model",
     "player_styles",

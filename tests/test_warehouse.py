@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from fragmill.catalog import with_used_statements
 from fragmill.plans import jobs
-from fragmill.plans.facts import LoadSettings
+from fragmill.plans.facts import LoadSettings, accepted_inputs
 from fragmill.plans.load import check_delivery
+from fragmill.plans.upkeep import compact_warehouse, retract_matches, storage_report
 from fragmill.sinks.table import StoredTable
 from fragmill.sinks.warehouse import WAREHOUSE_TABLES, Warehouse
 from fragmill.sources.manifest import find_recordings
 from fragmill.sources.schemas import SchemaError
 from fragmill.sources.telemetry import read_telemetry
-from tests.support.rows import MATCH, arrow_table, kill, values, write_matches
+from fragmill.tables.matches import matches
+from tests.support.rows import MATCH, arrow_table, kill, values, write_matches, write_telemetry
 from tests.support.sql import assert_same_rows, expected, run_sql
 
 STATEMENT_OF_TABLE = {
@@ -69,6 +71,12 @@ def test_a_resumed_load_stores_matches_and_rejects_once(resumed, damaged_dir):
     assert_same_rows(resumed.read("rejects"), expected("rejected_matches", damaged_dir))
 
 
+def test_stored_files_are_sorted_by_match(resumed):
+    for file in (file for table in WAREHOUSE_TABLES for file in resumed.read(table).inputFiles()):
+        keys = pq.read_table(file, columns=["match_key"])["match_key"].to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_tournament_loads_add_only_what_is_new_or_mended(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     first = write_matches(tmp_path / "first", ["a/2.dem", "ab/1.dem"], broken=["a/1.dem"])
@@ -138,7 +146,73 @@ def test_scattered_recordings_are_filtered_before_any_table_is_derived(spark, tm
     keys = [f"a/{n}.dem" for n in range(9)]
     telemetry = read_telemetry(spark, write_matches(tmp_path, keys))
     ends = find_recordings(telemetry["manifest"]).where(F.col("match_key").isin(keys[0], keys[-1]))
-    assert values(check_delivery(telemetry, ends).raw["rounds"], "match_key") == [keys[0], keys[-1]]
+    delivery = check_delivery(telemetry, ends)
+    inputs = accepted_inputs(delivery.raw, matches(delivery.checked))
+    assert values(inputs["rounds"], "match_key") == [keys[0], keys[-1]]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    ("state", "n_other_headers"), [("unlisted", 0), ("unlisted", 5), ("rejected", 0), ("sound", 0)]
+)
+def test_a_match_with_absurd_numbers_stops_no_load(spark, tmp_path, state, n_other_headers):
+    keys, absurd, huge = ["a/1.dem", "a/5.dem", "a/9.dem"], {"match_key": "a/5.dem"}, 2**63 - 1
+    others = [f"a/4-{n}.dem" for n in range(n_other_headers)]
+    hurt = {"event_name": "player_hurt", "attacker_name": "A", "user_name": "B", "dmg_health": huge}
+    overflowing = [{**absurd, "side": "t", "current_equip_value": huge}] * 2 * (state != "sound")
+    delivery = write_telemetry(
+        tmp_path / "delivery",
+        manifest=[{"path": f"/demos/{k}"} for k in (keys[::2] if state == "unlisted" else keys)],
+        headers=[{"match_key": key, "map_name": "dust"} for key in keys + others],
+        ticks=[{"match_key": k, "team_clan_name": c} for k in keys for c in "AB"] + overflowing,
+        rounds=[{"match_key": key, "freeze_end": -huge} for key in keys],
+        kills=[{**absurd, "tick": huge}],
+        event_log=[absurd | event for event in (hurt, hurt, {"event_name": "flashbang_detonate"})],
+        player_state=[{**absurd, "name": name, "team_name": name} for name in "AB"],
+        world_state=[{**absurd, "total_rounds_played": huge}],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    jobs.build_warehouse(spark, delivery, warehouse.root)
+    loaded = keys if state == "sound" else keys[::2]
+    assert values(warehouse.read("rounds"), "match_key") == loaded
+
+
+def test_only_the_drop_list_in_force_requires_an_unused_column(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    delivery = write_matches(tmp_path / "delivery", [MATCH])
+    pq.write_table(arrow_table("kills", [{}]).drop(["wipe"]), f"{delivery}/kills.parquet")
+    with pytest.raises(SchemaError, match="wipe"):
+        jobs.build_warehouse(spark, delivery, warehouse.root)
+    keeping_all = LoadSettings(dropped_columns={"kills": []})
+    assert "victim_side" in keeping_all.required_columns("kills")
+    jobs.build_warehouse(spark, delivery, warehouse.root, keeping_all)
+    assert values(warehouse.read("kills"), "match_key", "wipe") == [(MATCH, None)]
+
+
+def test_a_retraction_survives_a_stop_later_loads_and_compaction(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    keys = ["a/1.dem", "a/2.dem", "b/1.dem"]
+    delivery = write_matches(tmp_path / "in", keys, kills=[{"match_key": key} for key in keys * 2])
+    jobs.load_tournament(spark, delivery, "a", warehouse.root)
+    named = spark.createDataFrame([("a/1.dem",), ("b/1.dem",), ("A/2.dem",)], "match_key string")
+
+    with failing_at("upsert", "kills"):
+        retract_matches(spark, warehouse.root, named)
+    assert values(warehouse.read("matches"), "match_key") == ["a/2.dem"]
+    retract_matches(spark, warehouse.root, named)
+    files = sorted(tmp_path.rglob("*"))
+    for again in (named, named.limit(0)):
+        retract_matches(spark, warehouse.root, again)
+    assert sorted(tmp_path.rglob("*")) == files
+
+    with failing_at("replace", "kills"):
+        compact_warehouse(spark, warehouse.root)
+    assert compact_warehouse(spark, warehouse.root)
+    assert set(values(storage_report(warehouse), "n_files")) == {1}
+
+    assert jobs.build_warehouse(spark, delivery, warehouse.root) == (1, 0)
+    ids = ["a-dust-A-vs-B-0002", "b-dust-A-vs-B-0001"]
+    assert values(warehouse.read("kills"), "match_id") == sorted(ids * 2)
 
 
 def test_undeclared_columns_reach_the_warehouse_even_with_dots_in_their_names(spark, tmp_path):
