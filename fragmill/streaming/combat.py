@@ -93,13 +93,14 @@ def stream_firefights(feed: Feed, output_dir: str, quiet_ticks: int = QUIET_TICK
 
     def store(batch: DataFrame, _: int) -> None:
         changed = materialize(batch, "changed-slots", feed.spark)
-        stored_slots.upsert(changed, ["match_key", "slot"])
-        firefights.upsert(
+        feed.upsert(stored_slots, changed, ["match_key", "slot"])
+        joined_up = (
             stored_slots.read(matches=changed)
             .withColumn("block", clock_block("first"))
             .transform(runs, ["match_key"], "block", ["n_hits", "damage"], max_gap=quiet_ticks - 1)
             .withColumnsRenamed({"first": "first_tick", "last": "last_tick"})
         )
+        feed.upsert(firefights, joined_up)
 
     query = feed.start(slots.writeStream.outputMode("update").foreachBatch(store), output_dir)
     return LiveTable(query, lambda: read_or_empty(firefights, FIREFIGHT_COLUMNS))

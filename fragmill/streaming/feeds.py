@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from fragmill.runtime import is_single_machine
 from fragmill.sinks import files
-from fragmill.sinks.table import StoredTable
+from fragmill.sinks.table import MATCH_KEY, MAX_LIVE_PARTS, StoredTable
+from fragmill.sources.footers import with_files_checked
 from fragmill.sources.schemas import SCHEMAS
 from fragmill.sources.telemetry import read_table, table_path
 
@@ -38,9 +39,13 @@ class Feed:
     input_dir: str
     files_per_batch: int | None = None
     interval: str | None = None
+    max_parts: int = MAX_LIVE_PARTS
 
     def stream(self, table: str) -> DataFrame:
-        """One raw table as a stream with its declared schema. Files already there are checked."""
+        """One raw table as a stream with its declared schema.
+
+        Files already there are checked now. One that arrives without a column fails its batch.
+        """
         path = table_path(self.input_dir, table)
         declared = self.spark.read.schema(SCHEMAS[table])
         if files.exists(self.spark, path) and declared.parquet(path).inputFiles():
@@ -49,7 +54,13 @@ class Feed:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(table_path(self.input_dir, f"{{{table}}}"))
+        rows = reader.parquet(table_path(self.input_dir, f"{{{table}}}"))
+        return rows if files.is_file(self.spark, path) else with_files_checked(rows)
+
+    def upsert(self, table: StoredTable, batch: DataFrame, key: Sequence[str] = MATCH_KEY) -> None:
+        """Store a batch, and keep the table to `max_parts` however long the stream runs."""
+        table.upsert(batch, key)
+        table.merge_recent_parts(self.max_parts)
 
     def start(self, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
         """Start `writer`, with its offsets and state kept in `output_dir`."""
@@ -91,7 +102,7 @@ def keep_upserting(
     """
     table = StoredTable(feed.spark, result_path(output_dir))
     writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: table.upsert(batch, key)
+        lambda batch, _: feed.upsert(table, batch, key)
     )
     return LiveTable(feed.start(writer, output_dir), lambda: read_or_empty(table, updates.schema))
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.functions.game import ROUND_KEY, is_between_enemies
+from fragmill.operators.pruning import rows_of_matches
 from fragmill.operators.reshape import rows_of
 from fragmill.rules import CT, TEAM_SIZE, T
-from fragmill.runtime import scratch_path
+from fragmill.runtime import materialize, scratch_path
+from fragmill.sinks.table import StoredTable
 from fragmill.sources.telemetry import read_table
-from fragmill.streaming.feeds import Feed, LiveTable, keep_upserting
+from fragmill.streaming.feeds import Feed, LiveTable, keep_upserting, read_or_empty, result_path
 from fragmill.tables.kills import KILL_ORDER, loss_of, with_ticks_after_freeze
 
 # Rows equal in these columns are one kill that was logged more than once.
@@ -37,7 +39,10 @@ def stream_game_state(feed: Feed, output_dir: str, team_size: int = TEAM_SIZE) -
 
 
 def stream_entry_kills(feed: Feed, output_dir: str) -> LiveTable:
-    """Keep each round's earliest kill so far; an earlier one that arrives late takes its place."""
+    """Keep each round's earliest kill so far; an earlier one that arrives late takes its place.
+
+    A batch reads the rounds of its own matches only.
+    """
     details = ("attacker_name", "attacker_side", "victim_name", "weapon")
     earliest = (
         feed.stream("kills")
@@ -46,10 +51,17 @@ def stream_entry_kills(feed: Feed, output_dir: str) -> LiveTable:
         .select(*ROUND_KEY, "kill.*")
     )
     rounds = read_table(feed.spark, feed.input_dir, "rounds")
-    entries = with_ticks_after_freeze(earliest, rounds).select(
-        *ROUND_KEY, "seq", "tick", *details, "ticks_after_freeze"
-    )
-    return keep_upserting(feed, entries, ROUND_KEY, output_dir)
+    table = StoredTable(feed.spark, result_path(output_dir))
+
+    def store(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch, "changed-entries", feed.spark)
+        entries = with_ticks_after_freeze(changed, rows_of_matches(rounds, changed))
+        feed.upsert(table, entries.select(*columns), ROUND_KEY)
+
+    columns = (*ROUND_KEY, "seq", "tick", *details, "ticks_after_freeze")
+    schema = with_ticks_after_freeze(earliest, rounds).select(*columns).schema
+    query = feed.start(earliest.writeStream.outputMode("update").foreachBatch(store), output_dir)
+    return LiveTable(query, lambda: read_or_empty(table, schema))
 
 
 def stream_player_totals(feed: Feed, output_dir: str) -> LiveTable:

@@ -15,6 +15,9 @@ from fragmill.streaming.feeds import Feed, LiveTable, read_or_empty
 
 REPORTED_TABLES = ("rounds", "game_state", "he_grenades")
 
+# These are kept to a few parts. The fact tables are only appended to, until they are compacted.
+READ_BY_EVERY_BATCH = ("matches", "match_ids", "rejects")
+
 
 def stream_warehouse_load(
     feed: Feed, warehouse_dir: str, settings: LoadSettings = DEFAULT_SETTINGS
@@ -28,7 +31,10 @@ def stream_warehouse_load(
 
     def load(batch: DataFrame, _: int) -> None:
         arrivals = materialize(batch, "arrivals", spark)
-        load_recordings(read_telemetry(spark, feed.input_dir), arrivals, warehouse, settings)
+        telemetry = read_telemetry(spark, feed.input_dir, settings.optional_columns)
+        load_recordings(telemetry, arrivals, warehouse, settings)
+        for name in READ_BY_EVERY_BATCH:
+            warehouse.table(name).merge_recent_parts(feed.max_parts)
 
     def report() -> DataFrame:
         loaded, rejected = (

@@ -111,3 +111,31 @@ def test_a_feed_that_lacks_a_column_does_not_start(spark, tmp_path):
     deliver(tmp_path, "kills", arrow_table("kills", [{}]).drop(["victim_side"]))
     with pytest.raises(SchemaError, match="victim_side"):
         Feed(spark, str(tmp_path)).stream("kills")
+
+
+def test_a_late_file_that_lacks_a_column_fails_its_batch(spark, tmp_path):
+    kills = arrow_table("kills", [kill("t1", "ct1")])
+    deliver(tmp_path, "kills", kills)
+    live = stream_game_state(Feed(spark, str(tmp_path), interval="0 seconds"), f"{tmp_path}/out")
+    try:
+        live.query.processAllAvailable()
+        deliver(tmp_path, "kills", kills.drop(["victim_side"]))
+        with pytest.raises(StreamingQueryException, match="2.parquet lacks .* victim_side"):
+            live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+    assert values(live.read(), "ct_alive", "n_kills") == [(4, 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "wanted"),
+    [(stream_firefights, "damages", "n_hits", 5), (stream_entry_kills, "kills", "tick", -4)],
+)
+def test_many_batches_leave_few_live_parts(spark, tmp_path, job, table, column, wanted):
+    deliver(tmp_path, "rounds", arrow_table("rounds", [{}]))
+    for seq in range(5):
+        deliver(tmp_path, table, arrow_table(table, [kill("t1", "ct1", seq=seq, tick=-seq)]))
+    feed = Feed(spark, str(tmp_path), files_per_batch=1, max_parts=2)
+    result = job(feed, f"{tmp_path}/out").result()
+    assert values(result, column) == [wanted]
+    assert len({Path(file).parent for file in result.inputFiles()}) <= 2
