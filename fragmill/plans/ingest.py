@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fragmill.operators.joins import lookup, stack
 from fragmill.plans.facts import DEFAULT_SETTINGS, LoadSettings
 from fragmill.plans.load import LoadSummary, load_recordings, pending_recordings
-from fragmill.runtime import scratch_path
+from fragmill.runtime import materialize, scratch_path
 from fragmill.sinks.warehouse import Warehouse
 from fragmill.sources.manifest import (
     RECORDINGS_ROOT,
@@ -24,8 +24,14 @@ from fragmill.tables.cleaning import DROPPED_COLUMNS
 def ingest_folder(
     spark: SparkSession, folder: str, warehouse_dir: str, settings: LoadSettings = DEFAULT_SETTINGS
 ) -> LoadSummary:
-    """Ingest the `.dem` files that lie directly in `folder`, whose name is the tournament."""
-    return ingest_files(with_content(list_tournament(spark, folder)), warehouse_dir, settings)
+    """Ingest the `.dem` files that lie directly in `folder`, whose name is the tournament.
+
+    Files that the warehouse already holds are not opened.
+    """
+    listed = materialize(list_tournament(spark, folder), "listed-files")
+    pending = pending_recordings(find_recordings(listed), Warehouse(spark, warehouse_dir))
+    files = with_content(listed.join(pending, "path", "left_semi"))
+    return ingest_files(files, warehouse_dir, settings)
 
 
 def ingest_files(
