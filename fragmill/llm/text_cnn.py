@@ -1,9 +1,9 @@
 """A convolutional text classifier in NumPy (Kim, 2014), over hashed word embeddings.
 
-A word's embedding is the sum of five rows, found by the hashes of the word and of its first three to
-six letters, so that inflections share what is learnt. Filters one, two and three words wide slide
-over the whole text, max pooling keeps each one's strongest responses, and a logistic layer weighs
-those.
+A word's embedding is a weighted sum of five rows, found by the hashes of the word and of its first
+three to six letters, so that inflections share what is learnt. Filters one, two and three words
+wide slide over the whole text, max pooling keeps each one's strongest responses, and a logistic
+layer weighs those.
 
 With max pooling, a few words decide each text, and a network that starts at random learns each
 example by heart from some rare word. So one dimension of the embeddings starts as the evidence that
@@ -132,13 +132,11 @@ class Network:
         return hidden, (1 + np.tanh((np.tensordot(hidden, self.weights) + self.bias) / 2)) / 2
 
 
-def train_network(
-    rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, evidence: np.ndarray
-) -> Network:
+def train_network(texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray) -> Network:
     """Fit the layers by Adam and the embeddings by plain gradient descent, which spares rare words.
 
-    `evidence` has a value from 0 to 1 for each embedding row after the first. Unless the labels are
-    of both kinds, the network gives every text their smoothed share.
+    Each text is the embedding rows of its words, and `evidence` has a value from 0 to 1 for each
+    row after the first. Unless the labels are of both kinds, every text gets their smoothed share.
     """
     random = np.random.default_rng(0)
     network = _initial_network(evidence, (labels.sum() + 1) / (len(labels) + 2), random)
@@ -153,9 +151,9 @@ def train_network(
     n_passes = -(-n_steps * BATCH_SIZE // len(labels))
     order = np.concatenate([random.permutation(len(labels)) for _ in range(n_passes)])
     for step, batch in enumerate(order[: n_steps * BATCH_SIZE].reshape(n_steps, -1), 1):
-        lengths = bounds[batch + 1] - bounds[batch]
-        texts = rows[ranges(bounds[batch], lengths)], bounds_of(lengths)
-        by_layer, touched, by_row = network.gradients(*texts, labels[batch])
+        chosen = [texts[number] for number in batch]
+        rows, bounds = np.concatenate(chosen), bounds_of([len(text) for text in chosen])
+        by_layer, touched, by_row = network.gradients(rows, bounds, labels[batch])
 
         pace = min(1.0, 2 * (1 - step / (n_steps + 1)))
         np.subtract.at(network.embeddings, touched, (pace * EMBEDDING_RATE * by_row).astype("f4"))

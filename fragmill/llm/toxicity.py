@@ -21,7 +21,7 @@ from fragmill.llm.calibration import calibrate_thresholds
 from fragmill.llm.corpus import hash_sample, read_corpus_table, whole_text, with_fields
 from fragmill.llm.text_cnn import STEM_LETTERS, Network, WordHasher, embedding_rows, train_network
 from fragmill.operators.joins import lookup
-from fragmill.runtime import materialize
+from fragmill.runtime import materialize, release
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -51,15 +51,17 @@ def fit_toxicity_model(
     hash_words = WordHasher()
     known, evidence = _telling_hashes(sample, hash_words)
 
-    def rows_of(texts: pa.Array) -> list:
+    def packed_rows(texts: pa.Array) -> list:
         hashes, bounds = hash_words(texts)
-        return [lists(bounds * len(STEM_LETTERS), embedding_rows(hashes, known).ravel())]
-
-    encoded = with_fields(sample, over_texts(rows_of, "rows array<short>")).drop("text")
-    examples = encoded.toArrow().sort_by("place")
-    rows = pc.list_flatten(examples["rows"]).to_numpy().reshape(-1, len(STEM_LETTERS))
-    bounds = bounds_of(pc.list_value_length(examples["rows"]).to_numpy() // len(STEM_LETTERS))
-    return ToxicityModel(known, train_network(rows, bounds, examples["label"].to_numpy(), evidence))
+        rows = embedding_rows(hashes, known).astype("<i2")
+        return [[rows[low:high].tobytes() for low, high in zip(bounds, bounds[1:])]]
+
+    encoded = with_fields(sample, over_texts(packed_rows, "rows binary"))
+    examples = sorted(encoded.select("place", "label", "rows").collect())
+    release(sample)
+    texts = [np.frombuffer(one.rows, "<i2").reshape(-1, len(STEM_LETTERS)) for one in examples]
+    is_toxic = np.array([one.label for one in examples], bool)
+    return ToxicityModel(known, train_network(texts, is_toxic, evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

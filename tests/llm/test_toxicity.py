@@ -58,7 +58,7 @@ def test_wider_filters_learn_the_order_of_words():
     words[:, 3], words[:, 4] = 1 + labels, 2 - labels
     rows = np.repeat(words.reshape(-1, 1), len(text_cnn.STEM_LETTERS), axis=1)
     bounds = np.arange(len(labels) + 1) * 8
-    network = text_cnn.train_network(rows, bounds[:2001], labels[:2000], np.zeros(20))
+    network = text_cnn.train_network(np.split(rows, 2400)[:2000], labels[:2000], np.zeros(20))
     chances = network.chances(rows, bounds)
     assert ((chances > 0.5) == labels)[2000:].mean() > 0.98
     np.testing.assert_allclose(network.chances(rows, bounds, at_once=7), chances, atol=1e-5)
