@@ -189,8 +189,11 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def shared_buckets(signatures: DataFrame) -> DataFrame:
     """The `node`s of each bucket (`group`) that has several. Of equal buckets one is listed."""
     masks = [~(PLACE_MASK << shift) for shift in PLACE_SHIFTS.tolist()]
+    # The entries are some ten times the size of the signatures, so they need more tasks.
+    n_tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (
-        signatures.select("node", F.posexplode("signature").alias("number", "chunk"))
+        signatures.repartition(n_tasks, "node")
+        .select("node", F.posexplode("signature").alias("number", "chunk"))
         .withColumn("mask", F.explode(F.lit(masks)))
         .select(
             F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("group"),
