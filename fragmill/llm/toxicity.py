@@ -7,12 +7,14 @@ Thresholds are calibrated on all labelled documents.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.llm.arrays import bounds_of
@@ -47,7 +49,8 @@ def fit_toxicity_model(
     fit into `max_bytes`. Null ids and labels are left out, a text that repeats counts once, and it
     is toxic if any label says so. Without labels of both kinds every text gets the same score.
     """
-    sample = materialize(_sample(docs, labels, max_examples, max_bytes), "toxicity-sample")
+    drawn = materialize(_sample(docs, labels, max_examples), "toxicity-sample")
+    sample = _within_bounds(drawn, max_examples, max_bytes)
     hash_words = WordHasher()
     known, evidence = _telling_hashes(sample, hash_words)
 
@@ -58,7 +61,7 @@ def fit_toxicity_model(
 
     encoded = with_fields(sample, over_texts(packed_rows, "rows binary"))
     examples = sorted(encoded.select("place", "label", "rows").collect())
-    release(sample)
+    release(drawn)
     texts = [np.frombuffer(one.rows, "<i2").reshape(-1, len(STEM_LETTERS)) for one in examples]
     is_toxic = np.array([one.label for one in examples], bool)
     return ToxicityModel(known, train_network(texts, is_toxic, evidence))
@@ -133,21 +136,21 @@ def _one_label_each(labels: DataFrame) -> DataFrame:
     return given.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
-    """Distinct texts with their `label` and their `place` in the sample."""
+def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Distinct texts with their `label` and their `place`, which puts them in a random order."""
     thinned = hash_sample(_one_label_each(labels), F.col("doc_id"), 2 * max_examples)
     chosen = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select(_id(), whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("text").agg(F.max("label").alias("label"))
-    in_order = Window.orderBy(F.xxhash64("text"), "text")
-    placed = examples.orderBy(F.xxhash64("text")).limit(max_examples).withColumns(
-        {
-            "place": F.row_number().over(in_order),
-            "bytes_so_far": F.sum(F.octet_length("text")).over(in_order),
-        }
-    )
-    fitting = placed.where(F.col("bytes_so_far") <= max_bytes).drop("bytes_so_far")
-    return fitting.repartition("place")
+    return examples.withColumn("place", F.xxhash64("text"))
+
+
+def _within_bounds(sample: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """The first texts that fit together, leaving out any that would not even fit alone."""
+    usable = sample.where(F.octet_length("text") <= max_bytes)
+    sizes = usable.select("place", F.octet_length("text")).orderBy("place").head(max_examples)
+    n_fitting = bisect_right(list(accumulate(size for _, size in sizes)), max_bytes)
+    return usable.where(F.col("place") <= sizes[n_fitting - 1].place) if sizes else usable
 
 
 def _telling_hashes(sample: DataFrame, hash_words: WordHasher) -> tuple[pa.Array, np.ndarray]:
