@@ -48,7 +48,8 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
         blocks_for(F.sum("weight")).alias("n_blocks"),
         F.ceil(F.count("*") / SCOUTS).alias("per_scout"),
     )
-    home, is_scout = dealt_to("n_blocks", 0), dealt_to("per_scout", 1) == 0
+    home, is_split = dealt_to("n_blocks", 0), F.col("n_blocks") > 1
+    is_scout = is_split & (dealt_to("per_scout", 1) == 0)
     visited = F.when(is_scout, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(home))
     dealt = (
         lookup(members, sizes, ["group"])
@@ -57,7 +58,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
             *members.columns,
             F.xxhash64("group", "block").alias("cell"),
             is_scout.alias("leads"),
-            ((F.col("n_blocks") > 1) & (F.col("block") == home)).alias("is_unfinished"),
+            (is_split & (F.col("block") == home)).alias("is_unfinished"),
         )
     )
     is_link = F.col("node") != F.col("label")

@@ -221,7 +221,8 @@ def _families(
     ).distinct()
     fetched = lookup(texts, members, ["node"]).withColumn("text", whole_text()).distinct()
     weight = F.least(1 + F.floor(F.col("n_shingles") / SHINGLES_PER_WEIGHT), F.lit(block_weight))
-    return _sketched(fetched, similarity).drop("checksum").withColumn("weight", weight)
+    sketched = _sketched(fetched, similarity).where(F.col("n_shingles") > 0)
+    return sketched.drop("checksum").withColumn("weight", weight)
 
 
 def _copy_links(sketches: DataFrame, sets: DataFrame) -> DataFrame:

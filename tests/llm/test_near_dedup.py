@@ -106,3 +106,9 @@ def test_the_query_equals_all_pairs_of_the_sample_corpus(spark, small_dir):
     result = near_dedup.query_near_dedup(spark, small_dir)
     found = by_id(result, "n_shingles", "component_id", "kept")
     assert found == from_all_pairs(sample_texts(small_dir), 4)
+
+
+def test_the_empty_texts_of_repeated_ids_link_nothing(spark):
+    rows = [(1, " ".join(prose(1, 100))), (2, " ".join(prose(1, 114)[14:])), (1, ""), (2, "")]
+    found = find_near_duplicates(documents(spark, rows), Similarity(shingle_words=1))
+    assert bag(found, "doc_id", "component_id") == {(1, 1): 2, (2, 2): 2}
