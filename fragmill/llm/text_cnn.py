@@ -34,10 +34,14 @@ WIDEST = int(FILTER_WIDTHS.max())
 # Which of a window's inputs each filter reads.
 FILTER_MASK = np.arange(WIDEST * DIMENSIONS) < FILTER_WIDTHS[:, None] * DIMENSIONS
 
-# How many of its strongest responses a filter keeps. Those closer than TIE count once, so a word
-# that merely repeats is no further evidence.
+# How many of its strongest responses a filter keeps. Equal ones count once, so a word that merely
+# repeats is no further evidence. In training, rounding may set them up to TIE apart.
 POOLED = 3
-TIE = 1e-4
+TIE = 1e-5
+
+# Trained weights are multiples of this. Their sums are then exact in any order, and equal texts get
+# equal scores wherever they lie in a block.
+WEIGHT_STEP = 2.0**-8
 
 BATCH_SIZE = 32
 EPOCHS = 4
@@ -92,7 +96,7 @@ class Network:
             for rank in range(POOLED):
                 best = np.maximum.reduceat(responses, edges[:-1], axis=1)
                 strongest[texts, rank] = best.T
-                responses[responses >= np.repeat(best - TIE, np.diff(edges), axis=1)] = -np.inf
+                responses[responses == np.repeat(best, np.diff(edges), axis=1)] = -np.inf
         return self._top(strongest)[1]
 
     def gradients(self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tuple:
@@ -164,6 +168,8 @@ def train_network(texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndar
             square += 0.01 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
             layer -= pace * LAYER_RATE * mean / (1 - 0.9**step) / spread
+    for weights in (network.embeddings, *layers):
+        weights[:] = np.round(weights / WEIGHT_STEP) * WEIGHT_STEP
     return network
 
 

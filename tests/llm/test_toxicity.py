@@ -40,7 +40,7 @@ def test_scores_ignore_held_out_labels_and_all_but_the_text(spark, small_dir, tm
     docs.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
     scores = by_id(toxicity.query_toxicity(spark, str(tmp_path)), "score")
     wanted = by_id(toxicity.query_toxicity(spark, small_dir), "score")
-    assert scores == pytest.approx(wanted, abs=1e-5)
+    assert scores == wanted
 
 
 def test_one_word_at_the_end_of_a_long_text_counts(spark, model):
@@ -61,7 +61,7 @@ def test_wider_filters_learn_the_order_of_words():
     network = text_cnn.train_network(np.split(rows, 2400)[:2000], labels[:2000], np.zeros(20))
     chances = network.chances(rows, bounds)
     assert ((chances > 0.5) == labels)[2000:].mean() > 0.98
-    np.testing.assert_allclose(network.chances(rows, bounds, at_once=7), chances, atol=1e-5)
+    np.testing.assert_array_equal(network.chances(rows, bounds, at_once=7), chances)
 
 
 def test_labels_of_one_kind_give_every_text_the_same_low_score(spark):
