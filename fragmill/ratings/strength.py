@@ -25,8 +25,8 @@ def team_strength(
 ) -> DataFrame:
     """The `strength` s at which each team's expected round wins equal its actual ones.
 
-    A team beats one of strength o with chance s / (s + o). These are the likeliest
-    strengths, and the negative log likelihood is convex in their logs, so it is minimised there.
+    A team beats one of strength o with chance s / (s + o). Those strengths are also the likeliest,
+    and the negative log likelihood is convex in their logs, so that is what is minimised.
     """
     meetings = materialize(
         from_each_side(match_scores(credited))
