@@ -48,9 +48,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     of an item the first is given. Other input columns are not read.
     """
     passes = []
-    for item_ids, items in _shards(benchmark, rule.shard_chars):
-        index = QGramIndex(items, rule.max_edit_rate, rule.passage_chars, rule.min_chars)
-        leaks = over_texts(partial(_search, index, pa.array(item_ids, pa.int64())), LEAKS)["leaks"]
+    for leaks in _searches(benchmark, rule):
         found = docs.select(_row().alias("row"), "doc_id", F.inline_outer(leaks))
         passes.append(materialize(found.where(F.col("edits").isNotNull()), "leaks"))
     closest = F.min(F.struct("edits", "passage")).alias("closest")
@@ -61,7 +59,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns and no others."""
+    """The rows in which `find_leaks` finds nothing, with all their columns and no others.
+
+    A benchmark of one shard is searched for in the filter itself, which saves shuffling the rows.
+    """
+    if _count_shards(benchmark, rule) == 1:
+        return docs.where(F.size(next(_searches(benchmark, rule))) == 0)
     leaking = find_leaks(docs, benchmark, rule).select("row").distinct()
     rows = docs.select(_row().alias("row"), F.struct("*").alias("columns"))
     return lookup(rows, leaking, ["row"], "left_anti").select("columns.*")
@@ -87,14 +90,24 @@ def _row() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
-def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[tuple[list, list[str]]]:
-    """The distinct items' ids and texts, about `shard_chars` at a time; one shard at least."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    n_shards = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // shard_chars
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+
+
+def _count_shards(benchmark: DataFrame, rule: LeakRule) -> int:
+    n_chars = _items(benchmark).agg(F.sum(F.length("text"))).first()[0] or 0
+    return 1 + n_chars // rule.shard_chars
+
+
+def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
+    """For one shard of the benchmark after another, the column of each text's leaks from it."""
+    n_shards = _count_shards(benchmark, rule)
     shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
     for shard in range(n_shards):
-        rows = items.where(shard_of_item == shard).collect()
-        yield [row.item_id for row in rows], [row.text for row in rows]
+        items = _items(benchmark).where(shard_of_item == shard).toArrow()
+        texts, item_ids = items["text"].to_pylist(), items["item_id"].combine_chunks()
+        index = QGramIndex(texts, rule.max_edit_rate, rule.passage_chars, rule.min_chars)
+        yield over_texts(partial(_search, index, item_ids), LEAKS)["leaks"]
 
 
 def _search(index: QGramIndex, item_ids: pa.Array, texts: pa.Array) -> list:
