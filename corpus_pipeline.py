@@ -18,19 +18,19 @@ from fragmill.llm.near_dedup import drop_near_duplicates
 from fragmill.llm.piece_coding import encode_texts
 from fragmill.llm.secret_samples import labelled_strings
 from fragmill.llm.secret_scan import fit_randomness_model, redact_secrets, scan_secrets
-from fragmill.runtime import materialize
+from fragmill.runtime import materialize, supersede
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose toxicity reaches their language's threshold, each judged on its own.
 
-    The model and the thresholds are learnt from the corpus folder's labelled documents.
+    The model is learnt from the corpus folder's labelled documents, and the thresholds from those
+    of `docs` that have a label there.
     """
-    corpus, labels = read_corpus_table(spark, sf_dir), toxicity.training_labels(spark, sf_dir)
-    model = toxicity.fit_toxicity_model(corpus, labels)
-    thresholds = toxicity.language_thresholds(toxicity.score_toxicity(corpus, model), labels)
-    scored = toxicity.score_toxicity(docs.select(*DOCUMENT_COLUMNS), model)
-    judged = toxicity.judge_toxicity(scored, thresholds)
+    labels = toxicity.training_labels(spark, sf_dir)
+    model = toxicity.fit_toxicity_model(read_corpus_table(spark, sf_dir), labels)
+    scored = materialize(toxicity.score_toxicity(docs.select(*DOCUMENT_COLUMNS), model), "scored")
+    judged = toxicity.judge_toxicity(scored, toxicity.language_thresholds(scored, labels))
     return judged.where(~F.col("rejected")).select(*DOCUMENT_COLUMNS)
 
 
@@ -72,6 +72,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus folder's documents, storing each one's result as Parquet."""
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        result = stage(spark, docs, sf_dir)
+        docs = supersede(docs, result, name) if number else materialize(result, name)
     return docs
