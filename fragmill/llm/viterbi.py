@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from fragmill.llm.vocabulary import Vocabulary
 
@@ -142,9 +143,20 @@ class MergeLattice(Lattice):
 
 
 def lattice_of(vocabulary: Vocabulary) -> Lattice:
-    """The lattice for the model's kind. Only unigram models can list several segmentations."""
+    """The lattice for the model's kind. Only unigram models can list several segmentations.
+
+    User-defined symbols have no score, as SentencePiece sets them apart beforehand. A model is
+    refused if the lattice would cut any of those differently.
+    """
     try:
         is_unigram = bool(vocabulary.processor.nbest_encode("a", nbest_size=2))
     except (RuntimeError, ValueError):
         is_unigram = False
-    return UnigramLattice(vocabulary) if is_unigram else MergeLattice(vocabulary)
+    lattice = UnigramLattice(vocabulary) if is_unigram else MergeLattice(vocabulary)
+
+    score = vocabulary.processor.get_score
+    unscored = sorted(piece for piece, number in vocabulary.ids.items() if score(number) == 0)
+    lengths = np.diff(lattice.segment(unscored)[1])
+    if (lengths != vocabulary.merged_lengths(pa.array(unscored, pa.string()))).any():
+        raise ValueError("Models with user-defined symbols are not supported")
+    return lattice

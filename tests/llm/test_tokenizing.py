@@ -19,6 +19,9 @@ from tests.llm.support import ODD_TEXTS, by_id, numbered, sample_texts
 # Appended to a model, this `trainer_spec` has its scores read as a unigram model's.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 
+# And this `pieces` entry gives it the user-defined symbol <turn>.
+USER_DEFINED_SYMBOL = b"\x0a\x0a\x0a\x06<turn>\x18\x04"
+
 
 @pytest.fixture(scope="module")
 def library() -> SentencePieceProcessor:
@@ -76,6 +79,13 @@ def test_unigram_models_take_the_likeliest_path(spark, library, tiny_dir, tmp_pa
     assert found == dict(enumerate(SentencePieceProcessor(model_file=str(path)).encode(words)))
 
 
+def test_a_model_with_user_defined_symbols_is_refused(library, tmp_path):
+    path = tmp_path / "chat.model"
+    path.write_bytes(library.serialized_model_proto() + USER_DEFINED_SYMBOL)
+    with pytest.raises(ValueError, match="user-defined"):
+        lattice_of(Vocabulary(str(path)))
+
+
 def test_each_node_of_the_trie_is_visited_once():
     visited = []
 
