@@ -35,7 +35,7 @@ from fragmill.llm.blocks import over_texts, record_lists
 from fragmill.llm.corpus import read_corpus_table, row_key, whole_text, with_fields
 from fragmill.llm.words import split_words, utf8_bytes, window_hashes
 from fragmill.operators.joins import lookup
-from fragmill.runtime import materialize
+from fragmill.runtime import materialize, supersede
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -83,17 +83,17 @@ def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     """Runs of windows whose fingerprint an earlier document has, and its `first` occurrence."""
     sketch = over_texts(partial(_runs, window), RUNS)["runs"]
     named = texts.where(F.col("doc_id").isNotNull())
-    runs = materialize(named.select("row", "doc_id", F.inline_outer(sketch)), "window-runs")
+    stored = materialize(named.select("row", "doc_id", F.inline_outer(sketch)), "window-runs")
 
     def varies(column: str) -> Column:
         return F.min(column) < F.max(column)
 
-    runs = runs.where(F.col("anchor").isNotNull())
+    runs = stored.where(F.col("anchor").isNotNull())
     anchors = runs.groupBy("anchor").agg(
         varies("doc_id").alias("recurs"), varies("fingerprint").alias("is_contested")
     )
-    recurring = materialize(lookup(runs, anchors.where("recurs"), ["anchor"]), "recurring-runs")
-    judged = materialize(_with_first_occurrence(recurring), "judged-runs")
+    recurring = supersede(stored, lookup(runs, anchors.where("recurs"), ["anchor"]), "recurring")
+    judged = supersede(recurring, _with_first_occurrence(recurring), "judged-runs")
 
     undecided = judged.where(F.col("is_contested") & ~F.col("is_repeat"))
     by_row = undecided.groupBy("row").agg(

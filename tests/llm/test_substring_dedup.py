@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -78,3 +79,11 @@ def test_the_query_digests_the_sample_corpus(spark, small_dir):
     for (doc_id, text), kept in zip(rows, kept_words(rows, 50)):
         digest = hashlib.sha256(" ".join(kept).encode()).hexdigest()
         assert found[doc_id] == (len(words_of(text)) - len(kept), digest)
+
+
+def test_the_texts_are_shuffled_only_once(spark, tiny_dir, no_broadcasts):
+    result = query_substring_dedup(spark, tiny_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", plan)) == 1
+    assert not re.search("Cartesian|Broadcast|SinglePartition", plan)
