@@ -96,6 +96,13 @@ def test_a_routine_load_reads_nothing_between_its_tournaments(spark, tmp_path, w
         assert pushed_ranges(table) == new
 
 
+def test_a_batch_of_streamed_kills_reads_only_its_own_rounds(spark, tmp_path, written_plans):
+    feed = write_matches(tmp_path, ["a/1.dem", "b/1.dem"], kills=[{"match_key": "b/1.dem"}])
+    assert named_queries()["stream_entry_kills"](spark, feed).count() == 1
+    (scan,) = scans_of("rounds", "".join(written_plans))
+    assert "GreaterThanOrEqual(match_key,b/1.dem)" in scan
+
+
 @pytest.mark.usefixtures("no_broadcasts", "written_plans")
 @pytest.mark.parametrize(
     ("name", "log_scans", "state_scans"),
