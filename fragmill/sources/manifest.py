@@ -12,8 +12,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragmill.functions.game import tournament_id
+from fragmill.functions.game import or_zero, tournament_id
 from fragmill.operators.joins import lookup
+from fragmill.operators.sequences import running
 from fragmill.runtime import materialize, shipped
 from fragmill.sources.telemetry import read_table
 
@@ -30,6 +31,9 @@ _ENTRY_COLUMNS = """
 # About how many bytes of recordings one task reads.
 BYTES_PER_TASK = 256 << 20
 
+# Opening a file costs about as much as reading this many bytes of it.
+OPENING_BYTES = 1 << 20
+
 
 def list_files(spark: SparkSession, recordings_dir: str, root: str = RECORDINGS_ROOT) -> DataFrame:
     """Build a manifest from the tournament folders in `recordings_dir`, opening no file.
@@ -52,11 +56,20 @@ def list_tournament(spark: SparkSession, folder: str, root: str = RECORDINGS_ROO
 
 
 def spread_by_size(files: DataFrame) -> DataFrame:
-    """Deal files with a `size_bytes` out to as many tasks as their bytes call for."""
+    """Deal files with a `size_bytes` out to as many tasks as their bytes call for.
+
+    The files are laid end to end and cut into equal shares, so no task gets more than its share
+    and one file, however unequal their sizes are.
+    """
     files = materialize(files, "listed-files")
-    n_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
-    return files.repartition(n_tasks, "location")
+    cost = or_zero("size_bytes") + OPENING_BYTES
+    total = files.agg(F.sum(cost)).first()[0] or 0
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, total // BYTES_PER_TASK)
+    blocks = files.withColumn("_block", F.pmod(F.xxhash64("location"), F.lit(n_cores)))
+    laid_out = running(blocks, [], ["location"], "_block", F.sum, _end=cost)
+    task = ((F.col("_end") - cost) / (total // n_tasks + 1)).cast("int")
+    return laid_out.repartitionById(n_tasks, task).drop("_block", "_end")
 
 
 def with_content(files: DataFrame) -> DataFrame:
