@@ -34,6 +34,24 @@ def one_file_of_each_schema(spark: SparkSession, files: Sequence[str]) -> list[s
     return sorted(row.file for row in firsts.collect())
 
 
+class SchemaSamples:
+    """One file of each schema in a table that gains files, with each footer read only once."""
+
+    def __init__(self) -> None:
+        self._seen: set[str] = set()
+        self._samples: list[str] = []
+
+    def among(self, spark: SparkSession, files: Sequence[str]) -> list[str]:
+        """The samples of the table's present `files`. If any file has gone, all are read anew."""
+        present = set(files)
+        if not self._seen <= present:
+            self._seen, self._samples = set(), []
+        if arrived := sorted(present - self._seen):
+            self._samples = one_file_of_each_schema(spark, [*self._samples, *arrived])
+            self._seen = present
+        return self._samples
+
+
 def with_files_checked(stream: DataFrame) -> DataFrame:
     """The same stream, except that a batch fails if one of its files lacks one of its columns."""
     rows = stream.select("*", "_metadata")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from itertools import chain
 from urllib.parse import unquote
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fragmill.runtime import concurrently
-from fragmill.sources.footers import one_file_of_each_schema
+from fragmill.sources.footers import SchemaSamples
 from fragmill.sources.schemas import SCHEMAS, SchemaError, conform, require_columns
 
 Telemetry = dict[str, DataFrame]
@@ -30,18 +30,24 @@ def table_path(input_dir: str, table: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, input_dir: str, table: str, optional: Collection[str] = ()
+    spark: SparkSession,
+    input_dir: str,
+    table: str,
+    optional: Collection[str] = (),
+    samples: SchemaSamples | None = None,
 ) -> DataFrame:
     """Open one raw table with its declared schema. Its files may lack only `optional` columns.
 
     The stored schema of every file is checked rather than overridden, because Spark would silently
-    read a missing column as nulls.
+    read a missing column as nulls. A job that opens the table again and again passes the same
+    `samples`, so that only the files that arrived in between are looked into.
     """
     path = table_path(input_dir, table)
     rows = spark.read.parquet(path)
     files = rows.inputFiles()
     if len(files) > 1:
-        schema = _common_schema(spark, one_file_of_each_schema(spark, files), table, optional)
+        sampled = (samples or SchemaSamples()).among(spark, files)
+        schema = _common_schema(spark, sampled, table, optional)
         rows = rows if schema == rows.schema else spark.read.schema(schema).parquet(path)
     return conform(rows, table, optional)
 
@@ -81,11 +87,19 @@ def read_telemetry(
 
     `optional` names, table by table, the declared columns that may be missing.
     """
+    return telemetry_reader(spark, input_dir, optional)()
+
+
+def telemetry_reader(
+    spark: SparkSession, input_dir: str, optional: Mapping[str, Collection[str]] | None = None
+) -> Callable[[], Telemetry]:
+    """`read_telemetry` for a growing folder: each call sees all files but checks only new ones."""
+    samples = {table: SchemaSamples() for table in SCHEMAS}
 
     def read(table: str) -> DataFrame:
-        return read_table(spark, input_dir, table, (optional or {}).get(table, ()))
+        return read_table(spark, input_dir, table, (optional or {}).get(table, ()), samples[table])
 
-    return dict(zip(SCHEMAS, concurrently(spark, read, SCHEMAS), strict=True))
+    return lambda: dict(zip(SCHEMAS, concurrently(spark, read, SCHEMAS), strict=True))
 
 
 def narrow_equipment(ticks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fragmill.plans.load import load_recordings
 from fragmill.runtime import materialize, scratch_path
 from fragmill.sinks.warehouse import Warehouse
 from fragmill.sources.manifest import find_recordings
-from fragmill.sources.telemetry import read_telemetry
+from fragmill.sources.telemetry import telemetry_reader
 from fragmill.streaming.feeds import Feed, LiveTable, read_or_empty
 
 REPORTED_TABLES = ("rounds", "game_state", "he_grenades")
@@ -28,11 +28,11 @@ def stream_warehouse_load(
     loses nor doubles rows. Reading the result gives a report on every recording seen so far.
     """
     spark, warehouse = feed.spark, Warehouse(feed.spark, warehouse_dir)
+    current_telemetry = telemetry_reader(spark, feed.input_dir, settings.optional_columns)
 
     def load(batch: DataFrame, _: int) -> None:
         arrivals = materialize(batch, "arrivals", spark)
-        telemetry = read_telemetry(spark, feed.input_dir, settings.optional_columns)
-        load_recordings(telemetry, arrivals, warehouse, settings)
+        load_recordings(current_telemetry(), arrivals, warehouse, settings)
         for name in READ_BY_EVERY_BATCH:
             warehouse.table(name).merge_recent_parts(feed.max_parts)
 
