@@ -14,9 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fragmill.runtime import shipped
+from fragmill.sources import footers
 from fragmill.sources.decoding import decode_recordings
 from fragmill.sources.events import select_events, with_clock_round
-from fragmill.sources.manifest import find_recordings, list_files, with_folder_sizes
+from fragmill.sources.manifest import find_recordings, list_files, spread_by_size, with_folder_sizes
 from fragmill.sources.schemas import SCHEMAS, SchemaError, conform
 from fragmill.sources.telemetry import read_table, read_telemetry, snapshots
 from tests.support.rows import arrow_table, values
@@ -42,6 +43,18 @@ def test_real_folders_are_listed_with_empty_and_oddly_named_files(spark, tmp_pat
     assert (found[-1].tournament_id, found[-1].date) == ("b c", datetime(1970, 1, 2))
 
 
+def test_no_task_gets_more_than_its_share_of_bytes_and_one_file(spark):
+    sizes = [100 << 20] * 200 + [0] * 50 + [None]
+    rows = [(f"{n}.dem", size) for n, size in enumerate(sizes)]
+    files = spark.createDataFrame(rows, "location string, size_bytes long")
+    spread = spread_by_size(files)
+    assert values(spread, *spread.columns) == sorted(rows)
+    by_task = spread.withColumn("task", F.spark_partition_id()).groupBy("task")
+    loads = values(by_task.agg(F.sum("size_bytes").alias("load")).fillna(0), "load")
+    assert max(loads) == 300 << 20
+    assert spread_by_size(files.limit(0)).collect() == []
+
+
 def test_a_tournament_folder_can_be_listed_on_its_own(spark, tmp_path):
     root = make_files(tmp_path / "7902", {"one.dem": "", "two.dem": "", "notes.txt": ""})
     for folder in (root, f"file://{root}/"):
@@ -115,6 +128,30 @@ def test_a_column_missing_from_any_one_file_fails_by_name(spark, tmp_path, fault
         read_table(spark, write_files(tmp_path, "kills", files), "kills")
 
 
+def test_a_growing_table_has_only_its_new_files_checked(spark, tmp_path, monkeypatch):
+    folder, kills = tmp_path / "kills.parquet", arrow_table("kills", [{}])
+    folder.mkdir()
+    opened, sample, samples = [], footers.one_file_of_each_schema, footers.SchemaSamples()
+
+    def record(session, files):
+        opened.append("".join(Path(file).stem for file in files))
+        return sample(session, files)
+
+    monkeypatch.setattr(footers, "one_file_of_each_schema", record)
+    for arrivals in ("abc", "", "d"):
+        for name in arrivals:
+            pq.write_table(kills, folder / f"{name}.parquet")
+        rows = read_table(spark, str(tmp_path), "kills", samples=samples)
+    assert (opened, rows.count()) == (["abc", "ad"], 4)
+
+    pq.write_table(kills.drop(["victim_side"]), folder / "e.parquet")
+    for _ in range(2):
+        with pytest.raises(SchemaError, match="victim_side.*e.parquet"):
+            read_table(spark, str(tmp_path), "kills", samples=samples)
+    (folder / "e.parquet").unlink()
+    assert read_table(spark, str(tmp_path), "kills", samples=samples).count() == 4
+
+
 def test_files_may_differ_in_width_and_in_undeclared_columns(spark, tmp_path):
     wide = arrow_table("world_state", [{"tick": 2**40}]).append_column("phase", [["live"]])
     narrow = arrow_table("world_state", [{}]).set_column(1, "tick", pa.array([7], pa.int32()))
