@@ -2,52 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragmill.operators.joins import lookup
 from fragmill.operators.reshape import rows_of
-from fragmill.runtime import materialize, supersede
+from fragmill.runtime import materialize, release, supersede
 
 
 def component_roots(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Map each `node` to the `root`, the least node, of its component. Roots themselves get no row.
 
-    Two rewiring steps alternate until every component is a star around its root (Kiveris et al.,
-    2014). A chain takes a number of passes logarithmic in its length, the edges never grow in
-    number, and a hub's neighbours are only ever aggregated and joined, not gathered.
+    Every link points from its greater end to its lesser, and a node's parent is its least target.
+    Each pass moves the links down to their ends' parents, until every component is a star around
+    its root (after Liu and Tarjan, 2019). A pass shortens a chain by a share of its length, the
+    links never grow in number, and a hub's neighbours are only ever aggregated and joined, not
+    gathered. One table of parents serves as the test for the end, the joins' input and the result.
     """
-    downhill = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    links = materialize(downhill.where(F.col("node") != F.col("root")).distinct(), "links")
-    while not _are_stars(links):
-        links = supersede(links, _large_star(links), "links")
-        links = supersede(links, _small_star(links), "links")
-    return links
+    links = materialize(_downhill(edges, a, b), "links")
+    parents = materialize(_parents(links), "parents")
+    while not parents.where(F.col("is_fork") | F.col("is_target")).isEmpty():
+        links = supersede(links, _moved_down(links, parents), "links")
+        parents = supersede(parents, _parents(links), "parents")
+    release(links)
+    return parents.select("node", F.col("parent").alias("root"))
 
 
-def _least_targets(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("least"))
+def _downhill(edges: DataFrame, a: Column | str, b: Column | str) -> DataFrame:
+    links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("target"))
+    return links.where(F.col("node") != F.col("target"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link past its target, to the least node that the target links to."""
-    return lookup(links, _least_targets(links, "root"), ["root"], "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each node only its least link, and link its other targets to that one instead."""
-    source = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+def _parents(links: DataFrame) -> DataFrame:
+    """Each linking node's `parent`, whether it has further targets, and whether it is one."""
+    ends = rows_of(("node", "target"), ("node", "target"), ("target", F.lit(None)))
     return (
-        lookup(links, _least_targets(links, "node"), ["node"])
-        .select(source.alias("node"), F.col("least").alias("root"))
-        .distinct()
+        links.select(ends)
+        .groupBy("node")
+        .agg(
+            F.min("target").alias("parent"),
+            (F.min("target") < F.max("target")).alias("is_fork"),
+            (F.count("target") < F.count("*")).alias("is_target"),
+        )
+        .where(F.col("parent").isNotNull())
     )
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a link of its own appears in no other link."""
-    ends = rows_of(("end", "is_source"), ("node", F.lit(True)), ("root", F.lit(False)))
-    tangled = (F.max("is_source") & (F.count("*") > 1)).alias("tangled")
-    return links.select(ends).groupBy("end").agg(tangled).where("tangled").isEmpty()
+def _moved_down(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """Hand each node's further links to its parent, then point all links past their targets."""
+    forks = parents.where("is_fork").select("node", "parent")
+    further = lookup(links, forks, ["node"]).where(F.col("target") != F.col("parent"))
+    own = parents.select("node", F.col("parent").alias("target"))
+    onward = parents.where("is_target").select(F.col("node").alias("target"), "parent")
+    moved = lookup(own.union(further.select("parent", "target")), onward, ["target"], "left")
+    return _downhill(moved, "node", F.coalesce("parent", "target"))

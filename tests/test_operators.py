@@ -159,6 +159,12 @@ def test_components_cover_long_chains_hubs_and_loops(spark):
     assert values(found, "node", "root") == sorted((n, r) for n, r in roots.items() if n != r)
 
 
+def test_components_ignore_repeated_reversed_and_half_null_edges(spark, no_broadcasts):
+    edges = [(3, 1), (1, 3), (3, 1), (3, 2), (3, 2), (4, 2), (7, None), (None, None), (9, 8)]
+    found = component_roots(spark.createDataFrame(edges, "a long, b long"), "a", "b")
+    assert values(found, "node", "root") == [(2, 1), (3, 1), (4, 1), (9, 8)]
+
+
 def slow_step(state):
     """Plain repetition needs tens of thousands of these to settle at `value = id`."""
     pull = F.when(F.col("id") % 2 == 0, 0.001).otherwise(0.5)
