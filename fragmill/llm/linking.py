@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fragmill.llm.arrays import bounds_of, run_bounds, run_starts
 from fragmill.llm.blocks import ship_package
 from fragmill.operators.joins import lookup
-from fragmill.runtime import materialize
+from fragmill.runtime import materialize, release
 
 # Given rows of members, returns the test of which pairs of row numbers are linked.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -36,7 +36,22 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
     `members` has a `group`, a `node`, a `weight` from 1 to `block_weight` that says how much of a
     block the row takes, and whatever the matcher reads.
     """
-    members = materialize(members.withColumn("label", F.col("node")), "members")
+    members = materialize(members, "members")
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("group_size"), F.sum("weight").alias("group_weight")
+    )
+    links = links_of_sized_groups(lookup(members, sizes, ["group"]), matcher, block_weight)
+    release(members)
+    return links
+
+
+def links_of_sized_groups(sized: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+    """Like `spanning_links`, for members that come with their `group_size` and `group_weight`.
+
+    These are read only once, so they need not be stored first.
+    """
+    members = sized.withColumn("label", F.col("node"))
+    carried = members.drop("group_size", "group_weight").columns
 
     def blocks_for(weight: Column) -> Column:
         return F.ceil(weight / block_weight)
@@ -44,22 +59,15 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
     def dealt_to(n_blocks: Column | str, seed: int) -> Column:
         return F.pmod(F.xxhash64("node", F.lit(seed)), n_blocks)
 
-    sizes = members.groupBy("group").agg(
-        blocks_for(F.sum("weight")).alias("n_blocks"),
-        F.ceil(F.count("*") / SCOUTS).alias("per_scout"),
-    )
-    home, is_split = dealt_to("n_blocks", 0), F.col("n_blocks") > 1
-    is_scout = is_split & (dealt_to("per_scout", 1) == 0)
-    visited = F.when(is_scout, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(home))
-    dealt = (
-        lookup(members, sizes, ["group"])
-        .withColumn("block", F.explode(visited))
-        .select(
-            *members.columns,
-            F.xxhash64("group", "block").alias("cell"),
-            is_scout.alias("leads"),
-            (is_split & (F.col("block") == home)).alias("is_unfinished"),
-        )
+    n_blocks = blocks_for(F.col("group_weight"))
+    home, is_split = dealt_to(n_blocks, 0), n_blocks > 1
+    is_scout = is_split & (dealt_to(F.ceil(F.col("group_size") / SCOUTS), 1) == 0)
+    visited = F.when(is_scout, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(home))
+    dealt = members.withColumn("block", F.explode(visited)).select(
+        *carried,
+        F.xxhash64("group", "block").alias("cell"),
+        is_scout.alias("leads"),
+        (is_split & (F.col("block") == home)).alias("is_unfinished"),
     )
     is_link = F.col("node") != F.col("label")
     scouted = _connect_cells(dealt, matcher, block_weight).where(is_link | F.col("is_unfinished"))
@@ -80,7 +88,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
         lookup(unfinished, cores.where(F.col("n_outer") > 0), ["group"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .select(
-            *members.columns,
+            *carried,
             F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other")).alias("cell"),
             in_core.alias("leads"),
         )

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from fragmill.llm.arrays import bounds_of, chain_hashes, mix, owners, ranges, run_starts, sums
 from fragmill.llm.blocks import lists, over_texts
 from fragmill.llm.corpus import read_corpus_table, whole_text, with_fields
-from fragmill.llm.linking import spanning_links
+from fragmill.llm.linking import links_of_sized_groups, spanning_links
 from fragmill.llm.words import split_words, utf8_bytes
 from fragmill.operators.components import component_roots
 from fragmill.operators.joins import lookup
-from fragmill.runtime import materialize
+from fragmill.runtime import materialize, release
 
 # A chunk of five 12-bit places fits into one long.
 PLACE_BITS = 12
@@ -145,12 +145,14 @@ def find_near_duplicates(
     sets = materialize(sets, "distinct-sets")
 
     signatures = sets.select("node", "n_shingles", "signature")
-    neighbours = shared_buckets(signatures).join(signatures, "node").withColumn("weight", F.lit(1))
-    close = spanning_links(neighbours, similarity.signature_matcher, block_weight)
+    weights = {"weight": F.lit(1), "group_weight": F.col("group_size")}
+    neighbours = shared_buckets(signatures).join(signatures, "node").withColumns(weights)
+    close = links_of_sized_groups(neighbours, similarity.signature_matcher, block_weight)
     families = _families(component_roots(close, "node", "label"), texts, similarity, block_weight)
     confirmed = spanning_links(families, similarity.set_matcher, block_weight)
 
     roots = component_roots(confirmed.union(_copy_links(linkable, sets)), "node", "label")
+    release(sets)
     return lookup(sketches.select("node", "n_shingles"), roots, ["node"], "left").select(
         F.col("node").alias("doc_id"),
         "n_shingles",
@@ -187,7 +189,10 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
-    """The `node`s of each bucket (`group`) that has several. Of equal buckets one is listed."""
+    """The `node`s of each bucket (`group`) that has several, and its `group_size`.
+
+    Of equal buckets one is listed.
+    """
     masks = [~(PLACE_MASK << shift) for shift in PLACE_SHIFTS.tolist()]
     # The entries are some ten times the size of the signatures, so they need more tasks.
     n_tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -201,15 +206,15 @@ def shared_buckets(signatures: DataFrame) -> DataFrame:
         )
     )
     membership = {
-        "size": F.count("*"),
+        "group_size": F.count("*"),
         "least": F.min("node"),
         "greatest": F.max("node"),
         "checksum": F.bit_xor(F.hash("node")),
     }
     buckets = entries.groupBy("group").agg(*(part.alias(name) for name, part in membership.items()))
     shared = buckets.where(F.col("least") < F.col("greatest"))
-    distinct = shared.groupBy(*membership).agg(F.min("group").alias("group")).select("group")
-    return lookup(entries, distinct, ["group"])
+    distinct = shared.groupBy(*membership).agg(F.min("group").alias("group"))
+    return lookup(entries, distinct.select("group", "group_size"), ["group"])
 
 
 def _families(

@@ -75,6 +75,7 @@ def test_signatures_at_the_greatest_distance_still_share_a_bucket(spark):
     buckets = near_dedup.shared_buckets(spark.createDataFrame(rows, ["node", "signature"]))
     found = buckets.groupBy("group").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in found) == [[2 * pair, 2 * pair + 1] for pair in range(200)]
+    assert bag(buckets, "group_size") == {(2,): 400}
 
 
 def test_a_large_group_is_split_without_losing_a_link(spark):
