@@ -29,8 +29,9 @@ def component_roots(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _downhill(edges: DataFrame, a: Column | str, b: Column | str) -> DataFrame:
+    """Each link once, so that a dense crowd thins out as its members come to share parents."""
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("target"))
-    return links.where(F.col("node") != F.col("target"))
+    return links.where(F.col("node") != F.col("target")).distinct()
 
 
 def _parents(links: DataFrame) -> DataFrame:

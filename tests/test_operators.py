@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fragmill.operators import components
 from fragmill.operators.components import component_roots
 from fragmill.operators.fixed_point import ConvergenceError, solve_fixed_point
 from fragmill.operators.groups import most_frequent, with_rank
@@ -165,6 +166,20 @@ def test_components_ignore_repeated_reversed_and_half_null_edges(spark, no_broad
     assert values(found, "node", "root") == [(2, 1), (3, 1), (4, 1), (9, 8)]
 
 
+def test_components_carry_no_link_twice_into_a_pass(spark, monkeypatch):
+    find_parents, repeats = components._parents, []
+
+    def counting(links):
+        repeats.append(links.count() - links.distinct().count())
+        return find_parents(links)
+
+    monkeypatch.setattr(components, "_parents", counting)
+    edges = 2 * [(node, hub) for node in range(10, 60) for hub in range(4)]
+    found = component_roots(spark.createDataFrame(edges, "a long, b long"), "a", "b")
+    assert values(found, "node", "root") == [(node, 0) for node in (1, 2, 3, *range(10, 60))]
+    assert len(repeats) > 1 and not any(repeats)
+
+
 def slow_step(state):
     """Plain repetition needs tens of thousands of these to settle at `value = id`."""
     pull = F.when(F.col("id") % 2 == 0, 0.001).otherwise(0.5)
