@@ -27,7 +27,10 @@ from fragmill.runtime import materialize, release
 # Given rows of members, returns the test of which pairs of row numbers are linked.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Each node draws one lot, and about so many of a group's lowest are its scouts. Groups that overlap
+# thus share their scouts, and repeat each other's links instead of adding new ones.
 SCOUTS = 8
+LOTS = 1 << 52
 
 
 def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
@@ -61,7 +64,7 @@ def links_of_sized_groups(sized: DataFrame, matcher: Matcher, block_weight: int)
 
     n_blocks = blocks_for(F.col("group_weight"))
     home, is_split = dealt_to(n_blocks, 0), n_blocks > 1
-    is_scout = is_split & (dealt_to(F.ceil(F.col("group_size") / SCOUTS), 1) == 0)
+    is_scout = is_split & (dealt_to(F.lit(LOTS), 1) / LOTS < SCOUTS / F.col("group_size"))
     visited = F.when(is_scout, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(home))
     dealt = members.withColumn("block", F.explode(visited)).select(
         *carried,

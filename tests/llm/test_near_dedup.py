@@ -93,6 +93,16 @@ def test_a_large_group_is_split_without_losing_a_link(spark):
     assert components(nodes, links.collect()) == components(nodes, wanted)
 
 
+def test_a_crowd_in_many_groups_gets_few_distinct_links(spark):
+    draw, nodes = random.Random(2), range(400)
+    rows = [(group, node, 1) for group in range(30) for node in draw.sample(nodes, 310 + 3 * group)]
+    members = spark.createDataFrame(rows, ["group", "node", "weight"])
+    links = spanning_links(members, lambda _: lambda a, b: np.ones(len(a), bool), 40)
+    distinct = links.distinct().collect()
+    assert components(nodes, distinct) == dict.fromkeys(nodes, 0)
+    assert len(distinct) < 4 * len(nodes)
+
+
 def test_dropping_keeps_one_row_of_each_group_and_id(spark):
     text, other = " ".join(prose(1, 200)), " ".join(prose(2, 200))
     rows = [(5, text), (5, text), (9, text + " more"), (None, text), (7, "b"), (7, "a"), (8, other)]
