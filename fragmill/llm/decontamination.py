@@ -28,14 +28,14 @@ LEAKS = "leaks array<struct<item_id: long, edits: int, passage: string>>"
 class LeakRule:
     """A document quotes an item if it has one of its passages with few enough edits.
 
-    Case, punctuation and spacing are ignored. An item is one passage, or if longer than
-    `passage_chars`, several of that length that overlap by half. Items under `min_chars` are too
-    short to tell a quotation from chance, and match nothing. `shard_chars` is how much of the
-    benchmark one pass takes on; it does not affect the result.
+    Case, punctuation and spacing are ignored. A passage is any excerpt of `passage_chars` or more,
+    wherever it starts, or the whole of a shorter item. Items under `min_chars` are too short to
+    tell a quotation from chance, and match nothing. `shard_chars` is how much of the benchmark one
+    pass takes on; it does not affect the result.
     """
 
     max_edit_rate: float = 0.08
-    passage_chars: int = 128
+    passage_chars: int = 60
     min_chars: int = 32
     shard_chars: int = 1_000_000
 

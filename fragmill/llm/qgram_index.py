@@ -5,6 +5,10 @@ occurs with k edits, at least n + 1 - q(k + 1) of its q-grams occur too, on k +
 diagonals. Counting the shared q-grams in overlapping bands of diagonals thus rules out nearly all
 of a text and loses no occurrence (Rasmussen, Stoye and Myers, 2006). Bands that reach the bound are
 verified by an alignment that stays close to them.
+
+Items are indexed whole, and the bound is applied to the passages that start at each of their
+offsets. Only a few lengths need trying. A passage of twice the least length has a half with no
+greater rate of edits, and of the lengths with the same budget, the shortest occurs if any does.
 """
 
 from __future__ import annotations
@@ -24,75 +28,75 @@ MAX_STRETCH = 1 << 20
 MAX_HITS = 1 << 21
 MAX_ALIGNMENTS = 4096
 
+# How many characters alignments advance before those that are decided are set aside.
+STRIDE = 16
+
 # Fills the space between texts. Folding leaves no such character, so it matches nothing.
 FILLER = 0
 
+# A hit is one number: its band, and in these low bits its place in the items.
+PLACE_BITS = 32
+PLACE_MASK = (1 << PLACE_BITS) - 1
+
 
 class QGramIndex:
-    """The passages of some items, by their q-grams.
+    """Some items, laid end to end, by their q-grams.
 
     Items and texts are compared as lower-case letters and digits with one space between words. An
-    item longer than `passage_chars` is cut into passages of that length that overlap by half. One
-    shorter than `min_chars` has none, since it could not be told from chance.
+    item's passages are all its excerpts of `passage_chars` or more, or the whole if it is shorter.
+    One shorter than `min_chars` has none, since it could not be told from chance.
     """
 
     def __init__(self, items: list[str], max_edit_rate: float, passage_chars: int, min_chars: int):
         if not (0 <= max_edit_rate <= 0.25 and 2 <= min_chars <= passage_chars):
             raise ValueError("Need 0 <= max_edit_rate <= 0.25 and 2 <= min_chars <= passage_chars")
         self._fold = LetterFolding()
-        cut = [
-            (number, passage)
-            for number, item in enumerate(self._normalise(items))
-            if len(item) >= min_chars
-            for passage in _passages(item, passage_chars)
-        ]
-        self._items = np.array([number for number, _ in cut], np.int64)
-        self._lengths = np.array([len(passage) for _, passage in cut], np.int64)
-        self._passages = np.full((len(cut), passage_chars), FILLER, np.uint32)
-        for row, (_, passage) in zip(self._passages, cut):
-            row[: len(passage)] = passage
-        self._budgets = (self._lengths * max_edit_rate + 1e-9).astype(np.int64)
+        kept = [item if len(item) >= min_chars else item[:0] for item in self._normalise(items)]
+        sizes = np.array([len(item) for item in kept], np.int64)
+        self._codes = np.concatenate([np.zeros(0, np.uint32), *kept])
+        self._bounds = bounds_of(sizes)
+
+        self._budgets = (np.arange(2 * passage_chars) * max_edit_rate + 1e-9).astype(np.int64)
+        self._lengths = passage_chars + run_starts(self._budgets[passage_chars:])
+        lengths = np.minimum(self._lengths, sizes[:, None])
 
         # The longest q-grams of which every passage is sure to keep a fair share.
         longest = int(0.75 / max(max_edit_rate, 0.05))
-        self._q = int((self._lengths // (self._budgets + 1)).min(initial=longest))
-        self._min_shared = self._lengths + 1 - self._q * (self._budgets + 1)
+        self._q = int((lengths // (self._budgets[lengths] + 1))[sizes > 0].min(initial=longest))
+        self._least_shared = self._min_shared(lengths).min(axis=1).astype(np.int32)
 
         # A band is two neighbouring bins of diagonals, and a bin is wider than any budget.
-        self._max_budget = int(self._budgets.max(initial=0))
+        self._max_budget = int(self._budgets[lengths].max(initial=0))
         self._bin_bits = self._max_budget.bit_length()
-        self._reach = passage_chars + (2 << self._bin_bits) + self._max_budget
+        self._reach = int(self._lengths[-1]) + (2 << self._bin_bits) + self._max_budget
 
-        n_grams = self._lengths - self._q + 1
-        passages, offsets = owners(bounds_of(n_grams)), ranges(0, n_grams)
-        slots = self._slots(self._passages.ravel())[passages * passage_chars + offsets]
-        self._entries = ((passages << 32) - offsets)[np.argsort(slots)]
+        places = ranges(self._bounds[:-1], np.maximum(sizes - self._q + 1, 0))
+        slots = self._slots(self._codes)[places]
+        self._entries = places[np.argsort(slots)]
         self._used_slots, self._slot_sizes = np.unique(slots, return_counts=True)
         self._tables = None
 
     def search(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
         """For each text and item with a passage in it: both numbers, the edits and the passage.
 
-        Of an item's passages, the first with the fewest edits is given. Rows come in order.
+        Of an item's passages with the fewest edits, the first and shortest is given. Rows come in
+        order.
         """
         gap = np.full(self._reach, FILLER, np.uint32)
         normalised = self._normalise(texts)
         stream = np.concatenate([*(part for text in normalised for part in (gap, text)), gap])
-        text_ends = np.cumsum([len(gap) + len(text) for text in normalised])
-
-        found = [np.zeros((4, 0), np.int64)]
-        for passages, diagonals in self._bands(stream, 0, len(stream)):
-            edits, ends = self._align(stream, passages, diagonals)
-            # The middle of an occurrence lies within its text, though its edits may stick out.
-            numbers = np.searchsorted(text_ends, ends - self._lengths[passages] // 2)
-            rows = np.stack([numbers, self._items[passages], edits, passages])
-            found.append(rows[:, edits <= self._budgets[passages]])
-        rows = np.concatenate(found, axis=1)
-        rows = rows[:, np.lexsort(rows[::-1])]
-        numbers, items, edits, passages = rows[:, run_starts(rows[0], rows[1])]
-        wordings = [self._passages[p, : self._lengths[p]].tobytes() for p in passages]
+        gap_middles = np.cumsum([len(gap) + len(text) for text in normalised]) + len(gap) // 2
+
+        found = [np.zeros((5, 0), np.int64)]
+        for hits in self._hits(stream, 0, len(stream)):
+            found += (self._verify(stream, gap_middles, *some) for some in self._candidates(hits))
+        numbers, items, edits, starts, lengths = _closest(np.concatenate(found, axis=1))
+        wordings = [self._codes[low:high].tobytes() for low, high in zip(starts, starts + lengths)]
         return numbers, items, edits, [wording.decode("utf-32-le") for wording in wordings]
 
+    def _min_shared(self, lengths: np.ndarray) -> np.ndarray:
+        return lengths + 1 - self._q * (self._budgets[lengths] + 1)
+
     def _normalise(self, texts: list[str]) -> list[np.ndarray]:
         codes, bounds = self._fold([f"{text} " for text in texts])
         is_kept = codes != SPACE
@@ -109,60 +113,134 @@ class QGramIndex:
             hashes *= HASH_MULTIPLIER
         return hashes >> (32 - SLOT_BITS)
 
-    def _slot_tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each slot is used, and its entries' bounds. Tasks build these for themselves."""
+    def _lookup_tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each slot is used, its entries' bounds, and the least bound at each place.
+
+        Tasks build these for themselves.
+        """
         if self._tables is None:
             sizes = np.zeros(1 << SLOT_BITS, np.int32)
             sizes[self._used_slots] = self._slot_sizes
-            self._tables = sizes > 0, bounds_of(sizes).astype(np.int32)
+            least_shared = self._least_shared[owners(self._bounds)]
+            self._tables = sizes > 0, bounds_of(sizes).astype(np.int32), least_shared
         return self._tables
 
-    def _bands(self, stream: np.ndarray, low: int, high: int) -> Iterator[tuple]:
-        """The passages and least diagonals of the bands that reach their bound in this stretch."""
-        is_used, entry_bounds = self._slot_tables()
+    def _hits(self, stream: np.ndarray, low: int, high: int) -> Iterator[np.ndarray]:
+        """The shared q-grams of this stretch, each once in both its bands, in order."""
+        is_used, entry_bounds, _ = self._lookup_tables()
         if high - low <= MAX_STRETCH:
             slots = self._slots(stream[low:high])
             positions = np.flatnonzero(is_used.take(slots))
             firsts = entry_bounds[slots[positions]]
             n_hits = entry_bounds[slots[positions] + 1] - firsts
-        if high - low > MAX_STRETCH or n_hits.sum() > MAX_HITS and high - low > 4 * self._reach:
+        if high - low > MAX_STRETCH or 2 * n_hits.sum() > MAX_HITS and high - low > 4 * self._reach:
             middle = (low + high) // 2
-            yield from self._bands(stream, low, middle + self._reach)
-            yield from self._bands(stream, middle, high)
+            yield from self._hits(stream, low, middle + self._reach)
+            yield from self._hits(stream, middle, high)
             return
 
-        hits = self._entries[ranges(firsts, n_hits)] + np.repeat(positions + self._reach, n_hits)
-        hits >>= self._bin_bits
+        places = self._entries[ranges(firsts, n_hits)]
+        bins = (np.repeat(positions + low, n_hits) - places) >> self._bin_bits
+        hits = (bins << PLACE_BITS) + places
+        hits = np.concatenate([hits, hits - (1 << PLACE_BITS)])
         hits.sort()
-        edges = run_bounds(hits)
-        bins, shared = hits[edges[:-1]], np.diff(edges)
-        shared[:-1] += shared[1:] * (np.diff(bins) == 1)
-        bins = bins[shared >= self._min_shared[bins >> (32 - self._bin_bits)]]
-        for first in range(0, len(bins), MAX_ALIGNMENTS):
-            some = bins[first : first + MAX_ALIGNMENTS] << self._bin_bits
-            yield some >> 32, (some & 0xFFFFFFFF) - self._reach + low
+        yield hits
+
+    def _candidates(self, hits: np.ndarray) -> Iterator[np.ndarray]:
+        """Each start of a passage that reaches its bound in a band.
+
+        The rows are the item, the start, the band's least diagonal, the shortest length, the
+        longest that reaches its bound, and whether the shortest lacks some of its q-grams.
+        """
+        span = self._lengths[-1] - self._q
+        lasts = np.arange(-1, len(hits) - 1) + self._lookup_tables()[2].take(hits & PLACE_MASK)
+        dense = np.flatnonzero(hits.take(lasts, mode="clip") - hits <= span)
+        for low in range(0, len(dense), MAX_ALIGNMENTS):
+            # Each hit stands for the starts from which it is the first of enough.
+            firsts = dense[low : low + MAX_ALIGNMENTS]
+            places = hits[firsts] & PLACE_MASK
+            items = np.searchsorted(self._bounds, places, "right") - 1
+            leeway = span - (hits.take(lasts[firsts], mode="clip") - hits[firsts])
+            n_starts = np.minimum(leeway, places - self._bounds[items]) + 1
+            np.minimum(n_starts, hits[firsts] - hits[firsts - 1], out=n_starts, where=firsts > 0)
+            origins = ranges(hits[firsts] + 1 - n_starts, n_starts)
+            firsts, items = np.repeat(firsts, n_starts), np.repeat(items, n_starts)
+
+            starts, ends = origins & PLACE_MASK, self._bounds[items + 1]
+            lengths = np.minimum(self._lengths[:, None], ends - self._bounds[items])
+            shared = np.searchsorted(hits, origins + lengths - self._q, "right") - firsts
+            may_occur = (starts + lengths <= ends) & (shared >= self._min_shared(lengths))
+            longest, is_altered = (lengths * may_occur).max(axis=0), shared <= lengths - self._q
+            diagonals = origins >> PLACE_BITS << self._bin_bits
+            rows = np.stack([items, starts, diagonals, lengths[0], longest, is_altered[0]])
+            yield rows[:, longest > 0]
+
+    def _verify(self, stream: np.ndarray, gap_middles: np.ndarray, *rows: np.ndarray) -> np.ndarray:
+        """Each text's and item's closest candidate: both numbers, its edits, start and length."""
+        items, starts, diagonals, shortest, longest, is_altered = rows
+        middles = starts + shortest // 2 + diagonals + (1 << self._bin_bits)
+        numbers = np.searchsorted(gap_middles, middles)
+        edits, lengths = np.full(len(items), -1), np.zeros(len(items), np.int64)
+
+        def align(chosen: np.ndarray) -> None:
+            for low in range(0, len(chosen), MAX_ALIGNMENTS):
+                some = chosen[low : low + MAX_ALIGNMENTS]
+                edits[some], lengths[some] = self._align(
+                    stream, starts[some], diagonals[some], shortest[some], longest[some]
+                )
+
+        # Nothing is closer than the first verbatim passage, so the likeliest one is tried first.
+        order = np.lexsort((starts, is_altered, items, numbers))
+        pairs = run_bounds(numbers[order], items[order])
+        likeliest = order[pairs[:-1]]
+        align(likeliest[is_altered[likeliest] == 0])
+        align(order[np.repeat(edits[likeliest] != 0, np.diff(pairs))])
+        return _closest(np.stack([numbers, items, edits, starts, lengths])[:, edits >= 0])
 
     def _align(
-        self, stream: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self,
+        stream: np.ndarray,
+        starts: np.ndarray,
+        diagonals: np.ndarray,
+        shortest: np.ndarray,
+        longest: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that turn each passage into text near its band, and where that ends.
+        """The edits and length of the shortest passage from each start that occurs near its band.
 
-        All alignments advance a row at a time. Column c of a row stands for the band's diagonal c,
-        so a match or substitution keeps the column, and the two kinds of gap change it by one.
+        All alignments advance a character at a time, with one cost for each diagonal of the band.
+        A match or substitution keeps the diagonal, and the two kinds of gap change it by one. The
+        edits are -1 where no passage stays within its budget.
         """
-        columns = np.arange((2 << self._bin_bits) + 2 * self._max_budget, dtype=np.int32)
-        lengths, wanted = self._lengths[passages], self._passages[passages]
-        starts = diagonals - self._max_budget
-        nearby = stream.take(starts[:, None] + np.arange(lengths.max() + len(columns)), mode="clip")
-        costs = np.zeros((len(passages), len(columns)), np.int32)
-        for row in range(lengths.max()):
-            step = costs + (nearby[:, row : row + len(columns)] != wanted[:, row, None])
-            np.minimum(step[:, :-1], costs[:, 1:] + 1, out=step[:, :-1])
-            step = np.minimum.accumulate(step - columns, axis=1) + columns
-            np.copyto(costs, step, where=(row < lengths)[:, None])
-        return costs.min(axis=1), starts + lengths + costs.argmin(axis=1)
-
-
-def _passages(item: np.ndarray, length: int) -> list[np.ndarray]:
-    last = max(len(item) - length, 0)
-    return [item[start : start + length] for start in [*range(0, last, length // 2), last]]
+        width = (2 << self._bin_bits) + 2 * self._max_budget
+        positions, allowed = starts + diagonals - self._max_budget, self._budgets[longest]
+        edits, lengths = np.full(len(starts), -1), np.zeros(len(starts), np.int64)
+        costs = np.zeros((width, len(starts)), np.min_scalar_type(self._reach + STRIDE))
+        live, done, ahead = np.arange(len(starts)), 0, np.arange(width + STRIDE)[:, None]
+        while len(live):
+            text = stream.take(positions[live] + done + ahead, mode="clip")
+            wanted = self._codes.take(starts[live] + done + ahead[:STRIDE], mode="clip")
+            least = np.zeros(wanted.shape, costs.dtype)
+            for row in range(STRIDE):
+                step = costs + (text[row : row + width] != wanted[row])
+                np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
+                # Gaps of these sizes add up to any that a budget allows.
+                for gap in (1 << bit for bit in range(self._bin_bits)):
+                    np.minimum(step[gap:], step[:-gap] + gap, out=step[gap:])
+                costs, least[row] = step, step.min(axis=0)
+
+            sizes, done = done + 1 + ahead[:STRIDE], done + STRIDE
+            is_passage = (sizes >= shortest[live]) & (sizes <= longest[live])
+            occurs = is_passage & (least <= self._budgets.take(sizes, mode="clip"))
+            is_found = occurs.any(axis=0)
+            firsts = occurs[:, is_found].argmax(axis=0)
+            edits[live[is_found]] = least[firsts, is_found]
+            lengths[live[is_found]] = sizes[firsts, 0]
+            goes_on = ~is_found & (done < longest[live]) & (least[-1] <= allowed[live])
+            live, costs = live[goes_on], costs.compress(goes_on, axis=1)
+        return edits, lengths
+
+
+def _closest(rows: np.ndarray) -> np.ndarray:
+    """The least column for each text and item, which the first two rows name."""
+    rows = rows[:, np.lexsort(rows[::-1])]
+    return rows[:, run_starts(rows[0], rows[1])]

@@ -62,6 +62,62 @@ def test_the_filter_loses_no_occurrence_within_the_budget(rate, max_hits, monkey
     assert list(zip(*QGramIndex(items, rate, 128, 32).search(texts)[:3])) == wanted
 
 
+def closest_excerpt(item: str, text: str, rate: float, least_chars: int) -> tuple | None:
+    """The edits and wording of the closest excerpt, of every start and length, by whole tables."""
+    wanted, codes = (np.array(list(map(ord, one))) for one in (item, text))
+    steps, found = np.arange(len(text) + 1), []
+    rows = np.zeros((len(item) + 1, len(text) + 1), int)
+    for length in range(1, len(item) + 1):
+        rows = rows[:-1]
+        moved = np.minimum(rows[:, 1:] + 1, rows[:, :-1] + (codes != wanted[length - 1 :, None]))
+        rows = np.minimum.accumulate(np.hstack([rows[:, :1] + 1, moved]) - steps, axis=1) + steps
+        if length >= min(least_chars, len(item)) and rows.min() <= length * rate + 1e-9:
+            start = rows.min(axis=1).argmin()
+            found.append((rows.min(), start, item[start : start + length]))
+    return min(found)[::2] if found else None
+
+
+def test_an_excerpt_is_found_at_every_offset_of_a_long_item(spark):
+    item = " ".join(prose("long", 60))
+    excerpts = [item[start : start + 62] for start in range(len(item) - 61)]
+    docs = numbered(spark, [f"12345 {excerpt} 67890" for excerpt in excerpts])
+    found = by_id(find_leaks(docs, benchmark_of(spark, [item])), "edits")
+    assert found == dict.fromkeys(range(len(excerpts)), 0)
+
+
+@pytest.mark.parametrize("rate", [0, 0.08, 0.2])
+def test_excerpts_of_every_offset_and_length_match_as_by_brute_force(rate, monkeypatch):
+    draw = random.Random(7)
+    items = ["".join(draw.choices("abcé", k=size)) for size in (140, 75, 40)] + ["abc" * 25]
+
+    # Made-up excerpts, garbled on purpose to lie on both sides of the budget.
+    def garbled(excerpt: str) -> str:
+        letters = list(excerpt)
+        for _ in range(draw.choice([0, 1, 1, 1]) * (int(len(excerpt) * rate) + draw.randint(0, 3))):
+            at = draw.randrange(len(letters))
+            letters[at : at + 1] = draw.choice([[], ["z"], ["z", letters[at]]])
+        return "c" * draw.choice([0, 1, 9]) + "".join(letters) + "b" * draw.choice([0, 5])
+
+    texts = [
+        garbled(item[start : start + draw.randint(55, 100)])
+        for item in items
+        for start in range(max(len(item) - 57, 3))
+    ]
+    # This one fits the budget of the whole item, but of none of its parts.
+    texts.append(items[1][:35] + "z" * int(75 * rate) + items[1][35 + int(75 * rate) :])
+    wanted = [
+        (number, item_number, *closest)
+        for number, text in enumerate(texts)
+        for item_number, item in enumerate(items)
+        if (closest := closest_excerpt(item, text, rate, 60))
+    ]
+    assert 20 < len({row[0] for row in wanted}) < len(texts)
+    index = QGramIndex(items, rate, 60, 32)
+    assert list(zip(*index.search(texts))) == wanted
+    monkeypatch.setattr(qgram_index, "MAX_HITS", 50)
+    assert list(zip(*index.search(texts))) == wanted
+
+
 @pytest.mark.parametrize("shard_chars", [400, 1_000_000])
 def test_reformatted_partial_and_late_quotations_are_found(spark, shard_chars):
     short, long = " ".join(prose("short", 12)), " ".join(prose("long", 150))
