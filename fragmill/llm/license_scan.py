@@ -4,6 +4,9 @@ Dice is 2|A ∩ B| / (|A| + |B|). For it to reach t, each set must share at leas
 bigrams with the other. Two exact filters follow from that. A passage is compared only with
 templates whose size is within that ratio of its own. And it must hold one of a few cue words,
 chosen so that too little of any template is left without them.
+
+A notice may also stand inside a longer sentence, so each template is compared with every window of
+its own number of words that holds one of its cues.
 """
 
 from __future__ import annotations
@@ -37,19 +40,24 @@ def scan_licenses(
     sentences, lines and paragraphs, and the whole. Case, punctuation, spacing and the spelling of
     "licence" are ignored. A passage counts for its most similar template; ties go by name.
 
+    Each template is also sought in every run of as many words, given as a normalised `passage`.
+    Such a window counts unless a better match has all the bigrams that it shares with its template:
+    a notice of version 3 is no evidence of version 2.
+
     Every row is judged alone and returned once, whatever its id or other columns hold. Null, empty
     and one-word texts have no licences. An input column `licenses` is replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     least_share = min_dice / (2 - min_dice) - SLACK
-    prepared = [(name, _template_bigrams(wording)) for name, wording in templates]
-    if sum(len(bigrams) for _, bigrams in prepared) > MAX_TEMPLATE_BIGRAMS:
+    prepared = [_prepare(name, wording, least_share) for name, wording in templates]
+    if sum(len(template["bigrams"]) for template in prepared) > MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_BIGRAMS} bigrams")
-    cues = sorted({cue for _, bigrams in prepared for cue in _cue_words(bigrams, least_share)})
+    cues = sorted({cue for template in prepared for cue in template["cues"]})
+    all_bigrams = sorted({bigram for template in prepared for bigram in template["bigrams"]})
     known = constant(
-        [{"license": name, "bigrams": sorted(map(" ".join, pairs))} for name, pairs in prepared],
-        "array<struct<license: string, bigrams: array<string>>>",
+        prepared,
+        "array<struct<license: string, bigrams: array<string>, cues: array<string>, n_words: int>>",
     )
 
     def has_cue(text: Column) -> Column:
@@ -60,22 +68,35 @@ def scan_licenses(
             sizes = F.size(bigrams), F.size(template["bigrams"])
             return F.least(*sizes) > least_share * F.greatest(*sizes)
 
-        def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            name = template["license"].alias("license")
-            return F.struct((-dice).alias("rank"), name, passage.alias("passage"))
+        alike = F.filter(known, is_of_like_size)
+        return F.array_min(F.transform(alike, lambda one: _compare(one, passage, bigrams, False)))
+
+    def is_close(match: Column) -> Column:
+        return -match["rank"] >= min_dice
 
-        return F.array_min(F.transform(F.filter(known, is_of_like_size), compare))
+    def close_windows(words: Column) -> Column:
+        def possible_with(present: Column) -> Column:
+            def has_enough(template: Column) -> Column:
+                shared = F.array_intersect(template["bigrams"], present)
+                return F.size(shared) > least_share * F.size(template["bigrams"])
+
+            return F.filter(known, has_enough)
+
+        present = F.array_intersect(_bigrams(words), constant(all_bigrams, "array<string>"))
+        possible = bind(present, possible_with)
+        return F.flatten(
+            F.transform(possible, lambda one: F.filter(_compare_windows(one, words), is_close))
+        )
 
     def find(text: Column) -> Column:
         passages = F.concat(F.array(text), *(F.split(text, end) for end in PASSAGE_BREAKS))
         matches = F.transform(
             F.array_distinct(F.filter(passages, has_cue)),
-            lambda passage: bind(_bigrams(passage), lambda bigrams: best_match(passage, bigrams)),
+            lambda one: bind(bind(_words(one), _bigrams), lambda bigrams: best_match(one, bigrams)),
         )
-        close = F.sort_array(F.filter(matches, lambda match: -match["rank"] >= min_dice))
-        return F.when(has_cue(text), bind(close, _best_of_each_license)).otherwise(F.array())
+        close = F.concat(F.filter(matches, is_close), bind(_words(text), close_windows))
+        ranked = F.sort_array(bind(close, _without_explained_windows))
+        return F.when(has_cue(text), bind(ranked, _best_of_each_license)).otherwise(F.array())
 
     return with_fields(docs, F.struct(bind(whole_text(), find).alias("licenses")))
 
@@ -98,17 +119,21 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(text: Column) -> Column:
-    def pair_up(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.transform(later, lambda word, i: F.concat_ws(" ", words[i], word))
+def _bigrams(words: Column) -> Column:
+    later = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.transform(later, lambda word, i: F.concat_ws(" ", words[i], word)))
 
-    return F.array_distinct(bind(_words(text), pair_up))
 
-
-def _template_bigrams(wording: str) -> set[tuple[str, str]]:
-    """The bigrams of a template, normalised as `_words` does for a text."""
-    return set(pairwise(re.findall(r"[^\W_]+", wording.lower().replace("licenc", "licens"))))
+def _prepare(name: str, wording: str, least_share: float) -> dict:
+    """A template's bigrams, cues and length, normalised as `_words` does for a text."""
+    words = re.findall(r"[^\W_]+", wording.lower().replace("licenc", "licens"))
+    bigrams = set(pairwise(words))
+    return {
+        "license": name,
+        "bigrams": sorted(map(" ".join, bigrams)),
+        "cues": _cue_words(bigrams, least_share),
+        "n_words": len(words),
+    }
 
 
 def _cue_words(bigrams: set[tuple[str, str]], least_share: float) -> list[str]:
@@ -120,6 +145,58 @@ def _cue_words(bigrams: set[tuple[str, str]], least_share: float) -> list[str]:
     return cues
 
 
+def _compare(template: Column, passage: Column, bigrams: Column, is_window: bool) -> Column:
+    """A match, whose fields sort the best first, and a whole passage before an equal window."""
+
+    def match(shared: Column) -> Column:
+        dice = 2 * F.size(shared) / (F.size(bigrams) + F.size(template["bigrams"]))
+        return F.struct(
+            (-dice).alias("rank"),
+            F.lit(is_window).alias("is_window"),
+            template["license"].alias("license"),
+            passage.alias("passage"),
+            shared.alias("shared"),
+        )
+
+    return bind(F.array_intersect(template["bigrams"], bigrams), match)
+
+
+def _compare_windows(template: Column, words: Column) -> Column:
+    """The template's match with each window of its length that holds one of its cues."""
+    length = template["n_words"]
+
+    def starts_around(word: Column, at: Column) -> Column:
+        first, last = F.greatest(at - length + 1, F.lit(0)), F.least(at, F.size(words) - length)
+        is_cue = F.array_contains(template["cues"], word)
+        return F.when(is_cue & (first <= last), F.sequence(first, last))
+
+    def match(start: Column) -> Column:
+        return bind(
+            F.transform(F.sequence(start, start + length - 1), lambda at: words[at]),
+            lambda window: _compare(template, F.array_join(window, " "), _bigrams(window), True),
+        )
+
+    around_cues = F.filter(F.transform(words, starts_around), lambda starts: starts.isNotNull())
+    return F.transform(F.array_distinct(F.flatten(around_cues)), match)
+
+
+def _without_explained_windows(matches: Column) -> Column:
+    """Drop each window whose shared bigrams all belong to a better match."""
+
+    def order(match: Column) -> Column:
+        return F.struct(*(match[name].alias(name) for name in ("rank", "is_window", "license")))
+
+    def stands(match: Column, rivals: Column) -> Column:
+        def explains(rival: Column) -> Column:
+            further = F.array_except(match["shared"], rival["shared"])
+            return (order(rival) < order(match)) & (F.size(further) == 0)
+
+        return ~(match["is_window"] & F.exists(rivals, explains))
+
+    distinct = F.array_distinct(F.transform(matches, lambda match: match.dropFields("passage")))
+    return bind(distinct, lambda rivals: F.filter(matches, lambda match: stands(match, rivals)))
+
+
 def _best_of_each_license(ranked: Column) -> Column:
     def first_of(name: Column) -> Column:
         return F.element_at(ranked, F.array_position(ranked["license"], name).cast("int"))

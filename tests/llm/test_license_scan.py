@@ -12,20 +12,30 @@ from fragmill.llm.license_templates import GPL_HEADER, MIT_GRANT, MIT_TERMS, TEM
 from tests.llm.support import by_id, numbered, prose, sample_texts
 
 
-def bigrams(text: str) -> set:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+def words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
 
 
 def every_comparison(text: str, min_dice: float) -> dict[str, float]:
-    """Each licence's best Dice coefficient, with no template ruled out beforehand."""
-    found = {}
-    for passage in [text, *text.split("\n\n"), *text.split("\n"), *re.split(r"[.!?]\s|\n", text)]:
-        ours = bigrams(passage)
-        rank, name = min(
-            (-2 * len(ours & bigrams(wording)) / (len(ours) + len(bigrams(wording))), name)
-            for name, wording in TEMPLATES
-        )
-        if -rank >= min_dice:
+    """Each licence's best Dice coefficient, with no template or window ruled out beforehand."""
+
+    def compare(passage: list[str], name: str, wording: list[str], is_window: bool) -> tuple:
+        ours, theirs = set(pairwise(passage)), set(pairwise(wording))
+        shared = ours & theirs
+        return -2 * len(shared) / (len(ours) + len(theirs)), is_window, name, sorted(shared)
+
+    templates, whole = [(name, words(wording)) for name, wording in TEMPLATES], words(text)
+    passages = [text, *text.split("\n\n"), *text.split("\n"), *re.split(r"[.!?]\s|\n", text)]
+    matches = [min(compare(p, *one, False) for one in templates) for p in map(words, passages)]
+    matches += [
+        compare(whole[start : start + len(wording)], name, wording, True)
+        for name, wording in templates
+        for start in range(len(whole) - len(wording) + 1)
+    ]
+    close, found = [match for match in matches if -match[0] >= min_dice], {}
+    for rank, is_window, name, shared in close:
+        better = (match[3] for match in close if match[:3] < (rank, is_window, name))
+        if not (is_window and any(map(set(shared).issubset, better))):
             found[name] = max(-rank, found.get(name, 0))
     return found
 
@@ -60,6 +70,20 @@ def test_wrapped_shouted_and_late_notices_are_recognised(spark):
     assert found == {0: ["MIT"], 1: ["GPL-2.0"], 2: ["MIT"], 3: [], 4: []}
 
 
+def test_notices_inside_longer_sentences_are_recognised(spark):
+    # The notices and their owner are made up for the test.
+    gpl = "released under the GNU General Public License, version"
+    wanted = {
+        "Copyright 2024 Acme Inc, released under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License.": ["MIT"],
+        f"Both the tool and its manual were {gpl} 3, by Acme Inc last year": ["GPL-3.0"],
+        f"Once it was {gpl} 2 but now it is {gpl} 3 for good": ["GPL-2.0", "GPL-3.0"],
+    }
+    found = by_id(scan_licenses(numbered(spark, wanted)), "licenses")
+    assert [[one.license for one in found[n]] for n in range(4)] == list(wanted.values())
+    assert tuple(found[0][0]) == ("MIT", 1.0, "released under the mit license")
+
+
 def test_equally_similar_templates_go_by_name(spark):
     templates = [("B", "free for all"), ("A", "free for all"), ("Empty", "")]
     found = scan_licenses(numbered(spark, ["Free for all"]), templates).first().licenses
