@@ -27,6 +27,9 @@ from fragmill.llm.words import LetterFolding, split_words
 STEM_LETTERS = (3, 4, 5, 6, None)
 STEM_WEIGHTS = np.array([0.25, 0.5, 0.75, 1, 1], np.float32)
 
+# Embedding rows are numbered in 16 bits. Row 0 is the blank between texts, and stays all zeros.
+N_EMBEDDINGS = (1 << 16) - 1
+
 DIMENSIONS = 8
 FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
 WIDEST = int(FILTER_WIDTHS.max())
@@ -66,9 +69,9 @@ class WordHasher:
 
 
 def embedding_rows(hashes: np.ndarray, known: pa.Array) -> np.ndarray:
-    """Each hash's place among the `known`, from 1. Others get row 0, which stays all zeros."""
-    places = pc.index_in(hashes.ravel(), known).fill_null(-1).to_numpy()
-    return (places + 1).reshape(hashes.shape)
+    """Each hash's place among the `known`, from 1. All others share the rows after those."""
+    places = pc.index_in(hashes.ravel(), known).fill_null(-1).to_numpy().reshape(hashes.shape)
+    return 1 + np.where(places < 0, len(known) + hashes % (N_EMBEDDINGS - len(known)), places)
 
 
 @dataclass

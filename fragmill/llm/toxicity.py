@@ -21,20 +21,27 @@ from fragmill.llm.arrays import bounds_of
 from fragmill.llm.blocks import lists, over_texts
 from fragmill.llm.calibration import calibrate_thresholds
 from fragmill.llm.corpus import hash_sample, read_corpus_table, whole_text, with_fields
-from fragmill.llm.text_cnn import STEM_LETTERS, Network, WordHasher, embedding_rows, train_network
+from fragmill.llm.text_cnn import (
+    N_EMBEDDINGS,
+    STEM_LETTERS,
+    Network,
+    WordHasher,
+    embedding_rows,
+    train_network,
+)
 from fragmill.operators.joins import lookup
 from fragmill.runtime import materialize, release
 
 DEFAULT_THRESHOLD = 0.7
 
-# Embedding rows are numbered in 16 bits.
+# Which hashes get an embedding to themselves. All others share the remaining rows.
 MAX_EMBEDDINGS = 32_000
 MIN_DOCUMENTS_PER_HASH = 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The word hashes that have an embedding, and the network."""
+    """The word hashes that have an embedding of their own, and the network."""
 
     known_hashes: pa.Array
     network: Network
@@ -56,14 +63,15 @@ def fit_toxicity_model(
 
     def packed_rows(texts: pa.Array) -> list:
         hashes, bounds = hash_words(texts)
-        rows = embedding_rows(hashes, known).astype("<i2")
+        rows = embedding_rows(hashes, known).astype("<u2")
         return [[rows[low:high].tobytes() for low, high in zip(bounds, bounds[1:])]]
 
     encoded = with_fields(sample, over_texts(packed_rows, "rows binary"))
     examples = sorted(encoded.select("place", "label", "rows").collect())
     release(drawn)
-    texts = [np.frombuffer(one.rows, "<i2").reshape(-1, len(STEM_LETTERS)) for one in examples]
+    texts = [np.frombuffer(one.rows, "<u2").reshape(-1, len(STEM_LETTERS)) for one in examples]
     is_toxic = np.array([one.label for one in examples], bool)
+    evidence = np.pad(evidence, (0, N_EMBEDDINGS - len(known)))
     return ToxicityModel(known, train_network(texts, is_toxic, evidence))
 
 
@@ -71,7 +79,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance that each whole text is toxic.
 
     Every row is scored alone, from its text only, and returned once. Null and empty texts get the
-    score of a text without known words. An input column `score` is replaced.
+    score of a text without words. An input column `score` is replaced.
     """
     hash_words = WordHasher()
 
@@ -154,7 +162,7 @@ def _within_bounds(sample: DataFrame, max_examples: int, max_bytes: int) -> Data
 
 
 def _telling_hashes(sample: DataFrame, hash_words: WordHasher) -> tuple[pa.Array, np.ndarray]:
-    """The hashes most worth an embedding, and from 0 to 1 the evidence that each marks toxicity.
+    """The hashes most worth a row each, and from 0 to 1 the evidence that each marks toxicity.
 
     Evidence is the square of a hash's share of toxic texts, as far as a likelihood ratio shows that
     share to be above the sample's. The rest of the rows go to the most frequent hashes.

@@ -51,6 +51,19 @@ def test_one_word_at_the_end_of_a_long_text_counts(spark, model):
     assert 0 <= scores[2] == scores[3] < 0.1
 
 
+def test_a_word_without_an_embedding_of_its_own_is_learnt(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_EMBEDDINGS", 5)
+    # A second made-up insult, rarer than the first, whose five hashes take all the own rows.
+    rarer = "zandrifex"
+    insults = {0: INSULT, 1: INSULT, 2: rarer}
+    texts = [f"{prose(n, 1)[0]} {insults.get(n % 8, prose(-n, 1)[0])}" for n in range(800)]
+    marks = [int(n % 8 in insults) for n in range(800)]
+    model = toxicity.fit_toxicity_model(*labelled(spark, texts, marks))
+    unseen = numbered(spark, [f"quaint {rarer}", "quaint yellow"])
+    scores = by_id(toxicity.score_toxicity(unseen, model), "score")
+    assert scores[0] > 0.7 > 0.1 > scores[1]
+
+
 def test_wider_filters_learn_the_order_of_words():
     random = np.random.default_rng(0)
     labels = np.arange(2400) % 2
