@@ -5,12 +5,16 @@ a payload. Kind 0 ends the recording, kinds 1 to 11 hold rows of the `MATCH_TABL
 and others are skipped. Rows are a zlib-compressed JSON object of equally long lists, one a column.
 
 Python only cuts a file into frames and inflates them. Spark checks the JSON and turns it into rows
-frame by frame, so a long recording is shared out over tasks.
+frame by frame, so a long recording is shared out over tasks. A large frame is inflated to a
+temporary file and passed on in pieces of whole rows, so it need not fit in memory.
 """
 
 from __future__ import annotations
 
+import mmap
+import re
 import struct
+import tempfile
 import zlib
 from collections.abc import Collection, Iterator, Mapping
 from itertools import compress
@@ -41,8 +45,11 @@ MAGIC = b"MREC"
 FRAME_HEADER = ">BI"
 END_KIND = 0
 
-# A frame that inflates to more than this fails its file, instead of the task that reads it.
-MAX_FRAME_BYTES = 64 << 20
+# A frame that inflates to more than this is cut into pieces of about this size.
+PIECE_BYTES = 4 << 20
+
+# Spark holds no larger JSON value, and a single row cannot be cut.
+MAX_VARIANT_BYTES = 128 << 20
 
 # What Spark infers for a JSON list that fits each type. VOID is a list without any value.
 FITTING_LISTS = {
@@ -52,7 +59,15 @@ FITTING_LISTS = {
     TEXT: r"^ARRAY<(VOID|STRING)>$",
 }
 
-UNDECODABLE, MISSING_COLUMN = "undecodable", "missing_column"
+UNDECODABLE, MISSING_COLUMN, OVERSIZED_ROW = "undecodable", "missing_column", "oversized_row"
+
+_NOT_AN_OBJECT = "a frame is not one JSON object"
+_UNEVEN_LISTS = "a frame's lists differ in length"
+_ROW_TOO_LARGE = "a single row is more than Spark can parse"
+
+_STRING = rb'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_LIST = re.compile(rb'(?:[^"\[]++|%b)*+\[[ \t\n\r]*+' % _STRING)
+_UP_TO_MARK = re.compile(rb'\s*+((?:[^"\[\]{},]++|%b)*+)([\[\]{},])' % _STRING)
 
 _FRAME_COLUMNS = "match_key string, frame bigint, table_name string, json string, error string"
 _FRAME_SCHEMA = pa.schema(
@@ -80,6 +95,7 @@ def decode_files(files: DataFrame, required: Mapping[str, Collection[str]]) -> D
     It is `undecodable` if it breaks the format, and the detail says where it first does. It has a
     `missing_column` if a frame lacks one that is `required` of its table. Other absent columns are
     null, undeclared ones pass through with the type of their values, and names are lower-cased.
+    Frames may be of any size, but an `oversized_row` is more than Spark can parse.
     """
     recordings = find_recordings(files, keep=["content"]).select("match_key", "content")
     frames = recordings.mapInArrow(shipped(_split_files), _FRAME_COLUMNS)
@@ -87,11 +103,12 @@ def decode_files(files: DataFrame, required: Mapping[str, Collection[str]]) -> D
 
     first_error = F.min_by("error", F.when(F.col("error").isNotNull(), F.col("frame")))
     missing = F.array_sort(F.array_distinct(F.flatten(F.collect_set("missing"))))
+    fault = F.when(first_error == _ROW_TOO_LARGE, OVERSIZED_ROW).otherwise(UNDECODABLE)
     failures = (
         frames.where(F.col("error").isNotNull() | (F.size("missing") > 0))
         .groupBy("match_key")
         .agg(
-            F.when(first_error.isNull(), MISSING_COLUMN).otherwise(UNDECODABLE).alias("fault"),
+            F.when(first_error.isNull(), MISSING_COLUMN).otherwise(fault).alias("fault"),
             F.coalesce(first_error, F.array_join(missing, ", ")).alias("detail"),
         )
     )
@@ -148,7 +165,7 @@ def _declared(table: str) -> list[StructField]:
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each frame of rows, and a last one with the `error` if a file breaks off."""
+    """A row for each frame or piece, and a last one with the `error` if a file breaks off."""
     for batch in batches:
         for key, content in zip(batch["match_key"].to_pylist(), batch["content"], strict=True):
             place = {"match_key": key, "frame": 0}
@@ -175,14 +192,75 @@ def _frames(content: bytes | None) -> Iterator[tuple[str, str]]:
         if end > len(content):
             raise ValueError("the file breaks off inside a frame")
         if kind <= len(MATCH_TABLES):
-            inflater = zlib.decompressobj()
-            payload = inflater.decompress(content[start:end], MAX_FRAME_BYTES)
-            if not inflater.eof or inflater.unused_data:
-                raise ValueError(f"a frame is not one zlib stream of up to {MAX_FRAME_BYTES} bytes")
-            yield MATCH_TABLES[kind - 1], payload.decode()
+            for piece in _inflate(content[start:end]):
+                yield MATCH_TABLES[kind - 1], piece.decode()
     raise ValueError("the file has no end frame")
 
 
+def _inflate(payload: bytes) -> Iterator[bytes]:
+    """A frame's JSON: whole if it is small, and else in pieces."""
+    inflater = zlib.decompressobj()
+    with tempfile.SpooledTemporaryFile(PIECE_BYTES) as spool:
+        while not inflater.eof and (inflated := inflater.decompress(payload, PIECE_BYTES)):
+            spool.write(inflated)
+            payload = inflater.unconsumed_tail
+        if not inflater.eof or inflater.unused_data:
+            raise ValueError("a frame is not one zlib stream")
+        size = spool.tell()
+        spool.seek(0)
+        if size <= PIECE_BYTES:
+            yield spool.read()
+        else:
+            spool.flush()
+            with mmap.mmap(spool.fileno(), size, access=mmap.ACCESS_READ) as text:
+                yield from _pieces(text)
+
+
+def _pieces(text: mmap.mmap) -> Iterator[bytes]:
+    """Cut all lists at the same rows. Each piece repeats the rest, for Spark to check."""
+    starts, ends, lengths = [], [0], set()
+    while opening := _UP_TO_LIST.match(text, ends[-1]):
+        length, end = 0, opening.end()
+        starts.append(end)
+        for end in _value_ends(text, starts[-1]):
+            length += 1
+        ends.append(end)
+        lengths.add(length)
+    if len(lengths) > 1:
+        raise ValueError(_UNEVEN_LISTS)
+    surroundings = list(zip(ends, [*starts, len(text)]))
+
+    def piece(lows: list[int], highs: Collection[int]) -> bytes:
+        spans = sorted([*surroundings, *zip(lows, highs)])
+        if sum(high - low for low, high in spans) > MAX_VARIANT_BYTES:
+            raise ValueError(_ROW_TOO_LARGE)
+        return b"".join(text[low:high] for low, high in spans)
+
+    lows, previous = starts, None
+    for row in zip(*(_value_ends(text, start) for start in starts)):
+        if previous and sum(row) - sum(lows) > PIECE_BYTES:
+            yield piece(lows, previous)
+            lows = [end + 1 for end in previous]
+        previous = row
+    yield piece(lows, ends[1:])
+
+
+def _value_ends(text: mmap.mmap, start: int) -> Iterator[int]:
+    """Where the comma or bracket after each value stands, in the list whose values start here."""
+    if text[start : start + 1] == b"]":
+        return
+    at, depth = start, 1
+    while depth:
+        found = _UP_TO_MARK.match(text, at)
+        if not found or at == start and found.start(1) == found.end(1) and found[2] in b",]}":
+            raise ValueError(_NOT_AN_OBJECT)
+        at, mark = found.end(), found[2]
+        depth += (mark in b"[{") - (mark in b"]}")
+        if depth == 0 or depth == 1 and mark == b",":
+            yield at - 1
+            start = at
+
+
 def _lists() -> Column:
     """A frame's JSON as a map from column names to lists; null unless it is an object."""
     return F.try_parse_json("json").try_cast("map<string, variant>")
@@ -214,9 +292,9 @@ def _checked(frames: DataFrame, required: Mapping[str, Collection[str]]) -> Data
     n_values = F.json_array_length(F.concat(F.lit("["), "json", F.lit("]")))
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(columns.isNull() | ~n_values.eqNullSafe(1), "a frame is not one JSON object")
+        .when(columns.isNull() | ~n_values.eqNullSafe(1), _NOT_AN_OBJECT)
         .when(mistyped.isNotNull(), F.concat(mistyped, F.lit(" has a value of the wrong type")))
-        .when(F.size(F.array_distinct(columns["length"])) > 1, "a frame's lists differ in length")
+        .when(F.size(F.array_distinct(columns["length"])) > 1, _UNEVEN_LISTS)
         .when(
             F.size(F.array_except(names, F.array(*added_later))) < F.size(names),
             "a frame's column names clash",

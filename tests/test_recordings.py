@@ -18,6 +18,7 @@ from fragmill.cli import main
 from fragmill.plans.facts import LoadSettings
 from fragmill.plans.ingest import ingest_folder, query_ingest_folder
 from fragmill.sinks.warehouse import Warehouse
+from fragmill.sources import recordings
 from fragmill.sources.recordings import decode_files, read_recording_files
 from fragmill.sources.schemas import MATCH_TABLES, SCHEMAS
 from fragmill.sources.telemetry import read_telemetry
@@ -114,6 +115,38 @@ def test_the_ingested_folder_has_the_figures_of_its_decoded_rows(spark, small_di
     assert_same_rows(report.where("outcome = 'loaded'"), run_sql(figures, str(tmp_path)))
 
 
+def recording_files(spark, contents: list[bytes]):
+    return spark.createDataFrame(
+        [(f"/demos/cup/{n:02}.dem", datetime(2025, 1, 1), c) for n, c in enumerate(contents)],
+        "path string, modification_time timestamp_ntz, content binary",
+    )
+
+
+def test_a_frame_larger_than_spark_parses_at_once_gives_all_its_rows(spark):
+    n_rows = 140_000
+    columns = {"tick": list(range(n_rows)), "name": [f"{n:01000}" for n in range(n_rows)]}
+    content = b"MREC" + frame("player_state", columns) + END
+    tables, failures = decode_files(recording_files(spark, [content]), {})
+    assert failures.collect() == []
+    figures = "count(*)", "count(DISTINCT tick)", "count_if(name = lpad(tick, 1000, '0'))"
+    assert tuple(tables["player_state"].selectExpr(*figures).first()) == (n_rows,) * 3
+
+
+def test_cutting_a_frame_keeps_its_values_and_its_faults(spark, monkeypatch):
+    monkeypatch.setattr(recordings, "PIECE_BYTES", 1)
+    monkeypatch.setattr(recordings, "MAX_VARIANT_BYTES", 200)
+    sound = {"tick": [1, 2, 3], "name": ['a",]\\', "é[{", None], "n[": [[1, 2], {"k": []}, "x"]}
+    broken = ['{"tick": [1,]}', '{"tick": [,1]}', '{"tick": [1, ,2]}', '{"tick": [1,2}}']
+    broken += ['{"tick": [1,2', '{"tick": [1,2]} x', {"tick": [1, "2"]}, {"tick": [1], "name": []}]
+    frames = [*broken, {"name": ["x" * 200]}, json.dumps(sound, indent=1), {"tick": []}, {}]
+    files = recording_files(spark, [b"MREC" + frame("player_state", one) + END for one in frames])
+    tables, failures = decode_files(files, {})
+    faults = [fault for _, fault in values(failures, "match_key", "fault")]
+    assert faults == ["undecodable"] * len(broken) + ["oversized_row"]
+    wanted = zip(sound["tick"], sound["name"], ["[1,2]", '{"k":[]}', "x"])
+    assert values(tables["player_state"], "tick", "name", "n[") == list(wanted)
+
+
 def test_each_break_of_the_format_fails_only_its_own_file(spark):
     sound = b"MREC" + frame("world_state", {"tick": [-(2**63), None], "Note": ["x", 7]})
 
