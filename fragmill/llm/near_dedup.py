@@ -38,6 +38,9 @@ PLACE_SHIFTS = np.arange(5) * PLACE_BITS
 # When sets are compared, a document weighs 1, and 1 more for each so many shingles.
 SHINGLES_PER_WEIGHT = 256
 
+# Buckets that owe this share of their members to one value have fewer pairs together than apart.
+HUB_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -191,30 +194,56 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def shared_buckets(signatures: DataFrame) -> DataFrame:
     """The `node`s of each bucket (`group`) that has several, and its `group_size`.
 
-    Of equal buckets one is listed.
+    Of equal buckets one is listed, and those that one value of a chunk dominates are listed as one.
+    A crowd of near copies thus stands in one group a chunk, not in one for each blanked place.
     """
-    masks = [~(PLACE_MASK << shift) for shift in PLACE_SHIFTS.tolist()]
     # The entries are some ten times the size of the signatures, so they need more tasks.
     n_tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = (
-        signatures.repartition(n_tasks, "node")
-        .select("node", F.posexplode("signature").alias("number", "chunk"))
-        .withColumn("mask", F.explode(F.lit(masks)))
-        .select(
-            F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("group"),
-            "node",
-        )
+    chunks = signatures.repartition(n_tasks, "node").select(
+        "node", F.posexplode("signature").alias("number", "chunk")
+    )
+    holders = chunks.select("node", F.xxhash64("number", "chunk").alias("value"))
+    return lookup(holders, _groups_of_values(chunks), ["value"]).select(F.inline("groups"), "node")
+
+
+def _groups_of_values(chunks: DataFrame) -> DataFrame:
+    """The `groups` that the holders of each `value` of a chunk belong to.
+
+    Values are indexed once however many hold them. Those of a bucket differ in a single place, so
+    they are 4096 at most, which bounds the windows.
+    """
+    masks = [~(PLACE_MASK << shift) for shift in PLACE_SHIFTS.tolist()]
+    values = chunks.groupBy("number", "chunk").agg(
+        F.count("*").alias("size"),
+        F.min("node").alias("least"),
+        F.max("node").alias("greatest"),
+        F.sum(F.hash("node")).alias("checksum"),
+    )
+    membership = {"size": F.sum, "least": F.min, "greatest": F.max, "checksum": F.sum}
+    entries = values.withColumn("mask", F.explode(F.lit(masks))).select(
+        F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("bucket"),
+        F.xxhash64("number", "chunk").alias("value"),
+        *membership,
+    )
+    in_bucket = Window.partitionBy("bucket")
+    shared = entries.select(
+        "bucket",
+        "value",
+        F.col("size").alias("n_holders"),
+        *(merge(name).over(in_bucket).alias(name) for name, merge in membership.items()),
+    ).where(F.col("least") < F.col("greatest"))
+    hub = F.max(F.when(F.col("n_holders") >= HUB_SHARE * F.col("size"), F.col("value")))
+    return (
+        shared.withColumn("group", F.coalesce(hub.over(in_bucket), "bucket"))
+        .withColumn("listed", F.min("bucket").over(Window.partitionBy(*membership)))
+        .where(F.col("bucket") == F.col("listed"))
+        .select("group", "value", "n_holders")
+        .repartition("group")
+        .distinct()
+        .withColumn("group_size", F.sum("n_holders").over(Window.partitionBy("group")))
+        .groupBy("value")
+        .agg(F.collect_list(F.struct("group", "group_size")).alias("groups"))
     )
-    membership = {
-        "group_size": F.count("*"),
-        "least": F.min("node"),
-        "greatest": F.max("node"),
-        "checksum": F.bit_xor(F.hash("node")),
-    }
-    buckets = entries.groupBy("group").agg(*(part.alias(name) for name, part in membership.items()))
-    shared = buckets.where(F.col("least") < F.col("greatest"))
-    distinct = shared.groupBy(*membership).agg(F.min("group").alias("group"))
-    return lookup(entries, distinct.select("group", "group_size"), ["group"])
 
 
 def _families(

@@ -78,6 +78,28 @@ def test_signatures_at_the_greatest_distance_still_share_a_bucket(spark):
     assert bag(buckets, "group_size") == {(2,): 400}
 
 
+def test_a_crowd_of_near_copies_stands_in_one_group_a_chunk(spark):
+    n_chunks, draw = Similarity().n_chunks, random.Random(3)
+    original = [draw.getrandbits(60) for _ in range(n_chunks)]
+
+    def edited(chunk: int) -> int:
+        places = [place for place in range(5) if draw.random() < 0.05]
+        return chunk ^ sum(draw.randint(1, 3) << 12 * place for place in places)
+
+    def must_meet(a: int, b: int) -> bool:
+        return sum((a ^ b) >> 12 * place & 0xFFF > 0 for place in range(5)) <= 1
+
+    signatures = [list(map(edited, original)) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(signatures)), ["node", "signature"])
+    groups = near_dedup.shared_buckets(rows).groupBy("group", "group_size")
+    found = groups.agg(F.sort_array(F.collect_list("node"))).collect()
+    assert all(size == len(nodes) for _, size, nodes in found)
+    assert sum(size > len(signatures) / 10 for _, size, _ in found) == n_chunks
+    met = {pair for _, _, nodes in found for pair in combinations(nodes, 2)}
+    pairs = combinations(enumerate(signatures), 2)
+    assert met >= {(i, j) for (i, a), (j, b) in pairs if any(map(must_meet, a, b))}
+
+
 def test_a_large_group_is_split_without_losing_a_link(spark):
     values = [0] * 600 + random.Random(1).sample(range(2, 400), 200) + [1]
 
