@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from fragmill.sources.telemetry import read_tables
 from fragmill.tables.matches import with_map
 
 HEATMAP_CELL = 128
+ROWS_PER_TASK = 500_000
 
 
 def kill_heatmap(
@@ -35,18 +38,28 @@ def kill_heatmap(
 
 
 def position_heatmap(
-    ticks: DataFrame, rounds: DataFrame, headers: DataFrame, cell_size: float = HEATMAP_CELL
+    ticks: DataFrame,
+    rounds: DataFrame,
+    headers: DataFrame,
+    cell_size: float = HEATMAP_CELL,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Per map, side and cell, the snapshots of living players there during live play.
 
     Counting per round first makes the exact number of distinct rounds a plain count. The closing
     window sees one row per cell, which the size of the map bounds.
+
+    Snapshots compress so well that tasks sized by their shuffled bytes would hold gigabytes. So the
+    rounds are dealt to tasks of about `rows_per_task` rows, which does not affect the result.
     """
+    n_cores = ticks.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil((ticks.count() + rounds.count()) / rows_per_task))
     live_play = with_map(rounds.select(*ROUND_KEY, "freeze_end", "round_end"), headers)
     side_total = F.sum("n_snapshots").over(Window.partitionBy("map_name", "side"))
     return (
         ticks.where(is_side("side") & is_alive() & is_finite(*point(axes="xy")))
-        .join(live_play, list(ROUND_KEY))
+        .repartition(n_tasks, *ROUND_KEY)
+        .join(live_play.repartition(n_tasks, *ROUND_KEY).hint("shuffle_hash"), list(ROUND_KEY))
         .where(F.col("tick").between(F.col("freeze_end"), F.col("round_end")))
         .groupBy(*ROUND_KEY, "map_name", "side", *grid_cell(cell_size))
         .count()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fragmill.analytics.duels import trade_kills
+from fragmill.analytics.heatmaps import position_heatmap
 from fragmill.analytics.movement import teammate_distance_at_death
 from fragmill.analytics.utility import flash_followup_kills, inferno_damage, kills_through_smoke
 from fragmill.analytics.weapons import time_to_kill
@@ -194,3 +195,16 @@ def test_copies_on_both_sides_of_a_pairing_do_not_multiply(tables):
     assert values(teammate_distance_at_death(kills, ticks), "nearest_distance") == [50.0] * n
     assert values(time_to_kill(kills, damages), "n_kills", "mean_hits") == [(n, n)]
     assert trade_kills(tables.kills(*[duel] * n, *[kill("ct2", "t1")] * n)).count() == n
+
+
+def test_the_tasks_of_a_heatmap_multiply_with_its_snapshots(spark, tables):
+    ticks = spark.range(100_000_000).selectExpr(
+        "string(id % 1000) AS match_key",
+        "'t' AS side",
+        *(f"id AS {column}" for column in ("round_num", "tick", "health")),
+        *(f"double(id) AS {axis}" for axis in "xy"),
+    )
+    rounds = tables.rounds({"freeze_end": 0, "round_end": 9})
+    plan = plan_of(position_heatmap(ticks, rounds, tables.headers({"map_name": "dust"})))
+    n_tasks = re.findall(r"hashpartitioning\(match_key#\d+, round_num#\d+L, (\d+)\)", plan)
+    assert n_tasks and min(map(int, n_tasks)) >= 200
