@@ -9,28 +9,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragmill.functions.game import tournament_id
-from fragmill.operators.joins import lookup
-
-# Bounds the size of the filter. With more tournaments than this, neighbours share a range.
-MAX_KEY_RANGES = 64
-
-
-def in_key_ranges(matches: DataFrame) -> Column:
-    """A filter that all `matches` pass and that reaches the scan: a key range per tournament."""
-    spans = [F.min("least").alias("least"), F.max("greatest").alias("greatest")]
-    key = F.col("match_key")
-    ranges = (
-        matches.select(tournament_id(), key.alias("least"), key.alias("greatest"))
-        .groupBy("tournament_id")
-        .agg(*spans)
-        .withColumn("range", F.ntile(MAX_KEY_RANGES).over(Window.orderBy("least")))
-        .groupBy("range")
-        .agg(*spans)
+from fragmill.operators.joins import lookup, stack
+
+# Every row scanned is compared with each range. Dozens of them also make the scan's generated code
+# too long for the JVM to compile, which slows down all that shares its stage.
+MAX_KEY_RANGES = 6
+
+# A gap that holds less than this share of a table's matches saves less than testing for it costs.
+MIN_GAP_SHARE = 0.02
+
+
+def in_key_ranges(matches: DataFrame, among: DataFrame | None = None) -> Column:
+    """A filter that all `matches` pass and that reaches the scan: a few ranges of keys.
+
+    Ranges part between tournaments. Given `among`, the matches that the table holds, they part only
+    where that skips the most of them, so a load of every tournament tests a single range.
+    """
+    key, in_order = F.col("match_key"), Window.orderBy("first")
+    keys = matches.select(key, key.alias("wanted"))
+    if among is not None:
+        keys = stack(keys, among.select(key))
+    tournaments = keys.groupBy(tournament_id()).agg(
+        F.min(key).alias("first"),
+        F.min("wanted").alias("least"),
+        F.max("wanted").alias("greatest"),
+        F.count_if(F.col("wanted").isNull()).alias("n_held"),
     )
-    within = (key.between(row.least, row.greatest) for row in sorted(ranges.collect()))
+    if among is None:
+        numbered = tournaments.withColumn("range", F.ntile(MAX_KEY_RANGES).over(in_order))
+    else:
+        numbered = _parted_at_widest_gaps(tournaments)
+    ranges = numbered.groupBy("range").agg(F.min("least"), F.max("greatest"))
+    within = (key.between(least, greatest) for _, least, greatest in sorted(ranges.collect()))
     return reduce(operator.or_, within, F.lit(False))
 
 
+def _parted_at_widest_gaps(tournaments: DataFrame) -> DataFrame:
+    """The tournaments that have wanted matches, each with the number of its `range`."""
+    in_order, is_wanted = Window.orderBy("first"), F.col("least").isNotNull()
+    n_skipped = F.sum(F.when(is_wanted, 0).otherwise(F.col("n_held"))).over(in_order)
+    share_skipped = F.try_divide(n_skipped, F.sum("n_held").over(Window.partitionBy()))
+    is_widest = F.row_number().over(Window.orderBy(F.desc("gap"), "first")) < MAX_KEY_RANGES
+    return (
+        tournaments.withColumn("skipped", share_skipped)
+        .where(is_wanted)
+        .withColumn("gap", F.col("skipped") - F.lag("skipped").over(in_order))
+        .withColumn("opens", is_widest & (F.col("gap") >= MIN_GAP_SHARE))
+        .withColumn("range", F.count_if("opens").over(in_order))
+    )
+
+
 def rows_of_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """The `rows` whose `match_key` is among `matches`, skipping row groups far from them."""
     keys = matches.select("match_key").distinct()

@@ -130,16 +130,14 @@ def check_delivery(telemetry: Telemetry, recordings: DataFrame) -> Delivery:
     Rejected recordings are checked again by every load, in case they were mended. That reads their
     headers and snapshots, but none of their other tables.
     """
-    is_near = in_key_ranges(recordings)
-    raw = {name: telemetry[name].where(is_near) for name in MATCH_TABLES}
+    raw = _telemetry_for(recordings, telemetry)
     sightings = materialize(clan_sightings(raw["ticks"]), "sightings")
     checked = materialize(check_recordings(recordings, raw["headers"], sightings), "checked")
     is_sound = F.size("reasons") == 0
     summary = LoadSummary(*checked.agg(F.count_if(is_sound), F.count_if(~is_sound)).first())
     log.info("Loading %d recordings; skipping %d, as the rejects table will explain", *summary)
     if summary.n_rejected:
-        is_near_sound = in_key_ranges(checked.where(is_sound))
-        raw = {name: telemetry[name].where(is_near_sound) for name in MATCH_TABLES}
+        raw = _telemetry_for(checked.where(is_sound), telemetry)
     return Delivery(raw, sightings, checked, summary)
 
 
@@ -160,6 +158,12 @@ def issue_ids(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     return accepted
 
 
+def _telemetry_for(recordings: DataFrame, telemetry: Telemetry) -> Telemetry:
+    """The match tables within the key ranges of `recordings`."""
+    is_near = in_key_ranges(recordings, among=telemetry["headers"])
+    return {name: telemetry[name].where(is_near) for name in MATCH_TABLES}
+
+
 def _not_in(recordings: DataFrame, warehouse: Warehouse, *tables: str) -> DataFrame:
     for table in map(warehouse.table, tables):
         if table.exists():

@@ -16,6 +16,9 @@ from fragmill.analytics.weapons import time_to_kill
 from fragmill.catalog import named_queries
 from fragmill.operators.joins import interval_join, lookup
 from fragmill.plans import jobs
+from fragmill.plans.load import check_delivery
+from fragmill.sources.manifest import find_recordings
+from fragmill.sources.telemetry import read_telemetry
 from fragmill.tables.grenades import smoke_pops
 from fragmill.tables.kills import with_players_alive
 from fragmill.tables.rounds import query_round_equipment
@@ -208,3 +211,22 @@ def test_the_tasks_of_a_heatmap_multiply_with_its_snapshots(spark, tables):
     plan = plan_of(position_heatmap(ticks, rounds, tables.headers({"map_name": "dust"})))
     n_tasks = re.findall(r"hashpartitioning\(match_key#\d+, round_num#\d+L, (\d+)\)", plan)
     assert n_tasks and min(map(int, n_tasks)) >= 200
+
+
+def range_starts(plans: str) -> set[str]:
+    return set(re.findall(r"GreaterThanOrEqual\(match_key,([^)]*\.dem)\)", plans))
+
+
+def delivery_of(spark, folder: str, keys: list[str]):
+    telemetry = read_telemetry(spark, folder)
+    recordings = find_recordings(telemetry["manifest"])
+    return check_delivery(telemetry, recordings.where(F.col("match_key").isin(keys)))
+
+
+@pytest.mark.usefixtures("written_plans")
+def test_many_tournaments_are_read_in_few_ranges_that_skip_the_most(spark, tmp_path):
+    keys = [f"{n:02d}/1.dem" for n in range(90)]
+    wanted = keys[:40:2] + keys[70:]
+    rounds = delivery_of(spark, write_matches(tmp_path, keys), wanted).raw["rounds"]
+    assert range_starts(plan_of(rounds)) == {keys[0], keys[70]}
+    assert values(rounds, "match_key") == keys[:39] + keys[70:]
