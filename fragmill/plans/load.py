@@ -27,6 +27,11 @@ from fragmill.tables.teams import clan_sightings
 
 log = logging.getLogger(__name__)
 
+LOOKUP_TABLES = ("ticks", "player_state", "world_state")
+
+# Recordings that make up this share of their key ranges gain little from dropping the rest.
+DENSE_SHARE = 0.75
+
 
 class LoadSummary(NamedTuple):
     """How many recordings a load stored, and how many it had to reject."""
@@ -159,9 +164,21 @@ def issue_ids(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
 
 
 def _telemetry_for(recordings: DataFrame, telemetry: Telemetry) -> Telemetry:
-    """The match tables within the key ranges of `recordings`."""
-    is_near = in_key_ranges(recordings, among=telemetry["headers"])
-    return {name: telemetry[name].where(is_near) for name in MATCH_TABLES}
+    """The match tables with all rows of `recordings`, and few of other matches.
+
+    Recordings that are strewn among others, as those of one month are, leave their key ranges full
+    of strangers. The lookup tables are then cut by key too, or each such load would shuffle them
+    whole. A hash of the key is quicker to look up, and a collision only lets a stranger through.
+    The other tables are cut exactly, when they are stamped.
+    """
+    key_hash = F.xxhash64("match_key")
+    keys = materialize(recordings.select("match_key", key_hash.alias("_hash")), "delivered-keys")
+    is_near = in_key_ranges(keys, among=telemetry["headers"])
+    raw = {name: telemetry[name].where(is_near) for name in MATCH_TABLES}
+    if keys.count() < DENSE_SHARE * raw["headers"].count():
+        hashes, is_delivered = keys.select("_hash"), key_hash == F.col("_hash")
+        raw |= {name: raw[name].join(hashes, is_delivered, "left_semi") for name in LOOKUP_TABLES}
+    return raw
 
 
 def _not_in(recordings: DataFrame, warehouse: Warehouse, *tables: str) -> DataFrame:

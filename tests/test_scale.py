@@ -230,3 +230,12 @@ def test_many_tournaments_are_read_in_few_ranges_that_skip_the_most(spark, tmp_p
     rounds = delivery_of(spark, write_matches(tmp_path, keys), wanted).raw["rounds"]
     assert range_starts(plan_of(rounds)) == {keys[0], keys[70]}
     assert values(rounds, "match_key") == keys[:39] + keys[70:]
+
+
+def test_scattered_recordings_look_up_only_their_own_state(spark, tmp_path):
+    keys = [f"a/{n}.dem" for n in range(9)]
+    state = [{"match_key": key} for key in keys * 2]
+    folder = write_matches(tmp_path, keys, player_state=state, world_state=state)
+    raw = delivery_of(spark, folder, keys[::4]).raw
+    for table in ("ticks", "player_state", "world_state"):
+        assert values(raw[table], "match_key") == sorted(keys[::4] * 2)
