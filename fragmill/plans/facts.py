@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fragmill.functions.names import quoted
 from fragmill.rules import HALF_LENGTH, SMOKE_RADIUS, TEAM_SIZE
-from fragmill.runtime import concurrently, materialize
+from fragmill.runtime import materialize, once
+from fragmill.sinks.bundles import Bundle, LazyBundle
 from fragmill.sources.events import AIM_PROPERTIES
 from fragmill.sources.schemas import SCHEMAS
 from fragmill.sources.telemetry import Telemetry, narrow_equipment
@@ -86,35 +88,38 @@ def fact_tables(
     sightings: DataFrame,
     accepted: DataFrame,
     settings: LoadSettings = DEFAULT_SETTINGS,
-) -> dict[str, DataFrame]:
+) -> Bundle:
     """Every table but `matches`, for the `accepted` matches and with their ids as the last column.
 
-    What feeds several tables is computed once, here: the stamped rounds and kills, and the hits and
-    detonations, which take a shuffle of a large state table. The tables themselves are left lazy.
+    What feeds several tables is computed once, when the first of them is asked for: the stamped
+    rounds and kills, and the hits and detonations, which take a shuffle of a large state table.
     """
+
+    def shared(rows: DataFrame) -> Callable[[], DataFrame]:
+        return once(lambda: materialize(rows, "shared-rows"))
+
+    def with_id_last(build: Callable[[], DataFrame]) -> DataFrame:
+        rows = build()
+        return rows.select(*quoted(rows.drop("match_id").columns), "match_id")
+
+    def cleaned(name: str) -> DataFrame:
+        rows = kills() if name == "kills" else stamped[name]
+        return clean(rows, name, settings.dropped_columns.get(name))
+
     stamped = accepted_inputs(raw, accepted)
     events, players, world = stamped["event_log"], raw["player_state"], raw["world_state"]
-    shared = [
-        stamped["rounds"],
-        stamped["kills"],
-        opponent_damage(events, players),
-        detonations(events, world),
-    ]
-    rounds, stamped["kills"], damage, detonated = concurrently(
-        accepted.sparkSession, lambda rows: materialize(rows, "shared-rows"), shared
-    )
-    ticks = narrow_equipment(raw["ticks"])
-    facts = {
-        "rounds": enriched_rounds(rounds, ticks, raw["event_log"], sightings, settings.half_length),
-        "game_state": game_state(rounds, stamped["kills"], settings.team_size),
-        "entry_kills": entry_kills(stamped["kills"], rounds),
-        "shots": shots(events, players, world, damage),
-        "he_grenades": he_grenades(detonated, damage, stamped["smokes"], settings.smoke_radius),
-        "flashbangs": flashbangs(detonated),
-    }
-    for name in DROPPED_COLUMNS:
-        facts[name] = clean(stamped[name], name, settings.dropped_columns.get(name))
-    return {
-        name: rows.select(*quoted(rows.drop("match_id").columns), "match_id")
-        for name, rows in facts.items()
+    ticks, smokes = narrow_equipment(raw["ticks"]), stamped["smokes"]
+    rounds, kills = shared(stamped["rounds"]), shared(stamped["kills"])
+    damage, detonated = shared(opponent_damage(events, players)), shared(detonations(events, world))
+    builders = {
+        "rounds": lambda: enriched_rounds(
+            rounds(), ticks, raw["event_log"], sightings, settings.half_length
+        ),
+        "game_state": lambda: game_state(rounds(), kills(), settings.team_size),
+        "entry_kills": lambda: entry_kills(kills(), rounds()),
+        "shots": lambda: shots(events, players, world, damage()),
+        "he_grenades": lambda: he_grenades(detonated(), damage(), smokes, settings.smoke_radius),
+        "flashbangs": lambda: flashbangs(detonated()),
+        **{name: partial(cleaned, name) for name in DROPPED_COLUMNS},
     }
+    return LazyBundle({name: partial(with_id_last, build) for name, build in builders.items()})

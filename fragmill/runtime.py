@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from threading import Lock
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -113,6 +114,17 @@ def concurrently(
     return [future.result() for future in futures]
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Compute a result when it is first asked for. Threads that ask meanwhile wait and share it."""
+    lock, remembered = Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def shipped(task: Callable[..., Result]) -> Callable[..., Result]:
     """Send a task function's code with the job, so executors need not have its module installed."""
     cloudpickle.register_pickle_by_value(sys.modules[task.__module__])

@@ -6,17 +6,33 @@ written, so a bundle that is refused for schema drift leaves no trace.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fragmill.runtime import concurrently
+from fragmill.runtime import concurrently, once
 from fragmill.sinks.table import StoredTable
 
 Bundle = Mapping[str, DataFrame]
 
 
+class LazyBundle(Mapping[str, DataFrame]):
+    """A bundle that builds each frame when it is first asked for, as building may run jobs."""
+
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
+        self._frames = {name: once(build) for name, build in builders.items()}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._frames[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._frames)
+
+    def __len__(self) -> int:
+        return len(self._frames)
+
+
 def append_tables(spark: SparkSession, bundle: Bundle, root: str, all_new: bool = False) -> None:
     """Create the tables that are absent, and append the matches that each does not hold yet.
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, StructType
 from fragmill.functions.names import quoted
 from fragmill.operators.joins import lookup, stack
 from fragmill.operators.pruning import rows_of_matches
+from fragmill.runtime import materialize
 from fragmill.sinks import files
 from fragmill.sources.schemas import SchemaError
 
@@ -104,9 +105,14 @@ class StoredTable:
         self._write(self.aligned(rows), APPEND)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows of those matches that the table does not hold yet."""
+        """Add the rows of those matches that the table does not hold yet.
+
+        Its keys are stored first. The planner would else take them to be as many as its rows, and
+        shuffle all of `rows` only to drop them.
+        """
         if self.exists():
-            rows = lookup(rows, self.read().select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
+            held = materialize(self.read().select(*MATCH_KEY).distinct(), "held-matches")
+            rows = lookup(rows, held, MATCH_KEY, "left_anti")
         self.append(rows)
 
     def upsert(

@@ -16,11 +16,14 @@ from fragmill.analytics.weapons import time_to_kill
 from fragmill.catalog import named_queries
 from fragmill.operators.joins import interval_join, lookup
 from fragmill.plans import jobs
+from fragmill.plans.facts import fact_tables
 from fragmill.plans.load import check_delivery
+from fragmill.sinks.table import StoredTable
 from fragmill.sources.manifest import find_recordings
 from fragmill.sources.telemetry import read_telemetry
 from fragmill.tables.grenades import smoke_pops
 from fragmill.tables.kills import with_players_alive
+from fragmill.tables.matches import matches
 from fragmill.tables.rounds import query_round_equipment
 from tests.support.rows import at, kill, values, write_matches
 
@@ -239,3 +242,27 @@ def test_scattered_recordings_look_up_only_their_own_state(spark, tmp_path):
     raw = delivery_of(spark, folder, keys[::4]).raw
     for table in ("ticks", "player_state", "world_state"):
         assert values(raw[table], "match_key") == sorted(keys[::4] * 2)
+
+
+@pytest.fixture
+def large_table(spark, tmp_path, configure) -> StoredTable:
+    """Ten matches in a table that is too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    table = StoredTable(spark, str(tmp_path / "large"))
+    table.append(spark.range(50_000).selectExpr("string(id % 10) match_key", "xxhash64(id) seq"))
+    return table
+
+
+def test_rows_that_are_stored_already_are_dropped_without_a_shuffle(large_table, written_plans):
+    large_table.append_new(large_table.read().replace("9", "new", "match_key"))
+    assert "Exchange hashpartitioning" not in written_plans[-1]
+    assert large_table.read().count() == 55_000
+
+
+def test_hits_are_derived_once_and_only_for_tables_that_need_them(spark, tmp_path, written_plans):
+    delivery = delivery_of(spark, write_matches(tmp_path, ["a/1.dem"]), ["a/1.dem"])
+    facts = fact_tables(delivery.raw, delivery.sightings, matches(delivery.checked))
+    assert facts["rounds"].count() == 1
+    assert not scans_of("player_state", "".join(written_plans))
+    assert facts["shots"].isEmpty() and facts["he_grenades"].isEmpty()
+    assert sum(bool(scans_of("player_state", plan)) for plan in written_plans) == 1
