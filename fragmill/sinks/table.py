@@ -79,9 +79,10 @@ class StoredTable:
         if not parts:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = self._schema(parts[0])
-        rows = stored = self._scan(parts, schema, matches)
+        rows = self._scan(parts, schema, matches)
         for key in {part.key for part in parts[:-1] if part.kind == UPSERT}:
-            upserted = stored.where(F.col(PART_COLUMN).endswith(_upsert_label(key)))
+            # Scanned on their own, small upserts are seen to be small and cause no shuffle.
+            upserted = self._scan([part for part in parts if part.key == key], schema, matches)
             rows = _without_replaced(rows, upserted, key).where(F.col(REMOVAL_COLUMN).isNull())
         return rows.select(*quoted(schema.names))
 

@@ -266,3 +266,10 @@ def test_hits_are_derived_once_and_only_for_tables_that_need_them(spark, tmp_pat
     assert not scans_of("player_state", "".join(written_plans))
     assert facts["shots"].isEmpty() and facts["he_grenades"].isEmpty()
     assert sum(bool(scans_of("player_state", plan)) for plan in written_plans) == 1
+
+
+def test_a_small_deletion_does_not_make_reads_shuffle_the_table(spark, large_table):
+    large_table.delete(spark.createDataFrame([("3",)], "match_key string"))
+    assert "SortMergeJoin" not in plan_of(large_table.read())
+    counts = large_table.read().groupBy("match_key").count()
+    assert values(counts, "match_key", "count") == [(key, 5000) for key in "012456789"]
