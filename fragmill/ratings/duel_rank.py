@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fragmill.functions.game import is_between_enemies
 from fragmill.operators.fixed_point import solve_fixed_point
-from fragmill.operators.joins import lookup, stack
+from fragmill.operators.joins import lookup, merge_join, stack
 from fragmill.operators.reshape import rows_of
 from fragmill.runtime import materialize
 from fragmill.sources.telemetry import read_table
@@ -26,6 +26,9 @@ def duel_rank(
 
     A player who never died passes their score evenly to everyone, which only scales the solution.
     So the iteration lets that share leak away, and the result is normalised once at the end.
+
+    All joins are sort-merge joins: a broadcast would take the graph or its scores through one
+    machine again on every pass.
     """
     duels = materialize(
         kills.where(is_between_enemies() & (F.col("attacker_name") != F.col("victim_name")))
@@ -44,7 +47,7 @@ def duel_rank(
         .agg(F.sum("kills").alias("n_kills"), F.sum("deaths").alias("n_deaths")),
         "duellists",
     )
-    deaths = players.select(F.col("name").alias("victim_name"), "n_deaths")
+    deaths = players.select(F.col("name").alias("victim_name"), "n_deaths").hint("merge")
     share = (damping * F.col("count") / F.col("n_deaths")).alias("share")
     shares = materialize(
         lookup(duels, deaths, ["victim_name"]).select("victim_name", "attacker_name", share),
@@ -53,7 +56,8 @@ def duel_rank(
     base = players.select("name", F.lit(1 - damping).alias("value"))
 
     def passed_on(scores: DataFrame) -> DataFrame:
-        received = lookup(shares, scores.toDF("victim_name", "value"), ["victim_name"]).select(
+        victims = scores.toDF("victim_name", "value").hint("merge")
+        received = lookup(shares, victims, ["victim_name"]).select(
             F.col("attacker_name").alias("name"), (F.col("share") * F.col("value")).alias("value")
         )
         return stack(base, received).groupBy("name").agg(F.sum("value").alias("value"))
@@ -62,7 +66,7 @@ def duel_rank(
         scores = state.select("name", "value")
         for _ in range(PASSES_PER_STEP):
             scores = passed_on(scores)
-        return state.join(scores.toDF("name", "next_value"), "name")
+        return merge_join(state, scores.toDF("name", "next_value"), ["name"])
 
     solved = solve_fixed_point(players.withColumn("value", F.lit(1.0)), step, tolerance)
     total = solved.agg(F.sum("value")).scalar()

@@ -18,6 +18,7 @@ from fragmill.operators.joins import interval_join, lookup
 from fragmill.plans import jobs
 from fragmill.plans.facts import fact_tables
 from fragmill.plans.load import check_delivery
+from fragmill.ratings.duel_rank import duel_rank
 from fragmill.sinks.table import StoredTable
 from fragmill.sources.manifest import find_recordings
 from fragmill.sources.telemetry import read_telemetry
@@ -273,3 +274,9 @@ def test_a_small_deletion_does_not_make_reads_shuffle_the_table(spark, large_tab
     assert "SortMergeJoin" not in plan_of(large_table.read())
     counts = large_table.read().groupBy("match_key").count()
     assert values(counts, "match_key", "count") == [(key, 5000) for key in "012456789"]
+
+
+def test_ranking_duels_broadcasts_neither_graph_nor_scores(tables, written_plans):
+    ranked = duel_rank(tables.kills(kill("t1", "ct1"), kill("ct1", "t1")))
+    assert values(ranked, "score") == pytest.approx([0.5, 0.5])
+    assert written_plans and "Broadcast" not in "".join(written_plans)
