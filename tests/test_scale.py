@@ -280,3 +280,10 @@ def test_ranking_duels_broadcasts_neither_graph_nor_scores(tables, written_plans
     ranked = duel_rank(tables.kills(kill("t1", "ct1"), kill("ct1", "t1")))
     assert values(ranked, "score") == pytest.approx([0.5, 0.5])
     assert written_plans and "Broadcast" not in "".join(written_plans)
+
+
+def test_a_streamed_batch_of_many_tournaments_tests_one_range(spark, tmp_path, written_plans):
+    keys = [f"{n:02d}/1.dem" for n in range(70)]
+    report = named_queries()["stream_warehouse_load"](spark, write_matches(tmp_path, keys))
+    assert values(report, "match_key", "n_rounds") == [(key, 1) for key in keys]
+    assert range_starts("".join(written_plans)) == {keys[0]}
