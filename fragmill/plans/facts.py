@@ -92,31 +92,32 @@ def fact_tables(
     """Every table but `matches`, for the `accepted` matches and with their ids as the last column.
 
     What feeds several tables is computed once, when the first of them is asked for: the stamped
-    rounds and kills, and the hits and detonations, which take a shuffle of a large state table.
+    rounds, and the hits and detonations, which take a shuffle of a large state table. Kills are so
+    wide that reading a few of their columns again costs less than a copy of them all.
     """
 
-    def shared(rows: DataFrame) -> Callable[[], DataFrame]:
-        return once(lambda: materialize(rows, "shared-rows"))
+    def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return once(lambda: materialize(build(), "shared-rows"))
 
     def with_id_last(build: Callable[[], DataFrame]) -> DataFrame:
         rows = build()
         return rows.select(*quoted(rows.drop("match_id").columns), "match_id")
 
     def cleaned(name: str) -> DataFrame:
-        rows = kills() if name == "kills" else stamped[name]
-        return clean(rows, name, settings.dropped_columns.get(name))
+        return clean(stamped[name], name, settings.dropped_columns.get(name))
 
     stamped = accepted_inputs(raw, accepted)
     events, players, world = stamped["event_log"], raw["player_state"], raw["world_state"]
     ticks, smokes = narrow_equipment(raw["ticks"]), stamped["smokes"]
-    rounds, kills = shared(stamped["rounds"]), shared(stamped["kills"])
-    damage, detonated = shared(opponent_damage(events, players)), shared(detonations(events, world))
+    rounds, kills = shared(lambda: stamped["rounds"]), stamped["kills"]
+    damage = shared(lambda: opponent_damage(events, players))
+    detonated = shared(lambda: detonations(events, world))
     builders = {
         "rounds": lambda: enriched_rounds(
             rounds(), ticks, raw["event_log"], sightings, settings.half_length
         ),
-        "game_state": lambda: game_state(rounds(), kills(), settings.team_size),
-        "entry_kills": lambda: entry_kills(kills(), rounds()),
+        "game_state": lambda: game_state(rounds(), kills, settings.team_size),
+        "entry_kills": lambda: entry_kills(kills, rounds()),
         "shots": lambda: shots(events, players, world, damage()),
         "he_grenades": lambda: he_grenades(detonated(), damage(), smokes, settings.smoke_radius),
         "flashbangs": lambda: flashbangs(detonated()),

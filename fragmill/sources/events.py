@@ -1,7 +1,7 @@
 """Picking events from the event log and attaching the state that held on their tick.
 
 State tables may repeat a key. They are reduced to one row per key before a join, so that state
-never multiplies or removes events. Every join includes the tick, which spreads a long match evenly.
+never multiplies or removes events. Joins run in blocks of the clock, which spreads a long match.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.functions.game import TICK_KEY, clock_block, side_of_team_name
+from fragmill.functions.names import quoted
+from fragmill.operators.clock import dealt_by_clock, tick_key
 from fragmill.operators.joins import merge_join, stack
 from fragmill.operators.sequences import running
 from fragmill.rules import BOMB_PLANTED, FLASH_DETONATE, HE_DETONATE, PLAYER_HURT, WEAPON_FIRE
@@ -46,10 +48,10 @@ def plant_events(event_log: DataFrame) -> DataFrame:
 
 def with_rounds_played(events: DataFrame, world_state: DataFrame) -> DataFrame:
     """Add `total_rounds_played` as of each event's tick, null if it was not recorded."""
-    counter = world_state.groupBy(*TICK_KEY).agg(
-        F.min("total_rounds_played").alias("total_rounds_played")
-    )
-    return merge_join(events, counter, TICK_KEY, "left")
+    state, dealt = dealt_by_clock(world_state, events)
+    key, added = tick_key(state), "total_rounds_played"
+    counter = state.groupBy(*key).agg(F.min(added).alias(added))
+    return merge_join(dealt, counter, key, "left").select(*quoted(events.columns), added)
 
 
 def with_round_number(events: DataFrame, world_state: DataFrame) -> DataFrame:
@@ -85,16 +87,19 @@ def with_player_property(
     least of a text, so the state is shuffled first and the join shares that sort. The shuffle does
     not depend on the role, which lets a second role reuse it.
     """
-    key = [*TICK_KEY, f"{role}_name"]
-    state = player_state.select(*TICK_KEY, "name", name).repartition(*TICK_KEY, "name")
-    values = state.groupBy(*TICK_KEY, "name").agg(F.min(name)).toDF(*key, f"{role}_{name}")
-    return merge_join(events, values, key, "left")
+    state, dealt = dealt_by_clock(player_state, events)
+    key, added = [*tick_key(state), f"{role}_name"], f"{role}_{name}"
+    values = state.groupBy(*tick_key(state), "name").agg(F.min(name)).toDF(*key, added)
+    return merge_join(dealt, values, key, "left").select(*quoted(events.columns), added)
 
 
 def with_team_names(hits: DataFrame, player_state: DataFrame) -> DataFrame:
     """Add the victim's `user_team_name` and the `attacker_team_name` to hit events."""
-    with_victim = with_player_property(hits, player_state, "user", "team_name")
-    return with_player_property(with_victim, player_state, "attacker", "team_name")
+    state, dealt = dealt_by_clock(player_state, hits)
+    with_victim = with_player_property(dealt, state, "user", "team_name")
+    return with_player_property(with_victim, state, "attacker", "team_name").select(
+        *quoted(hits.columns), "user_team_name", "attacker_team_name"
+    )
 
 
 def with_user_side(events: DataFrame, player_state: DataFrame) -> DataFrame:

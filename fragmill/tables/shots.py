@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmill.functions.game import TICK_KEY, match_id_of, or_zero
+from fragmill.operators.clock import TASK_COLUMN, dealt_by_clock, tick_key
 from fragmill.operators.joins import merge_join
 from fragmill.rules import HE_WEAPON, PLAYER_HURT, WEAPON_FIRE
 from fragmill.sources.events import AIM_PROPERTIES, events_named, with_round_number, with_team_names
@@ -26,11 +27,13 @@ def opponent_damage(event_log: DataFrame, player_state: DataFrame) -> DataFrame:
     """
     damage = or_zero("dmg_health")
     he_damage = F.when(F.col("weapon") == HE_WEAPON, damage).otherwise(0)
+    state, hits = dealt_by_clock(player_state, events_named(event_log, PLAYER_HURT))
     return (
-        with_team_names(events_named(event_log, PLAYER_HURT), player_state)
+        with_team_names(hits, state)
         .where(F.col("attacker_team_name") != F.col("user_team_name"))
-        .groupBy("match_key", "tick", "attacker_name")
+        .groupBy(*tick_key(hits), "attacker_name")
         .agg(F.try_sum(damage).alias("damage_dealt"), F.try_sum(he_damage).alias("he_damage"))
+        .drop(TASK_COLUMN)
     )
 
 
@@ -38,15 +41,16 @@ def with_damage_dealt(
     events: DataFrame, damage: DataFrame, kind: str = "damage_dealt"
 ) -> DataFrame:
     """Add `damage_dealt`: the column `kind` of `opponent_damage` for the event's user, else 0."""
-    dealt = damage.select(*TICK_KEY, "attacker_name", kind).toDF(*ACTION_KEY, "damage_dealt")
-    return merge_join(events, dealt, ACTION_KEY, "left").withColumn(
+    key = [*tick_key(events), "user_name"]
+    harmful = damage.where(F.col(kind) != 0).select(*tick_key(events), "attacker_name", kind)
+    return merge_join(events, harmful.toDF(*key, "damage_dealt"), key, "left").withColumn(
         "damage_dealt", or_zero("damage_dealt")
     )
 
 
 def aim_state(player_state: DataFrame) -> DataFrame:
     """The state rows keyed like a shot: `accuracy_penalty`, `flash_duration` and `inair`."""
-    return player_state.select(*TICK_KEY, "name", *AIM_PROPERTIES).withColumnsRenamed(
+    return player_state.select(*tick_key(player_state), "name", *AIM_PROPERTIES).withColumnsRenamed(
         {"name": "user_name", "is_airborne": "inair"}
     )
 
@@ -56,16 +60,19 @@ def with_aim_and_damage(firing: DataFrame, player_state: DataFrame, damage: Data
 
     A shot appears once per state row of its shooter, or once with null state if there is none.
     """
-    aimed = merge_join(firing, aim_state(player_state), ACTION_KEY, "left")
-    return with_damage_dealt(aimed, damage)
+    state, fired, damage = dealt_by_clock(player_state, firing, damage)
+    aimed = merge_join(fired, aim_state(state), [*tick_key(state), "user_name"], "left")
+    scored = with_damage_dealt(aimed, damage)
+    return scored if TASK_COLUMN in firing.columns else scored.drop(TASK_COLUMN)
 
 
 def shots(
     event_log: DataFrame, player_state: DataFrame, world_state: DataFrame, damage: DataFrame
 ) -> DataFrame:
     """The warehouse's `shots` table, given `opponent_damage`. Knife swings and throws count too."""
-    firing = with_round_number(events_named(event_log, WEAPON_FIRE), world_state)
-    return with_aim_and_damage(firing, player_state, damage).select(
+    firing = events_named(event_log, WEAPON_FIRE)
+    players, world, firing, damage = dealt_by_clock(player_state, world_state, firing, damage)
+    return with_round_number(with_aim_and_damage(firing, players, damage), world).select(
         "match_key",
         "seq",
         "round_num",

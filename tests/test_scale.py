@@ -20,12 +20,14 @@ from fragmill.plans.facts import fact_tables
 from fragmill.plans.load import check_delivery
 from fragmill.ratings.duel_rank import duel_rank
 from fragmill.sinks.table import StoredTable
+from fragmill.sources.events import with_round_number
 from fragmill.sources.manifest import find_recordings
 from fragmill.sources.telemetry import read_telemetry
 from fragmill.tables.grenades import smoke_pops
 from fragmill.tables.kills import with_players_alive
 from fragmill.tables.matches import matches
 from fragmill.tables.rounds import query_round_equipment
+from fragmill.tables.shots import opponent_damage, shots
 from tests.support.rows import at, kill, values, write_matches
 
 BATCH_QUERIES = [name for name in named_queries() if not name.startswith("stream_")]
@@ -287,3 +289,34 @@ def test_a_streamed_batch_of_many_tournaments_tests_one_range(spark, tmp_path, w
     report = named_queries()["stream_warehouse_load"](spark, write_matches(tmp_path, keys))
     assert values(report, "match_key", "n_rounds") == [(key, 1) for key in keys]
     assert range_starts("".join(written_plans)) == {keys[0]}
+
+
+def test_a_streamed_batch_shuffles_events_and_state_once_a_table(spark, tmp_path, written_plans):
+    named_queries()["stream_warehouse_load"](spark, write_matches(tmp_path, ["a/1.dem"]))
+    hits, fired = (plan for plan in written_plans if scans_of("player_state", plan))
+    assert hits.count("Exchange") - hits.count("BroadcastExchange") == 3
+    assert fired.count("Exchange") - fired.count("BroadcastExchange") == 4
+
+
+def test_a_short_match_stays_together_and_a_marathon_is_spread(lopsided, tables):
+    log = lopsided.selectExpr(
+        "match_key",
+        "seq",
+        "if(match_key = 'marathon', tick, tick % 60001) AS tick",
+        "'weapon_fire' AS event_name",
+    ).unionByName(tables.event_log(), allowMissingColumns=True)
+    state, world = tables.player_state({"name": "t1"}), tables.world_state({})
+    fired = shots(log, state, world, opponent_damage(log, state))
+    placed = fired.select("match_key", F.spark_partition_id().alias("task")).distinct().toPandas()
+    n_tasks = placed["match_key"].value_counts()
+    assert n_tasks.pop("marathon") >= lopsided.sparkSession.sparkContext.defaultParallelism
+    assert list(n_tasks) == [1] * 500
+
+
+def test_the_tasks_of_a_state_lookup_multiply_with_the_state(spark, tables):
+    world = spark.range(150_000_000).selectExpr(
+        "string(id % 1000) AS match_key", "id AS tick", "id AS total_rounds_played"
+    )
+    plan = plan_of(with_round_number(tables.event_log({}), world))
+    n_tasks = re.findall(r"Exchange \w+\(.*, (\d+)\)", plan)
+    assert n_tasks and min(map(int, n_tasks)) >= 300
